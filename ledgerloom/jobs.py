@@ -13,9 +13,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.operators.ranking import sort_chronologically
-from ledgerloom.plans import activity, blocks, contracts, fraud, gas
+from ledgerloom.plans import activity, blocks, contracts, fraud, gas, report
 from ledgerloom.sources.results import new_run_id, read_result, results_root, write_result
 from ledgerloom.sources.tables import read_table
 
@@ -126,3 +127,160 @@ def monthly_average_contract_gas(spark: SparkSession, root: str) -> DataFrame:
     """Mean gas limit of contract calls per UTC month, published."""
     df = gas.monthly_average_contract_gas(_tx(spark, root), _contracts(spark, root))
     return publish(spark, df, "monthly_average_contract_gas", "month string, avg_gas double", chronological=True)
+
+
+def scam_takings_three_grains(spark: SparkSession, root: str) -> DataFrame:
+    """Scam takings at three grains from one join, written as three results of one run.
+
+    The finest grain is also written with one timeline folder per status.
+    """
+    df = fraud.scam_takings_three_grains(_tx(spark, root), _scams(spark, root)).persist()
+    try:
+        run_id = new_run_id()
+        out_root = results_root(spark)
+        by_grain = {
+            "category": ["category", "total_value"],
+            "category_month": ["category", "month", "total_value"],
+            "category_status_month": ["category", "status", "month", "total_value"],
+        }
+        for grain, cols in by_grain.items():
+            part = df.where(F.col("grain") == grain).orderBy("category", "month_start", "status").select(*cols)
+            write_result(part, out_root, f"scam_value_by_{grain}", run_id)
+        status_rows = df.where(F.col("grain") == "category_status_month").select(
+            "category", "status", "month", "total_value"
+        )
+        write_result(status_rows, out_root, "status_timelines", run_id, partition_by=["status"])
+        schema = "grain string, category string, status string, month string, total_value decimal(38,0)"
+        path = write_result(df.drop("month_start"), out_root, "scam_takings_three_grains", run_id)
+    finally:
+        df.unpersist()
+    return read_result(spark, path, schema).orderBy("grain", "category", "status", "month")
+
+
+def gas_trends_report(spark: SparkSession, root: str) -> DataFrame:
+    """Both monthly gas series, written under one run folder."""
+    tx, con = _tx(spark, root), _contracts(spark, root)
+    run_id, out_root = new_run_id(), results_root(spark)
+    write_result(gas.monthly_average_gas_price(tx), out_root, "monthly_average_gas_price", run_id)
+    write_result(gas.monthly_average_contract_gas(tx, con), out_root, "monthly_average_contract_gas", run_id)
+    path = write_result(gas.gas_trends_report(tx, con), out_root, "gas_trends_report", run_id)
+    return read_result(spark, path, "series string, month string, avg double")
+
+
+def top_miners_with_bad_size_bucket(spark: SparkSession, root: str) -> DataFrame:
+    """Miner size totals with unusable sizes counted for miner '0'."""
+    return blocks.top_miners_with_bad_size_bucket(_blocks(spark, root))
+
+
+def top_contract_gas_vs_average(spark: SparkSession, root: str) -> DataFrame:
+    """Gas per call of the ten most-paid contracts against the average contract call."""
+    return contracts.top_contract_gas_vs_average(_tx(spark, root), _contracts(spark, root))
+
+
+def scam_peak_months(spark: SparkSession, root: str) -> DataFrame:
+    """Highest and lowest scam-takings months per category and status."""
+    return fraud.scam_peak_months(_tx(spark, root), _scams(spark, root))
+
+
+def scam_activity_span(spark: SparkSession, root: str) -> DataFrame:
+    """First and last month of scam takings per category and status."""
+    return fraud.scam_activity_span(_tx(spark, root), _scams(spark, root))
+
+
+def scam_category_share_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Each scam category's share of a month's scam takings."""
+    return fraud.scam_category_share_monthly(_tx(spark, root), _scams(spark, root))
+
+
+def scam_victims(spark: SparkSession, root: str) -> DataFrame:
+    """Addresses that paid scam addresses."""
+    return fraud.scam_victims(_tx(spark, root), _scams(spark, root))
+
+
+def scam_report_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Payments, victims and takings per scam report."""
+    return fraud.scam_report_summary(_tx(spark, root), _scams(spark, root))
+
+
+def scam_outflows_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Wei leaving scam addresses per category and month."""
+    return fraud.scam_outflows_monthly(_tx(spark, root), _scams(spark, root))
+
+
+def self_transfers_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Self-transfers per month."""
+    return fraud.self_transfers_monthly(_tx(spark, root))
+
+
+def monthly_ledger_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly volume, value, zero-value calls, creations and participants."""
+    return activity.monthly_ledger_summary(_tx(spark, root))
+
+
+def daily_transaction_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day: rows, wei moved and mean gas price."""
+    return activity.daily_transaction_stats(_tx(spark, root))
+
+
+def rolling_7day_transaction_count(spark: SparkSession, root: str) -> DataFrame:
+    """Trailing seven-day transaction counts."""
+    return activity.rolling_7day_transaction_count(_tx(spark, root))
+
+
+def weekday_hour_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions by UTC weekday and hour."""
+    return activity.weekday_hour_activity(_tx(spark, root))
+
+
+def monthly_ledger_report(spark: SparkSession, root: str) -> DataFrame:
+    """The four monthly series side by side, means rounded for reports."""
+    return report.monthly_ledger_report(_tx(spark, root), _contracts(spark, root))
+
+
+# The twelve published analyses, in the order they are run.
+PUBLISHED = (
+    "monthly_transaction_count",
+    "monthly_average_value",
+    "top_contracts_by_value",
+    "top_miners_by_size",
+    "top_scams_by_value",
+    "scam_value_by_category",
+    "scam_value_by_category_month",
+    "scam_value_by_status_month",
+    "top_self_transfers",
+    "block_overhead_bits",
+    "monthly_average_gas_price",
+    "monthly_average_contract_gas",
+)
+
+
+def _published_plans(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    tx, con, blk, scm = _tx(spark, root), _contracts(spark, root), _blocks(spark, root), _scams(spark, root)
+    return {
+        "monthly_transaction_count": activity.monthly_transaction_count(tx),
+        "monthly_average_value": activity.monthly_average_value(tx),
+        "top_contracts_by_value": contracts.top_contracts_by_value(tx, con),
+        "top_miners_by_size": blocks.top_miners_by_size(blk),
+        "top_scams_by_value": fraud.top_scams_by_value(tx, scm),
+        "scam_value_by_category": fraud.scam_value_by_category(tx, scm),
+        "scam_value_by_category_month": fraud.scam_value_by_category_month(tx, scm),
+        "scam_value_by_status_month": fraud.scam_value_by_status_month(tx, scm),
+        "top_self_transfers": fraud.top_self_transfers(tx),
+        "block_overhead_bits": blocks.block_overhead_bits(blk),
+        "monthly_average_gas_price": gas.monthly_average_gas_price(tx),
+        "monthly_average_contract_gas": gas.monthly_average_contract_gas(tx, con),
+    }
+
+
+def run_all_analyses(spark: SparkSession, root: str) -> DataFrame:
+    """Run the twelve published analyses under one run folder; return a manifest.
+
+    Each result is written as JSON records, read back with its declared
+    schema and counted; the manifest has one row per analysis.
+    """
+    run_id, out_root = new_run_id(), results_root(spark)
+    counts = []
+    for name, df in _published_plans(spark, root).items():
+        path = write_result(df, out_root, name, run_id)
+        counts.append((name, read_result(spark, path, df.schema).count()))
+    return spark.createDataFrame(counts, "analysis string, rows bigint")
