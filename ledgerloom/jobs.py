@@ -14,13 +14,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerloom.operators.ranking import sort_chronologically
-from ledgerloom.plans import activity, blocks, contracts, fraud, gas, report
+from ledgerloom.plans import activity, blocks, contracts, fraud, gas, hygiene, ingest, report
+from ledgerloom.schemas import TRANSACTIONS
 from ledgerloom.sources.results import new_run_id, read_result, results_root, write_result
 from ledgerloom.sources.tables import read_table
 
 
+def _with_field(schema: T.StructType, name: str, dtype: T.DataType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField(name, dtype)])
+
+
 def _tx(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "eth_transactions")
 
@@ -55,6 +61,7 @@ def publish(
 
 
 MONTHLY_COUNT = "month string, tx_count bigint"
+INGESTED = "file_name string, line_no bigint, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in TRANSACTIONS.fields)
 RANKED_CONTRACTS = "address string, total_value decimal(38,0), rank int"
 
 
@@ -284,3 +291,125 @@ def run_all_analyses(spark: SparkSession, root: str) -> DataFrame:
         path = write_result(df, out_root, name, run_id)
         counts.append((name, read_result(spark, path, df.schema).count()))
     return spark.createDataFrame(counts, "analysis string, rows bigint")
+
+
+def dedupe_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """One transaction row per hash, with the number of copies."""
+    return hygiene.dedupe_transactions(_tx(spark, root))
+
+
+def dedupe_contracts(spark: SparkSession, root: str) -> DataFrame:
+    """One contract row per address with merged token flags."""
+    return hygiene.dedupe_contracts(_contracts(spark, root))
+
+
+def block_number_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Heights with more than one block hash."""
+    return hygiene.block_number_conflicts(_blocks(spark, root))
+
+
+def canonical_blocks(spark: SparkSession, root: str) -> DataFrame:
+    """One block per height, preferring blocks named as parents."""
+    return hygiene.canonical_blocks(_blocks(spark, root))
+
+
+def transactions_missing_block(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions naming a block number with no block row."""
+    return hygiene.transactions_missing_block(_tx(spark, root), _blocks(spark, root))
+
+
+def block_transaction_count_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Blocks whose stated transaction count differs from the ledger's."""
+    return hygiene.block_transaction_count_mismatch(_blocks(spark, root), _tx(spark, root))
+
+
+def block_time_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions whose time differs from their block's time."""
+    return hygiene.block_time_mismatch(_tx(spark, root), _blocks(spark, root))
+
+
+def ledger_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of dirty rows per check across the four ledger tables."""
+    return hygiene.ledger_quality_report(_tx(spark, root), _blocks(spark, root), _contracts(spark, root), _scams(spark, root))
+
+
+def partition_transactions_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Rewrite the ledger partitioned by UTC month and return the written table.
+
+    NULL timestamps land in their own partition.  Reading one month's
+    partition later prunes every other month's files.
+    """
+    path = write_result(
+        hygiene.with_month_partition(_tx(spark, root)),
+        results_root(spark),
+        "transactions_by_month",
+        new_run_id(),
+        format="parquet",
+        partition_by=["month_start"],
+    )
+    table = spark.read.schema(_with_field(TRANSACTIONS, "month_start", T.DateType())).parquet(path)
+    return table.select("hash", "block_number", "to_address", "value", "block_timestamp", "month_start")
+
+
+def monthly_block_gas_utilization(spark: SparkSession, root: str) -> DataFrame:
+    """Blocks, empty blocks and gas fullness per month."""
+    return blocks.monthly_block_gas_utilization(_blocks(spark, root))
+
+
+def miner_monthly_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each miner's share of a month's blocks."""
+    return blocks.miner_monthly_share(_blocks(spark, root))
+
+
+def miner_concentration_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Mining concentration per month."""
+    return blocks.miner_concentration_monthly(_blocks(spark, root))
+
+
+def block_interval_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Time between consecutive canonical blocks, per month."""
+    return blocks.block_interval_stats(_blocks(spark, root))
+
+
+def _export_lines(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "tx_export_lines")
+
+
+def ingest_export_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Validate export lines: write valid rows as a typed table and rejects to quarantine.
+
+    Returns the written table of valid rows.
+    """
+    lines = _export_lines(spark, root)
+    run_id, out_root = new_run_id(), results_root(spark)
+    write_result(ingest.quarantine_export(lines), out_root, "quarantine", run_id, format="parquet")
+    path = write_result(ingest.ingest_export_lines(lines), out_root, "transactions", run_id, format="parquet")
+    return spark.read.schema(INGESTED).parquet(path)
+
+
+def quarantine_export_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected export lines with the first reason each fails."""
+    return ingest.quarantine_export(_export_lines(spark, root))
+
+
+def upsert_export_into_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the parsed export into the ledger by hash and write the merged table."""
+    merged = ingest.upsert_export(_tx(spark, root), ingest.export_rows(_export_lines(spark, root)))
+    path = write_result(merged, results_root(spark), "merged_transactions", new_run_id(), format="parquet")
+    return spark.read.schema(_with_field(TRANSACTIONS, "source", T.StringType())).parquet(path)
+
+
+def incremental_monthly_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly counts of the merged ledger, updated from the export.
+
+    The counts of the ledger before the export are kept as a table; the
+    export only moves the counts of the hashes it touches.
+    """
+    tx = _tx(spark, root)
+    previous_rows = hygiene.dedupe_transactions(tx, all_columns=True).select("hash", "block_timestamp")
+    state = write_result(
+        ingest.monthly_counts(previous_rows), results_root(spark), "monthly_counts_state", new_run_id(), format="parquet"
+    )
+    previous_counts = spark.read.schema("month_start date, tx_count bigint").parquet(state)
+    exported = ingest.export_rows(_export_lines(spark, root))
+    return ingest.apply_export_to_counts(previous_counts, previous_rows, exported)

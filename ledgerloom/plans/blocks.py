@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.hexbits import hex_bits
+from ledgerloom.functions.time import month_label_of, month_start
+from ledgerloom.operators.sequence import previous_value
+from ledgerloom.plans.hygiene import canonical_blocks
 from ledgerloom.operators.ranking import top_k_ranked
 from ledgerloom.sources.csv_lines import bucket_unparsable
 
@@ -50,3 +53,80 @@ def block_overhead_bits(blocks: DataFrame, columns: Sequence[str] = OVERHEAD_COL
     for c in columns:
         per_row = hex_bits(c) if per_row is None else per_row + hex_bits(c)
     return blocks.agg(F.coalesce(F.sum(per_row), F.lit(0)).cast("long").alias("total_bits"))
+
+
+def monthly_block_gas_utilization(blocks: DataFrame) -> DataFrame:
+    """Per UTC month: distinct blocks, empty blocks, mean gas fullness and mean size.
+
+    Fullness is gas_used / gas_limit, leaving out blocks with a zero limit.
+    """
+    unique = blocks.dropDuplicates(["hash"])
+    ratio = F.when(F.col("gas_limit") != 0, F.col("gas_used") / F.col("gas_limit"))
+    out = unique.groupBy(month_start("timestamp").alias("month_start")).agg(
+        F.count(F.lit(1)).alias("blocks"),
+        F.count(F.when(F.col("transaction_count") == 0, 1)).alias("empty_blocks"),
+        F.avg(ratio).alias("avg_utilization"),
+        F.avg("size").alias("avg_size"),
+    )
+    return out.orderBy("month_start").select(
+        month_label_of("month_start").alias("month"), "blocks", "empty_blocks", "avg_utilization", "avg_size"
+    )
+
+
+def miner_monthly_share(blocks: DataFrame) -> DataFrame:
+    """Each miner's blocks per UTC month, share of the month's blocks and dense rank.
+
+    The share window is partitioned by month, over one row per active miner.
+    """
+    return _miner_shares(blocks).drop("month_start")
+
+
+def _miner_shares(blocks: DataFrame) -> DataFrame:
+    unique = blocks.dropDuplicates(["hash"]).where(F.col("miner").isNotNull())
+    counts = unique.groupBy(month_start("timestamp").alias("month_start"), "miner").agg(
+        F.count(F.lit(1)).alias("blocks")
+    )
+    per_month = Window.partitionBy("month_start")
+    out = counts.withColumns(
+        {
+            "share": F.col("blocks") / F.sum("blocks").over(per_month),
+            "rank": F.dense_rank().over(per_month.orderBy(F.desc("blocks"))).cast("int"),
+        }
+    )
+    return out.orderBy("month_start", "rank", "miner").select(
+        month_label_of("month_start").alias("month"), "miner", "blocks", "share", "rank", "month_start"
+    )
+
+
+def miner_concentration_monthly(blocks: DataFrame) -> DataFrame:
+    """Per month: active miners, top share, top-three share and Herfindahl index."""
+    shares = _miner_shares(blocks)
+    pos = F.row_number().over(Window.partitionBy("month_start").orderBy(F.desc("share"), "miner"))
+    ranked = shares.withColumn("_pos", pos)
+    out = ranked.groupBy("month_start").agg(
+        F.count(F.lit(1)).alias("miners"),
+        F.max("share").alias("top_share"),
+        F.sum(F.when(F.col("_pos") <= 3, F.col("share"))).alias("top3_share"),
+        F.sum(F.col("share") * F.col("share")).alias("hhi"),
+    )
+    return out.orderBy("month_start").select(
+        month_label_of("month_start").alias("month"), "miners", "top_share", "top3_share", "hhi"
+    )
+
+
+def block_interval_stats(blocks: DataFrame) -> DataFrame:
+    """Seconds between consecutive canonical blocks, summarised per UTC month of the later block."""
+    chain = canonical_blocks(blocks).select("number", "timestamp")
+    with_prev = previous_value(chain, "number", "timestamp", "_prev")
+    intervals = with_prev.where(F.col("_prev").isNotNull()).withColumn(
+        "interval", F.col("timestamp") - F.col("_prev")
+    )
+    out = intervals.groupBy(month_start("timestamp").alias("month_start")).agg(
+        F.count(F.lit(1)).alias("intervals"),
+        F.avg("interval").alias("avg_interval"),
+        F.max("interval").alias("max_interval"),
+        F.count(F.when(F.col("interval") < 0, 1)).alias("negative_intervals"),
+    )
+    return out.orderBy("month_start").select(
+        month_label_of("month_start").alias("month"), "intervals", "avg_interval", "max_interval", "negative_intervals"
+    )
