@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerloom.operators.ranking import sort_chronologically
-from ledgerloom.plans import activity, blocks, contracts, fraud, gas, hygiene, ingest, report
+from ledgerloom.plans import activity, addresses, blocks, contracts, fraud, gas, hygiene, ingest, report, sketches, values
 from ledgerloom.schemas import TRANSACTIONS
 from ledgerloom.sources.results import new_run_id, read_result, results_root, write_result
 from ledgerloom.sources.tables import read_table
@@ -413,3 +413,113 @@ def incremental_monthly_counts(spark: SparkSession, root: str) -> DataFrame:
     previous_counts = spark.read.schema("month_start date, tx_count bigint").parquet(state)
     exported = ingest.export_rows(_export_lines(spark, root))
     return ingest.apply_export_to_counts(previous_counts, previous_rows, exported)
+
+
+def top_senders_by_value(spark: SparkSession, root: str) -> DataFrame:
+    """The hundred addresses that sent the most wei."""
+    return addresses.top_senders_by_value(_tx(spark, root))
+
+
+def top_recipients_by_count(spark: SparkSession, root: str) -> DataFrame:
+    """The hundred busiest recipients."""
+    return addresses.top_recipients_by_count(_tx(spark, root), _contracts(spark, root))
+
+
+def address_net_flow(spark: SparkSession, root: str) -> DataFrame:
+    """Wei received, sent and net for every address."""
+    return addresses.address_net_flow(_tx(spark, root))
+
+
+def sender_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Bursts of activity per sender split at pauses over thirty minutes."""
+    return addresses.sender_sessions(_tx(spark, root))
+
+
+def monthly_fee_ceiling(spark: SparkSession, root: str) -> DataFrame:
+    """Gas limit times gas price summed per month."""
+    return gas.monthly_fee_ceiling(_tx(spark, root))
+
+
+def top_transactions_by_fee(spark: SparkSession, root: str) -> DataFrame:
+    """The hundred distinct transactions with the largest fee ceiling."""
+    return gas.top_transactions_by_fee(_tx(spark, root))
+
+
+def gas_price_percentiles_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Exact nearest-rank gas price percentiles per month."""
+    return gas.gas_price_percentiles_monthly(_tx(spark, root))
+
+
+def gas_price_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Rows paying over a hundred times their month's median gas price."""
+    return gas.gas_price_outliers(_tx(spark, root))
+
+
+def approx_gas_price_quantiles_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate gas price quantiles per month."""
+    return gas.approx_gas_price_quantiles_monthly(_tx(spark, root))
+
+
+def contract_monthly_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Calls, wei, mean gas and callers per contract and month."""
+    return contracts.contract_monthly_activity(_tx(spark, root), _contracts(spark, root))
+
+
+def contract_lifetime_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Deployment time and first and last calls per contract."""
+    return contracts.contract_lifetime_stats(_tx(spark, root), _contracts(spark, root), _blocks(spark, root))
+
+
+def new_contracts_per_month(spark: SparkSession, root: str) -> DataFrame:
+    """Contracts deployed per month and token standard."""
+    return contracts.new_contracts_per_month(_contracts(spark, root), _blocks(spark, root))
+
+
+def token_standard_monthly_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly activity by kind of recipient."""
+    return contracts.token_standard_monthly_activity(_tx(spark, root), _contracts(spark, root))
+
+
+def calldata_method_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Calls per function selector."""
+    return contracts.calldata_method_usage(_tx(spark, root))
+
+
+def contract_bytecode_clones(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of contracts sharing identical code."""
+    return contracts.contract_bytecode_clones(_contracts(spark, root))
+
+
+def contract_function_popularity(spark: SparkSession, root: str) -> DataFrame:
+    """Contracts declaring each function signature."""
+    return contracts.contract_function_popularity(_contracts(spark, root))
+
+
+def reported_contract_addresses(spark: SparkSession, root: str) -> DataFrame:
+    """Scam-report addresses that are listed contracts."""
+    return contracts.reported_contract_addresses(_scams(spark, root), _contracts(spark, root))
+
+
+def approx_distinct_senders_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct senders per month."""
+    return sketches.approx_distinct_senders_monthly(_tx(spark, root))
+
+
+def heavy_hitter_recipients(spark: SparkSession, root: str) -> DataFrame:
+    """Recipients of at least one percent of transactions, from bounded summaries."""
+    return sketches.heavy_hitter_recipients(_tx(spark, root))
+
+
+def sample_transactions_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """A reproducible one-percent sample of distinct transactions."""
+    return sketches.sample_transactions_by_month(_tx(spark, root))
+
+
+def whale_transfers(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct transactions moving at least a thousand ether."""
+    return values.whale_transfers(_tx(spark, root))
+
+
+def value_magnitude_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and wei per decimal order of magnitude of value."""
+    return values.value_magnitude_histogram(_tx(spark, root))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.numeric import exact_mean
@@ -44,3 +44,99 @@ def gas_trends_report(tx: DataFrame, contracts: DataFrame) -> DataFrame:
         F.lit("contract_gas").alias("series"), "month", F.col("avg_gas").alias("avg")
     )
     return price.unionByName(gas)
+
+
+def _fee_ceiling() -> Column:
+    """gas * gas_price, exact (the product can pass 64 bits)."""
+    return F.col("gas").cast("decimal(38,0)") * F.col("gas_price").cast("decimal(38,0)")
+
+
+def monthly_fee_ceiling(tx: DataFrame) -> DataFrame:
+    """Per UTC month: the most senders could have paid in fees (gas limit x price), summed exactly."""
+    rows = tx.where(F.col("gas").isNotNull() & F.col("gas_price").isNotNull() & F.col("block_timestamp").isNotNull())
+    fee = _fee_ceiling().cast("decimal(38,0)")
+    out = rows.groupBy(month_start("block_timestamp").alias("month_start")).agg(
+        F.count(F.lit(1)).alias("tx_count"), F.sum(fee).alias("total_fee_ceiling")
+    )
+    out = out.withColumn("avg_fee_ceiling", F.col("total_fee_ceiling").cast("double") / F.col("tx_count"))
+    return out.orderBy("month_start").select(
+        month_label_of("month_start").alias("month"), "tx_count", "total_fee_ceiling", "avg_fee_ceiling"
+    )
+
+
+def top_transactions_by_fee(tx: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` distinct transactions with the largest fee ceiling, ranked by position."""
+    from ledgerloom.plans.hygiene import dedupe_transactions
+
+    unique = dedupe_transactions(tx).where(F.col("gas").isNotNull() & F.col("gas_price").isNotNull())
+    fees = unique.withColumn("fee_ceiling", _fee_ceiling().cast("decimal(38,0)"))
+    top = fees.orderBy(F.desc("fee_ceiling"), "hash").limit(k)
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("fee_ceiling"), "hash")).cast("int"))
+    return ranked.orderBy("rank").select("hash", "from_address", "gas", "gas_price", "fee_ceiling", "rank")
+
+
+def nearest_rank_percentiles(df: DataFrame, keys: list[str], measure: str, ps: dict[str, float]) -> DataFrame:
+    """Exact nearest-rank percentiles of ``measure`` per key: the value at position ceil(p * n).
+
+    Rows collapse to (key, value, count) first, so each key's window orders
+    its distinct values, not its rows; a running count finds the position.
+    """
+    counts = df.groupBy(*keys, measure).agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy(*keys).orderBy(measure)
+    cum = counts.withColumns(
+        {"_cum": F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)), "_n": F.sum("_c").over(Window.partitionBy(*keys))}
+    )
+    aggs = [
+        F.min(F.when(F.col("_cum") >= F.ceil(F.lit(p) * F.col("_n")), F.col(measure))).alias(name)
+        for name, p in ps.items()
+    ]
+    return cum.groupBy(*keys).agg(*aggs, F.max("_n").cast("long").alias("n"))
+
+
+def gas_price_percentiles_monthly(tx: DataFrame) -> DataFrame:
+    """Exact 10th, 50th and 90th percentile gas price per UTC month (nearest rank)."""
+    rows = tx.where(F.col("gas_price").isNotNull() & F.col("block_timestamp").isNotNull()).select(
+        month_start("block_timestamp").alias("month_start"), "gas_price"
+    )
+    out = nearest_rank_percentiles(rows, ["month_start"], "gas_price", {"p10": 0.1, "p50": 0.5, "p90": 0.9})
+    return out.orderBy("month_start").select(month_label_of("month_start").alias("month"), "p10", "p50", "p90", "n")
+
+
+def gas_price_outliers(tx: DataFrame, factor: int = 100) -> DataFrame:
+    """Rows paying over ``factor`` times their month's median gas price.
+
+    The month medians are one row per month, broadcast to the scan.
+    """
+    rows = tx.where(F.col("gas_price").isNotNull() & F.col("block_timestamp").isNotNull()).withColumn(
+        "month_start", month_start("block_timestamp")
+    )
+    medians = nearest_rank_percentiles(
+        rows.select("month_start", "gas_price"), ["month_start"], "gas_price", {"month_p50": 0.5}
+    ).select("month_start", "month_p50")
+    joined = rows.join(F.broadcast(medians), "month_start")
+    cond = F.col("gas_price").cast("decimal(38,0)") > F.col("month_p50").cast("decimal(38,0)") * factor
+    out = joined.where(cond)
+    ratio = F.when(F.col("month_p50") != 0, F.col("gas_price") / F.col("month_p50"))
+    return out.select(
+        "hash", month_label_of("month_start").alias("month"), "gas_price", "month_p50", ratio.alias("ratio")
+    )
+
+
+def approx_gas_price_quantiles_monthly(tx: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentile gas price per month, with exact row counts.
+
+    ``percentile_approx`` keeps a mergeable sketch per month; with the
+    default accuracy the rank error is at most n / 10,000.
+    """
+    rows = tx.where(F.col("gas_price").isNotNull() & F.col("block_timestamp").isNotNull())
+    q = F.percentile_approx("gas_price", [0.1, 0.5, 0.9], accuracy)
+    out = rows.groupBy(month_start("block_timestamp").alias("month_start")).agg(
+        q.alias("_q"), F.count(F.lit(1)).alias("n")
+    )
+    return out.orderBy("month_start").select(
+        month_label_of("month_start").alias("month"),
+        F.col("_q")[0].alias("p10"),
+        F.col("_q")[1].alias("p50"),
+        F.col("_q")[2].alias("p90"),
+        "n",
+    )
