@@ -17,7 +17,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerloom.operators.ranking import sort_chronologically
-from ledgerloom.plans import activity, addresses, blocks, contracts, fraud, gas, hygiene, ingest, report, sketches, values
+from ledgerloom.plans import (
+    activity,
+    addresses,
+    blocks,
+    contracts,
+    fraud,
+    gas,
+    graph,
+    hygiene,
+    ingest,
+    report,
+    sketches,
+    values,
+)
 from ledgerloom.schemas import TRANSACTIONS
 from ledgerloom.sources.results import new_run_id, read_result, results_root, write_result
 from ledgerloom.sources.tables import read_table
@@ -523,3 +536,28 @@ def whale_transfers(spark: SparkSession, root: str) -> DataFrame:
 def value_magnitude_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Rows and wei per decimal order of magnitude of value."""
     return values.value_magnitude_histogram(_tx(spark, root))
+
+
+def round_trip_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Address pairs that sent value both ways."""
+    return graph.round_trip_pairs(_tx(spark, root))
+
+
+def transfer_triangles(spark: SparkSession, root: str) -> DataFrame:
+    """Directed three-address transfer cycles."""
+    return graph.transfer_triangles(_tx(spark, root))
+
+
+def address_components(spark: SparkSession, root: str) -> DataFrame:
+    """Weakly connected groups of addresses."""
+    return graph.address_components(_tx(spark, root))
+
+
+def address_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    """PageRank of addresses in the transfer graph."""
+    return graph.address_pagerank(_tx(spark, root))
+
+
+def scam_taint_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Addresses within three hops of a scam address."""
+    return graph.scam_taint_reach(_tx(spark, root), _scams(spark, root))
