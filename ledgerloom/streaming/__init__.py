@@ -1,0 +1,29 @@
+"""Structured Streaming jobs over arriving transaction rows and export lines.
+
+Each job reads a landing folder as a file stream, keeps its progress (and
+any aggregate state) in a checkpoint folder, and writes through
+``foreachBatch`` sinks that are idempotent per batch id, so a restart that
+replays a batch leaves the output unchanged.
+"""
+
+from ledgerloom.streaming.jobs import (
+    contract_call_alerts,
+    export_hourly_counts,
+    ingest_export_stream,
+    monthly_count_stream,
+    read_landing,
+    run_to_end,
+    scam_takings_stream,
+    upsert_export_stream,
+)
+
+__all__ = [
+    "contract_call_alerts",
+    "export_hourly_counts",
+    "ingest_export_stream",
+    "monthly_count_stream",
+    "read_landing",
+    "run_to_end",
+    "scam_takings_stream",
+    "upsert_export_stream",
+]
