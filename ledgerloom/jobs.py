@@ -561,3 +561,26 @@ def address_pagerank(spark: SparkSession, root: str) -> DataFrame:
 def scam_taint_reach(spark: SparkSession, root: str) -> DataFrame:
     """Addresses within three hops of a scam address."""
     return graph.scam_taint_reach(_tx(spark, root), _scams(spark, root))
+
+
+def scam_address_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Scam likelihood of every receiving address with three or more rows.
+
+    Saves the fitted model and a metrics record holding the held-out area
+    under the ROC curve under a run folder; returns the scores.
+    """
+    from ledgerloom.models.scam_classifier import train_scam_classifier
+
+    fitted = train_scam_classifier(_tx(spark, root), _scams(spark, root))
+    run_id, out_root = new_run_id(), results_root(spark)
+    fitted.model.write().overwrite().save(f"{out_root}/{run_id}/scam_classifier_model")
+    metrics = spark.createDataFrame([("held_out_auc", float(fitted.held_out_auc))], "metric string, value double")
+    write_result(metrics, out_root, "scam_classifier_metrics", run_id)
+    return fitted.scores
+
+
+def address_behavior_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Behaviour cluster of every address."""
+    from ledgerloom.models.clusters import address_behavior_clusters as cluster
+
+    return cluster(_tx(spark, root), _contracts(spark, root)).select("address", "cluster", "behaviour")

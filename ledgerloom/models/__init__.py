@@ -1,0 +1 @@
+"""Models over per-address behaviour features (Spark MLlib)."""
