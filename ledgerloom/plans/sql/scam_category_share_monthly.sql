@@ -12,5 +12,5 @@ WITH listed AS (
     SELECT *, CAST(sum(total_value) OVER (PARTITION BY month) AS DECIMAL(38,0)) AS month_total FROM monthly
 )
 SELECT category, month, total_value, month_total,
-       CASE WHEN month_total <> 0 THEN CAST(total_value AS DOUBLE) / CAST(month_total AS DOUBLE) END AS share
+       CASE WHEN month_total <> 0 THEN CAST(CAST(total_value AS VARCHAR) AS DOUBLE) / CAST(CAST(month_total AS VARCHAR) AS DOUBLE) END AS share
 FROM totals

@@ -14,9 +14,9 @@ WITH totals AS (
     WHERE gas IS NOT NULL AND gas_price IS NOT NULL AND block_timestamp IS NOT NULL
       AND to_address IN (SELECT address FROM eth_contracts WHERE address IS NOT NULL)
 ), per AS (
-    SELECT to_address, CAST(sum(CAST(gas AS DECIMAL(38,0))) AS DOUBLE) / count(*) AS avg_gas FROM calls GROUP BY to_address
+    SELECT to_address, CAST(CAST(sum(CAST(gas AS DECIMAL(38,0))) AS VARCHAR) AS DOUBLE) / count(*) AS avg_gas FROM calls GROUP BY to_address
 ), overall AS (
-    SELECT CAST(sum(CAST(gas AS DECIMAL(38,0))) AS DOUBLE) / count(*) AS overall_avg_gas FROM calls
+    SELECT CAST(CAST(sum(CAST(gas AS DECIMAL(38,0))) AS VARCHAR) AS DOUBLE) / count(*) AS overall_avg_gas FROM calls
 )
 SELECT r.address, r.rank, p.avg_gas, o.overall_avg_gas, p.avg_gas > o.overall_avg_gas AS above_average
 FROM ranked r LEFT JOIN per p ON p.to_address = r.address CROSS JOIN overall o
