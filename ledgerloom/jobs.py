@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerloom.operators.ranking import sort_chronologically
+from ledgerloom.functions.time import month_start_of_label
+from ledgerloom.operators.ranking import order_small
 from ledgerloom.plans import (
     activity,
     addresses,
@@ -65,12 +66,16 @@ def publish(
     run_id: str | None = None,
     chronological: bool = False,
 ) -> DataFrame:
-    """Write ``df`` as JSON under a run folder and return it read back, in order."""
+    """Write ``df`` as JSON under a run folder and return it read back, in order.
+
+    Published results are bounded (a calendar of months, a top-k cut, one
+    row), so the read-back is ordered in one task.
+    """
     path = write_result(df, results_root(spark), name, run_id or new_run_id())
     back = read_result(spark, path, schema)
     if chronological:
-        return sort_chronologically(back, "month", order)
-    return back.orderBy(*order) if order else back
+        return order_small(back, month_start_of_label("month"), *order)
+    return order_small(back, *order) if order else back
 
 
 MONTHLY_COUNT = "month string, tx_count bigint"

@@ -20,9 +20,15 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` with a broadcast hint if it fits, else unchanged for a shuffle join."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+def bounded_broadcast(
+    df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, bound: DataFrame | None = None
+) -> DataFrame:
+    """``df`` with a broadcast hint if it fits, else unchanged for a shuffle join.
+
+    ``bound`` is a cheaper frame with at least as many rows as ``df`` (the
+    table a distinct projection comes from), counted instead of ``df``.
+    """
+    return F.broadcast(df) if fits_broadcast(df if bound is None else bound, max_rows) else df
 
 
 def join_contract_totals(totals: DataFrame, contracts: DataFrame, key: str = "address") -> DataFrame:
@@ -54,5 +60,5 @@ def join_scam_reports(tx: DataFrame, scams: DataFrame, max_rows: int = BROADCAST
     One output row per (transaction, matching scam row), so an address in two
     reports credits both and category totals can exceed the wei moved.
     """
-    rows = bounded_broadcast(scam_rows(scams), max_rows)
+    rows = bounded_broadcast(scam_rows(scams), max_rows, bound=scams)
     return tx.join(rows, tx["to_address"] == rows["_scam_address"], "inner").drop("_scam_address")

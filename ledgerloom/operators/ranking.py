@@ -55,3 +55,12 @@ def sort_chronologically(df: DataFrame, month: str = "month", then: Sequence[str
 def limit_rows(df: DataFrame, n: int, order: Sequence[str | Column] = ()) -> DataFrame:
     """The first ``n`` rows in ``order`` (arbitrary rows when no order is given)."""
     return (df.orderBy(*order) if order else df).limit(n)
+
+
+def order_small(df: DataFrame, *cols: str | Column) -> DataFrame:
+    """Order a result whose size is bounded by the calendar, a top-k cut or the scam list.
+
+    Sorting in one task skips the sampling pass and range shuffle a global
+    sort needs.  Never use it on results that grow with the ledger.
+    """
+    return df.coalesce(1).sortWithinPartitions(*cols)

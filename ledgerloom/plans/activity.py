@@ -7,13 +7,20 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.numeric import exact_mean, wei_sum
 from ledgerloom.functions.time import month_label_of, month_start, utc_day, utc_hour, utc_weekday
+from ledgerloom.operators.aggregates import count_by, mean_by
+from ledgerloom.operators.ranking import order_small
 
 
 def _monthly(df: DataFrame, *aggs, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Group by UTC month (and extra keys); return ``month`` labels in time order."""
     grouped = df.groupBy(month_start("block_timestamp").alias("month_start"), *extra_keys).agg(*aggs)
     out = grouped.withColumn("month", month_label_of("month_start"))
-    return out.orderBy("month_start", *extra_keys)
+    return order_small(out, "month_start", *extra_keys)
+
+
+def _labelled(monthly: DataFrame, *columns: str) -> DataFrame:
+    """``month`` label and ``columns`` of a per-``month_start`` result, in time order."""
+    return order_small(monthly, "month_start").select(month_label_of("month_start").alias("month"), *columns)
 
 
 def monthly_transaction_count(tx: DataFrame) -> DataFrame:
@@ -21,8 +28,8 @@ def monthly_transaction_count(tx: DataFrame) -> DataFrame:
 
     Repeated rows count each time; months without rows are absent.
     """
-    rows = tx.where(F.col("block_timestamp").isNotNull())
-    return _monthly(rows, F.count(F.lit(1)).alias("tx_count")).select("month", "tx_count")
+    rows = tx.where(F.col("block_timestamp").isNotNull()).select(month_start("block_timestamp").alias("month_start"))
+    return _labelled(count_by(rows, ["month_start"], "tx_count"), "tx_count")
 
 
 def monthly_average_value(tx: DataFrame) -> DataFrame:
@@ -30,8 +37,10 @@ def monthly_average_value(tx: DataFrame) -> DataFrame:
 
     The sum is exact (``decimal(38,0)``) and divided once, as a double.
     """
-    rows = tx.where(F.col("value").isNotNull() & F.col("block_timestamp").isNotNull())
-    return _monthly(rows, exact_mean("value").alias("avg_value")).select("month", "avg_value")
+    rows = tx.where(F.col("value").isNotNull() & F.col("block_timestamp").isNotNull()).select(
+        month_start("block_timestamp").alias("month_start"), "value"
+    )
+    return _labelled(mean_by(rows, ["month_start"], "value", "avg_value"), "avg_value")
 
 
 def monthly_ledger_summary(tx: DataFrame) -> DataFrame:
@@ -58,7 +67,7 @@ def daily_transaction_stats(tx: DataFrame) -> DataFrame:
         F.coalesce(wei_sum("value"), F.lit(0).cast("decimal(38,0)")).alias("total_value"),
         exact_mean("gas_price").alias("avg_gas_price"),
     )
-    return out.orderBy("day")
+    return order_small(out, "day")
 
 
 def rolling_7day_transaction_count(tx: DataFrame) -> DataFrame:
@@ -74,7 +83,7 @@ def rolling_7day_transaction_count(tx: DataFrame) -> DataFrame:
     )
     day_no = F.unix_date("day")
     w = Window.orderBy(day_no).rangeBetween(-6, 0)
-    return daily.withColumn("tx_count_7d", F.sum("tx_count").over(w).cast("long")).orderBy("day")
+    return order_small(daily.withColumn("tx_count_7d", F.sum("tx_count").over(w).cast("long")), "day")
 
 
 def weekday_hour_activity(tx: DataFrame) -> DataFrame:
@@ -84,4 +93,4 @@ def weekday_hour_activity(tx: DataFrame) -> DataFrame:
         utc_weekday("block_timestamp").alias("weekday"), utc_hour("block_timestamp").alias("hour")
     ).agg(F.count(F.lit(1)).alias("tx_count"))
     total = F.sum("tx_count").over(Window.partitionBy())
-    return counts.withColumn("share", F.col("tx_count") / total).orderBy("weekday", "hour")
+    return order_small(counts.withColumn("share", F.col("tx_count") / total), "weekday", "hour")

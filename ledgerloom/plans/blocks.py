@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.hexbits import hex_bits
+from ledgerloom.functions.hexbits import with_hex_bits, with_row_total
 from ledgerloom.functions.time import month_label_of, month_start
+from ledgerloom.operators.aggregates import sum_columns
+from ledgerloom.operators.ranking import order_small, top_k_ranked
 from ledgerloom.operators.sequence import previous_value
 from ledgerloom.plans.hygiene import canonical_blocks
-from ledgerloom.operators.ranking import top_k_ranked
 from ledgerloom.sources.csv_lines import bucket_unparsable
 
 # The five hex columns a pruned block store could drop.
@@ -40,7 +41,7 @@ def top_miners_with_bad_size_bucket(blocks: DataFrame) -> DataFrame:
     out = routed.groupBy("miner").agg(
         F.sum("size").alias("total_size"), F.count(F.when(F.col("_bucketed"), 1)).alias("bad_rows")
     )
-    return out.orderBy(F.desc("total_size"), "miner")
+    return order_small(out, F.desc("total_size"), "miner")
 
 
 def block_overhead_bits(blocks: DataFrame, columns: Sequence[str] = OVERHEAD_COLUMNS) -> DataFrame:
@@ -49,10 +50,9 @@ def block_overhead_bits(blocks: DataFrame, columns: Sequence[str] = OVERHEAD_COL
     Each value of L characters counts ``(L - 2) * 4`` bits (0 when empty or
     NULL).  An empty table gives one row holding 0.
     """
-    per_row = None
-    for c in columns:
-        per_row = hex_bits(c) if per_row is None else per_row + hex_bits(c)
-    return blocks.agg(F.coalesce(F.sum(per_row), F.lit(0)).cast("long").alias("total_bits"))
+    bits = [f"{c}_bits" for c in columns]
+    per_row = with_row_total(with_hex_bits(blocks.select(*columns), columns), bits, "row_bits")
+    return sum_columns(per_row, ["row_bits"]).select(F.col("row_bits").cast("long").alias("total_bits"))
 
 
 def monthly_block_gas_utilization(blocks: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def monthly_block_gas_utilization(blocks: DataFrame) -> DataFrame:
         F.avg(ratio).alias("avg_utilization"),
         F.avg("size").alias("avg_size"),
     )
-    return out.orderBy("month_start").select(
+    return order_small(out, "month_start").select(
         month_label_of("month_start").alias("month"), "blocks", "empty_blocks", "avg_utilization", "avg_size"
     )
 
@@ -93,7 +93,7 @@ def _miner_shares(blocks: DataFrame) -> DataFrame:
             "rank": F.dense_rank().over(per_month.orderBy(F.desc("blocks"))).cast("int"),
         }
     )
-    return out.orderBy("month_start", "rank", "miner").select(
+    return order_small(out, "month_start", "rank", "miner").select(
         month_label_of("month_start").alias("month"), "miner", "blocks", "share", "rank", "month_start"
     )
 
@@ -109,7 +109,7 @@ def miner_concentration_monthly(blocks: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("_pos") <= 3, F.col("share"))).alias("top3_share"),
         F.sum(F.col("share") * F.col("share")).alias("hhi"),
     )
-    return out.orderBy("month_start").select(
+    return order_small(out, "month_start").select(
         month_label_of("month_start").alias("month"), "miners", "top_share", "top3_share", "hhi"
     )
 
@@ -127,6 +127,6 @@ def block_interval_stats(blocks: DataFrame) -> DataFrame:
         F.max("interval").alias("max_interval"),
         F.count(F.when(F.col("interval") < 0, 1)).alias("negative_intervals"),
     )
-    return out.orderBy("month_start").select(
+    return order_small(out, "month_start").select(
         month_label_of("month_start").alias("month"), "intervals", "avg_interval", "max_interval", "negative_intervals"
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.numeric import wei_sum
 from ledgerloom.functions.time import month_label_of, month_start
 from ledgerloom.operators.joins import join_contract_calls, join_contract_totals
-from ledgerloom.operators.ranking import top_k_ranked
+from ledgerloom.operators.ranking import order_small, top_k_ranked
 
 
 def recipient_totals(tx: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def top_contract_gas_vs_average(tx: DataFrame, contracts: DataFrame, k: int = 10
         "overall_avg_gas",
     )
     out = out.withColumn("above_average", F.col("avg_gas") > F.col("overall_avg_gas"))
-    return out.orderBy("rank", "address")
+    return order_small(out, "rank", "address")
 
 
 def _merged_contracts(contracts: DataFrame) -> DataFrame:
@@ -101,7 +101,7 @@ def contract_monthly_activity(tx: DataFrame, contracts: DataFrame) -> DataFrame:
         F.countDistinct("from_address").alias("callers"),
     )
     calls = join_contract_totals(per, contracts)
-    return calls.orderBy("address", "month_start").select(
+    return calls.select(
         "address", month_label_of("month_start").alias("month"), "calls", "total_value", "avg_gas", "callers"
     )
 
@@ -140,7 +140,7 @@ def new_contracts_per_month(contracts: DataFrame, blocks: DataFrame) -> DataFram
     out = timed.groupBy(month_start("_block_time").alias("month_start"), contract_kind().alias("kind")).agg(
         F.count(F.lit(1)).alias("contracts")
     )
-    return out.orderBy("month_start", "kind").select(month_label_of("month_start").alias("month"), "kind", "contracts")
+    return order_small(out, "month_start", "kind").select(month_label_of("month_start").alias("month"), "kind", "contracts")
 
 
 def token_standard_monthly_activity(tx: DataFrame, contracts: DataFrame) -> DataFrame:
@@ -162,7 +162,7 @@ def token_standard_monthly_activity(tx: DataFrame, contracts: DataFrame) -> Data
         F.sum("_n").cast("long").alias("tx_count"),
         F.coalesce(F.sum("_v"), F.lit(0).cast("decimal(38,0)")).cast("decimal(38,0)").alias("total_value"),
     )
-    return out.orderBy("month_start", "target").select(
+    return order_small(out, "month_start", "target").select(
         month_label_of("month_start").alias("month"), "target", "tx_count", "total_value"
     )
 
@@ -175,7 +175,7 @@ def calldata_method_usage(tx: DataFrame) -> DataFrame:
         F.countDistinct("to_address").alias("contracts"),
         F.countDistinct("from_address").alias("senders"),
     )
-    return out.orderBy(F.desc("calls"), "selector")
+    return out
 
 
 def contract_bytecode_clones(contracts: DataFrame) -> DataFrame:
@@ -185,7 +185,7 @@ def contract_bytecode_clones(contracts: DataFrame) -> DataFrame:
         F.countDistinct("address").alias("contracts"), F.min("address").alias("first_address")
     )
     out = out.where(F.col("contracts") >= 2)
-    return out.orderBy(F.desc("contracts"), "first_address").select(
+    return out.select(
         "first_address", F.length("bytecode").cast("long").alias("code_length"), "contracts"
     )
 
@@ -202,7 +202,7 @@ def contract_function_popularity(contracts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("contracts"),
         F.count(F.when(F.col("is_erc20").eqNullSafe(True), 1)).alias("erc20_contracts"),
     )
-    return out.orderBy(F.desc("contracts"), "sighash")
+    return out
 
 
 def reported_contract_addresses(scams: DataFrame, contracts: DataFrame) -> DataFrame:
@@ -211,4 +211,4 @@ def reported_contract_addresses(scams: DataFrame, contracts: DataFrame) -> DataF
     listed = listed.dropDuplicates(["scam_id", "address"])
     merged = _merged_contracts(contracts).select(F.col("address").alias("_a"), "is_erc20")
     out = listed.join(merged, listed["address"] == merged["_a"])
-    return out.orderBy("scam_id", "address").select("scam_id", "address", "category", "is_erc20")
+    return order_small(out, "scam_id", "address").select("scam_id", "address", "category", "is_erc20")

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.numeric import wei_sum
 from ledgerloom.functions.time import month_label_of, month_start
+from ledgerloom.operators.aggregates import sum_at_grains
 from ledgerloom.operators.filters import filter_self_transfers, slice_by
-from ledgerloom.operators.joins import BROADCAST_ROW_LIMIT, fits_broadcast
-from ledgerloom.operators.ranking import dense_rank_by, top_k_ranked
+from ledgerloom.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast, fits_broadcast
+from ledgerloom.operators.ranking import dense_rank_by, order_small, top_k_ranked
 
 
 
@@ -59,7 +60,7 @@ def credit_scams(
         "to_address", "value", *([month_start("block_timestamp").alias("month_start")] if by_month else [])
     )
     listed = _listed(scams, scam_columns)
-    if fits_broadcast(listed, max_rows):
+    if fits_broadcast(scams, max_rows):
         listed = F.broadcast(listed)
     else:
         payments = payments.groupBy(*keys).agg(wei_sum("value").alias("value"))
@@ -91,7 +92,7 @@ def scam_value_by_category(tx: DataFrame, scams: DataFrame) -> DataFrame:
     """
     credited = _scam_credits(tx, scams, by_month=False)
     totals = credited.groupBy("category").agg(wei_sum("value").alias("total_value"))
-    return dense_rank_by(totals, "total_value").orderBy("rank", "category")
+    return order_small(dense_rank_by(totals, "total_value"), "rank", "category")
 
 
 def scam_value_by_category_month(
@@ -100,7 +101,7 @@ def scam_value_by_category_month(
     """Monthly wei received per scam category; ``categories`` keeps only those names."""
     credited = slice_by(_scam_credits(tx, scams), "category", categories)
     totals = credited.groupBy("category", "month_start").agg(wei_sum("value").alias("total_value"))
-    return totals.orderBy("category", "month_start").select(
+    return order_small(totals, "category", "month_start").select(
         "category", month_label_of("month_start").alias("month"), "total_value"
     )
 
@@ -115,7 +116,7 @@ def scam_value_by_status_month(
 
 def _status_month(credited: DataFrame) -> DataFrame:
     totals = credited.groupBy("category", "status", "month_start").agg(wei_sum("value").alias("total_value"))
-    return totals.orderBy("category", "status", "month_start").select(
+    return order_small(totals, "category", "status", "month_start").select(
         "category", "status", month_label_of("month_start").alias("month"), "total_value"
     )
 
@@ -128,19 +129,13 @@ def scam_takings_three_grains(tx: DataFrame, scams: DataFrame) -> DataFrame:
     are NULL.  Each coarser grain is the exact roll-up of the finer one.
     """
     credited = _scam_credits(tx, scams)
-    sets = [
-        [F.col("category")],
-        [F.col("category"), F.col("month_start")],
-        [F.col("category"), F.col("status"), F.col("month_start")],
-    ]
-    agg = credited.groupingSets(sets, "category", "status", "month_start").agg(
-        wei_sum("value").alias("total_value"),
-        F.grouping("status").alias("_g_status"),
-        F.grouping("month_start").alias("_g_month"),
-    )
+    grains = [["category"], ["category", "month_start"], ["category", "status", "month_start"]]
+    agg = sum_at_grains(credited, grains, "value", "total_value")
+    # grouping_id bits follow the key order category, month_start, status:
+    # a set bit marks a key rolled up at that row's grain.
     grain = (
-        F.when(F.col("_g_month") == 1, F.lit("category"))
-        .when(F.col("_g_status") == 1, F.lit("category_month"))
+        F.when(F.col("grouping_id") == 3, F.lit("category"))
+        .when(F.col("grouping_id") == 1, F.lit("category_month"))
         .otherwise(F.lit("category_status_month"))
     )
     return agg.select(
@@ -165,7 +160,7 @@ def scam_peak_months(tx: DataFrame, scams: DataFrame) -> DataFrame:
     peak = F.max_by(F.struct("month_start", "total_value"), F.struct(F.col("total_value"), -day))
     low = F.min_by(F.struct("month_start", "total_value"), F.struct(F.col("total_value"), day))
     out = rows.groupBy("category", "status").agg(peak.alias("p"), low.alias("l"))
-    return out.orderBy("category", "status").select(
+    return order_small(out, "category", "status").select(
         "category",
         "status",
         month_label_of("p.month_start").alias("peak_month"),
@@ -190,7 +185,7 @@ def scam_activity_span(tx: DataFrame, scams: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("active_months"),
         F.sum("total_value").alias("total_value"),
     )
-    return out.orderBy("category", "status").select(
+    return order_small(out, "category", "status").select(
         "category",
         "status",
         month_label_of("first").alias("first_month"),
@@ -206,14 +201,13 @@ def scam_category_share_monthly(tx: DataFrame, scams: DataFrame) -> DataFrame:
     month_total = F.sum("total_value").over(Window.partitionBy("month_start"))
     out = rows.withColumn("month_total", month_total.cast("decimal(38,0)"))
     share = F.when(F.col("month_total") != 0, F.col("total_value").cast("double") / F.col("month_total").cast("double"))
-    return out.orderBy("month_start", "category").select(
+    return order_small(out, "month_start", "category").select(
         "category", month_label_of("month_start").alias("month"), "total_value", "month_total", share.alias("share")
     )
 
 
 def _scam_addresses(scams: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    listed = _listed(scams, columns)
-    return F.broadcast(listed) if fits_broadcast(listed) else listed
+    return bounded_broadcast(_listed(scams, columns), bound=scams)
 
 
 def scam_victims(tx: DataFrame, scams: DataFrame) -> DataFrame:
@@ -258,7 +252,7 @@ def scam_report_summary(tx: DataFrame, scams: DataFrame) -> DataFrame:
         F.max("block_timestamp").alias("last_payment"),
     )
     out = reports.join(stats, "scam_id", "left")
-    return out.orderBy("scam_id").select(
+    return order_small(out, "scam_id").select(
         "scam_id",
         "category",
         "status",
@@ -286,7 +280,7 @@ def scam_outflows_monthly(tx: DataFrame, scams: DataFrame) -> DataFrame:
         wei_sum("value").alias("total_value"),
         F.countDistinct("to_address").alias("recipients"),
     )
-    return agg.orderBy("category", "month_start").select(
+    return order_small(agg, "category", "month_start").select(
         "category", month_label_of("month_start").alias("month"), "outflows", "total_value", "recipients"
     )
 
@@ -307,6 +301,6 @@ def self_transfers_monthly(tx: DataFrame) -> DataFrame:
         F.coalesce(wei_sum("value"), _zero_wei()).alias("total_value"),
         F.countDistinct("from_address").alias("addresses"),
     )
-    return agg.orderBy("month_start").select(
+    return order_small(agg, "month_start").select(
         month_label_of("month_start").alias("month"), "tx_count", "total_value", "addresses"
     )

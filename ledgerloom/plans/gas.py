@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.numeric import exact_mean
+from ledgerloom.operators.aggregates import mean_by
 from ledgerloom.functions.time import month_label_of, month_start
+from ledgerloom.operators.ranking import order_small
 from ledgerloom.plans.contracts import contract_call_gas
 
 
@@ -16,11 +17,11 @@ def monthly_average_gas_price(tx: DataFrame) -> DataFrame:
     Rows need gas_price and block_timestamp; a price of 0 counts.  The sum
     is exact, so it cannot overflow 64 bits.
     """
-    rows = tx.where(F.col("gas_price").isNotNull() & F.col("block_timestamp").isNotNull())
-    out = rows.groupBy(month_start("block_timestamp").alias("month_start")).agg(
-        exact_mean("gas_price").alias("avg_gas_price")
+    rows = tx.where(F.col("gas_price").isNotNull() & F.col("block_timestamp").isNotNull()).select(
+        month_start("block_timestamp").alias("month_start"), "gas_price"
     )
-    return out.orderBy("month_start").select(month_label_of("month_start").alias("month"), "avg_gas_price")
+    out = mean_by(rows, ["month_start"], "gas_price", "avg_gas_price")
+    return order_small(out, "month_start").select(month_label_of("month_start").alias("month"), "avg_gas_price")
 
 
 def monthly_average_contract_gas(tx: DataFrame, contracts: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ def monthly_average_contract_gas(tx: DataFrame, contracts: DataFrame) -> DataFra
     out = calls.groupBy("month_start").agg(
         (F.sum("gas_sum").cast("double") / F.sum("calls")).alias("avg_gas")
     )
-    return out.orderBy("month_start").select(month_label_of("month_start").alias("month"), "avg_gas")
+    return order_small(out, "month_start").select(month_label_of("month_start").alias("month"), "avg_gas")
 
 
 def gas_trends_report(tx: DataFrame, contracts: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def monthly_fee_ceiling(tx: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("tx_count"), F.sum(fee).alias("total_fee_ceiling")
     )
     out = out.withColumn("avg_fee_ceiling", F.col("total_fee_ceiling").cast("double") / F.col("tx_count"))
-    return out.orderBy("month_start").select(
+    return order_small(out, "month_start").select(
         month_label_of("month_start").alias("month"), "tx_count", "total_fee_ceiling", "avg_fee_ceiling"
     )
 
@@ -99,7 +100,7 @@ def gas_price_percentiles_monthly(tx: DataFrame) -> DataFrame:
         month_start("block_timestamp").alias("month_start"), "gas_price"
     )
     out = nearest_rank_percentiles(rows, ["month_start"], "gas_price", {"p10": 0.1, "p50": 0.5, "p90": 0.9})
-    return out.orderBy("month_start").select(month_label_of("month_start").alias("month"), "p10", "p50", "p90", "n")
+    return order_small(out, "month_start").select(month_label_of("month_start").alias("month"), "p10", "p50", "p90", "n")
 
 
 def gas_price_outliers(tx: DataFrame, factor: int = 100) -> DataFrame:
@@ -133,7 +134,7 @@ def approx_gas_price_quantiles_monthly(tx: DataFrame, accuracy: int = 10_000) ->
     out = rows.groupBy(month_start("block_timestamp").alias("month_start")).agg(
         q.alias("_q"), F.count(F.lit(1)).alias("n")
     )
-    return out.orderBy("month_start").select(
+    return order_small(out, "month_start").select(
         month_label_of("month_start").alias("month"),
         F.col("_q")[0].alias("p10"),
         F.col("_q")[1].alias("p50"),

@@ -137,5 +137,5 @@ def scam_taint_reach(tx: DataFrame, scams: DataFrame, hops: int = 3) -> DataFram
         .select(F.col("from_address").alias("src"), F.col("to_address").alias("dst"))
         .distinct()
     )
-    reached = g.reach_within(bounded_broadcast(seeds), edges, hops)
+    reached = g.reach_within(bounded_broadcast(seeds, bound=scams), edges, hops)
     return reached.select(F.col("id").alias("address"), F.col("hop").cast("int"))

@@ -64,7 +64,7 @@ def block_number_conflicts(blocks: DataFrame) -> DataFrame:
         F.sort_array(F.collect_set("hash")).alias("hashes"),
         F.sort_array(F.collect_set("miner")).alias("miners"),
     )
-    return out.where(F.col("hash_count") >= 2).orderBy("number")
+    return out.where(F.col("hash_count") >= 2)
 
 
 def distinct_blocks(blocks: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.time import month_label_of, month_start
+from ledgerloom.operators.ranking import order_small
 from ledgerloom.plans.contracts import contract_call_gas
 
 
@@ -28,7 +29,7 @@ def monthly_ledger_report(tx: DataFrame, contracts: DataFrame) -> DataFrame:
         (F.sum("gas_sum").cast("double") / F.sum("calls")).alias("avg_contract_gas")
     )
     out = base.join(gas, "month_start", "left")
-    return out.orderBy("month_start").select(
+    return order_small(out, "month_start").select(
         month_label_of("month_start").alias("month"),
         "month_start",
         "tx_count",

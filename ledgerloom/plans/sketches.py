@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.time import month_label, month_label_of, month_start
+from ledgerloom.operators.ranking import order_small
 from ledgerloom.plans.hygiene import dedupe_transactions
 
 # Counters kept per task by the frequent-items summary; the estimate of any
@@ -20,7 +21,7 @@ def approx_distinct_senders_monthly(tx: DataFrame, rsd: float = 0.01) -> DataFra
     out = rows.groupBy(month_start("block_timestamp").alias("month_start")).agg(
         F.approx_count_distinct("from_address", rsd).cast("double").alias("senders_estimate")
     )
-    return out.orderBy("month_start").select(month_label_of("month_start").alias("month"), "senders_estimate")
+    return order_small(out, "month_start").select(month_label_of("month_start").alias("month"), "senders_estimate")
 
 
 def _frequent_items(counters: int):
@@ -56,7 +57,7 @@ def heavy_hitter_recipients(tx: DataFrame, share: float = 0.01, counters: int =
     n = F.sum("_total").over(Window.partitionBy())
     with_n = merged.withColumn("_n", n)
     out = with_n.where(F.col("key").isNotNull() & (F.col("est_count") >= F.lit(share / 2) * F.col("_n")))
-    return out.orderBy(F.desc("est_count"), "key").select(F.col("key").alias("to_address"), F.col("est_count").cast("long"))
+    return order_small(out, F.desc("est_count"), "key").select(F.col("key").alias("to_address"), F.col("est_count").cast("long"))
 
 
 def sample_transactions_by_month(tx: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:

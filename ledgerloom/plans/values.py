@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.numeric import wei_sum
 from ledgerloom.functions.time import month_label
 from ledgerloom.operators.joins import bounded_broadcast
+from ledgerloom.operators.ranking import order_small
 from ledgerloom.plans.hygiene import dedupe_transactions
 
 THOUSAND_ETHER = 10**21
@@ -35,4 +36,4 @@ def value_magnitude_histogram(tx: DataFrame) -> DataFrame:
     out = rows.groupBy(magnitude.alias("magnitude")).agg(
         F.count(F.lit(1)).alias("tx_count"), wei_sum("value").alias("total_value")
     )
-    return out.orderBy("magnitude")
+    return order_small(out, "magnitude")

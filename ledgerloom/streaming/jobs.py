@@ -72,7 +72,7 @@ def scam_takings_stream(tx: DataFrame, scams: DataFrame, checkpoint: str, output
     The report list is distinct rows (id, category, status, address),
     broadcast after a size check; each payment credits every matching row.
     """
-    listed = bounded_broadcast(scam_rows(scams))
+    listed = bounded_broadcast(scam_rows(scams), bound=scams)
     payments = tx.where(
         F.col("to_address").isNotNull()
         & F.col("value").isNotNull()
