@@ -5,6 +5,7 @@ from ledgerloom.sources.csv_lines import (
     drop_header,
     filter_field_count,
     filter_parsable,
+    load_ledger_text,
     parse_lines,
     project_typed,
     scan_blocks,
@@ -23,6 +24,7 @@ __all__ = [
     "filter_field_count",
     "filter_parsable",
     "load_ledger",
+    "load_ledger_text",
     "new_run_id",
     "parse_lines",
     "project_typed",
