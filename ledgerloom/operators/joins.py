@@ -1,9 +1,9 @@
 """Equi-joins on addresses, with broadcasting only behind a size check.
 
-Contract lists can grow into the millions, so they are never broadcast on
-a guess: their joins are planned as shuffles and adaptive execution turns
-them into broadcasts only when the materialised side is small.  The scam
-list is broadcast explicitly, but only after counting it.
+Nothing is broadcast on a guess: a side is broadcast only after counting
+it against a row limit, with a shuffle join beyond the limit (adaptive
+execution may still turn that into a broadcast once the materialised side
+turns out small).
 """
 
 from __future__ import annotations
@@ -31,18 +31,32 @@ def bounded_broadcast(
     return F.broadcast(df) if fits_broadcast(df if bound is None else bound, max_rows) else df
 
 
-def join_contract_totals(totals: DataFrame, contracts: DataFrame, key: str = "address") -> DataFrame:
-    """Keep per-address rows whose address is a listed contract.
+# Largest contract list, in rows, filtered against inside the scan stage.
+CONTRACT_BROADCAST_ROWS = 1_000_000
 
-    A semi-join: an address listed several times still yields one row.
+
+def join_contract_totals(
+    totals: DataFrame, contracts: DataFrame, key: str = "address", max_rows: int = CONTRACT_BROADCAST_ROWS
+) -> DataFrame:
+    """Keep per-address rows whose address is a listed contract, once however often listed.
+
+    A contract list that fits (after counting it) is broadcast as a
+    semi-join, which Catalyst may move below an aggregate of ``totals`` so
+    that non-contract rows are dropped inside the scan.  A larger list is
+    de-duplicated and inner-joined instead: Catalyst keeps that join above
+    the aggregate, so only aggregated rows (one per address) are shuffled
+    to meet it, never every transaction.
     """
     listed = contracts.select(F.col("address").alias("_contract")).where(F.col("_contract").isNotNull())
-    return totals.join(listed, totals[key] == listed["_contract"], "left_semi")
+    if fits_broadcast(listed, max_rows):
+        return totals.join(F.broadcast(listed), totals[key] == listed["_contract"], "left_semi")
+    unique = listed.distinct()
+    return totals.join(unique, totals[key] == unique["_contract"], "inner").drop("_contract")
 
 
-def join_contract_calls(tx: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Keep transactions sent to a listed contract, each once however often it is listed."""
-    return join_contract_totals(tx, contracts, key="to_address")
+def join_contract_calls(tx: DataFrame, contracts: DataFrame, max_rows: int = CONTRACT_BROADCAST_ROWS) -> DataFrame:
+    """Keep transactions (or per-recipient aggregates) sent to a listed contract, each once."""
+    return join_contract_totals(tx, contracts, key="to_address", max_rows=max_rows)
 
 
 def scam_rows(scams: DataFrame) -> DataFrame:
