@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.time import month_start
-from ledgerloom.operators.dedupe import keep_preferred
+from ledgerloom.operators.dedupe import keep_preferred_sparse
 from ledgerloom.schemas import TRANSACTIONS
 
 TX_COLUMNS = [f.name for f in TRANSACTIONS.fields]
@@ -14,7 +14,7 @@ TX_COLUMNS = [f.name for f in TRANSACTIONS.fields]
 # Preference among rows sharing a transaction hash: highest block number
 # (NULL lowest), then highest index; the remaining columns only make the
 # choice deterministic among rows that still tie.
-_TX_TIE_BREAK = ("from_address", "to_address", "value", "gas", "gas_price", "block_timestamp", "nonce", "block_hash", "input")
+_TX_TIE_BREAK = ("from_address", "to_address", "value", "gas", "gas_price", "block_timestamp", "nonce", "block_hash")
 
 
 def ledger_preference() -> list:
@@ -25,11 +25,17 @@ def dedupe_transactions(tx: DataFrame, all_columns: bool = False) -> DataFrame:
     """One row per transaction hash, with ``copies`` = rows that had it.
 
     The row with the greatest block number wins (NULL lowest), then the
-    greatest transaction index.  ``all_columns`` keeps all fifteen columns.
+    greatest transaction index.  ``all_columns`` keeps all fifteen columns;
+    otherwise the wide call data is never shuffled.  Hashes are nearly
+    unique, so only repeated ones are shuffled with their rows.
     """
     rows = tx.where(F.col("hash").isNotNull())
-    columns = [c for c in TX_COLUMNS if c != "hash"]
-    out = keep_preferred(rows, ["hash"], ledger_preference(), columns, count_as="copies")
+    if all_columns:
+        columns = [c for c in TX_COLUMNS if c != "hash"]
+    else:
+        columns = ["block_number", "transaction_index", "from_address", "to_address", "value", "gas", "gas_price",
+                   "block_timestamp", "nonce", "block_hash"]
+    out = keep_preferred_sparse(rows, "hash", ledger_preference(), columns, count_as="copies")
     if all_columns:
         return out
     return out.select(
@@ -141,25 +147,38 @@ _LOWER_HEX_ADDRESS = r"^0x[0-9a-f]{40}$"
 def ledger_quality_report(tx: DataFrame, blocks: DataFrame, contracts: DataFrame, scams: DataFrame) -> DataFrame:
     """Counts of each kind of dirty row, one row per check, with the table's row count.
 
-    Each table is aggregated once: rows are first grouped by all their
-    columns, which yields repeated-row counts and shrinks the later counts.
+    NULL and spelling checks are one global aggregate per table.  Repeated
+    rows are found without shuffling whole rows: only hashes are shuffled
+    to count rows per hash, and only the rows of hashes seen more than once
+    are compared column by column (equal rows share a hash).
     """
-    tx_groups = tx.groupBy(*tx.columns).agg(F.count(F.lit(1)).alias("_n"))
-    n = F.col("_n")
-
-    def count_where(cond):
-        return F.coalesce(F.sum(F.when(cond, n)), F.lit(0)).cast("long")
-
     nullable = ["block_number", "from_address", "to_address", "value", "gas", "gas_price", "block_timestamp"]
-    tx_stats = tx_groups.agg(
-        F.coalesce(F.sum(n), F.lit(0)).cast("long").alias("total_rows"),
-        *[count_where(F.col(c).isNull()).alias(f"tx_null_{c}") for c in nullable],
-        (F.coalesce(F.sum(n), F.lit(0)) - F.count(F.lit(1))).cast("long").alias("tx_repeated_rows"),
-        (F.coalesce(F.sum(n), F.lit(0)) - F.countDistinct("hash")).cast("long").alias("tx_repeated_hash"),
-        count_where(F.col("to_address").isNotNull() & ~F.col("to_address").rlike(_LOWER_HEX_ADDRESS)).alias(
+    basic = tx.agg(
+        F.count(F.lit(1)).alias("total_rows"),
+        *[F.count(F.when(F.col(c).isNull(), 1)).alias(f"tx_null_{c}") for c in nullable],
+        F.count(F.when(F.col("to_address").isNotNull() & ~F.col("to_address").rlike(_LOWER_HEX_ADDRESS), 1)).alias(
             "tx_address_not_lowercase_hex"
         ),
     )
+    per_hash = tx.groupBy("hash").agg(F.count(F.lit(1)).alias("_n"))
+    hashes = per_hash.agg(
+        F.count("hash").alias("_hashes"),
+        F.count(F.when(F.col("_n") == 1, 1)).alias("_single"),
+    )
+    repeated = per_hash.where(F.col("_n") > 1).select("hash")
+    multi_rows = tx.join(repeated, tx["hash"].eqNullSafe(repeated["hash"]), "left_semi")
+    distinct_multi = multi_rows.distinct().agg(F.count(F.lit(1)).alias("_distinct_multi"))
+    one = F.lit(1)
+    tx_stats = (
+        basic.withColumn("_k", one)
+        .join(hashes.withColumn("_k", one), "_k")
+        .join(distinct_multi.withColumn("_k", one), "_k")
+        .select(
+            "*",
+            (F.col("total_rows") - F.col("_single") - F.col("_distinct_multi")).alias("tx_repeated_rows"),
+            (F.col("total_rows") - F.col("_hashes")).alias("tx_repeated_hash"),
+        )
+    )
     tx_checks = [f"tx_null_{c}" for c in nullable] + ["tx_repeated_rows", "tx_repeated_hash", "tx_address_not_lowercase_hex"]
     block_stats = blocks.agg(
         F.count(F.lit(1)).alias("total_rows"),

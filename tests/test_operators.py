@@ -82,3 +82,16 @@ def test_contract_flags_merge(spark):
     )
     got = {r.address: tuple(r)[1:] for r in dedupe_contracts(df).collect()}
     assert got == {"0xc": (2, False, True, 4), "0xd": (1, None, None, None)}
+
+
+def test_sparse_dedupe_matches_full_shuffle(spark):
+    from ledgerloom.operators.dedupe import keep_preferred_sparse
+
+    rows = [("h1", 1, "a"), ("h1", 3, "b"), ("h2", None, "c"), ("h3", 2, "d"), ("h3", 2, "d"), ("h4", 5, "e")]
+    df = spark.createDataFrame(rows, "hash string, bn long, v string")
+    prefer = [F.col("bn"), F.col("v")]
+    sparse = keep_preferred_sparse(df, "hash", prefer, ["bn", "v"], count_as="copies")
+    full = keep_preferred_sparse(df, "hash", prefer, ["bn", "v"], count_as="copies", max_repeated=0)
+    expected = [("h1", 3, "b", 2), ("h2", None, "c", 1), ("h3", 2, "d", 2), ("h4", 5, "e", 1)]
+    assert sorted(map(tuple, sparse.collect()), key=str) == sorted(expected, key=str)
+    assert sorted(map(tuple, full.collect()), key=str) == sorted(expected, key=str)
