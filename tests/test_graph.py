@@ -68,3 +68,53 @@ def test_pagerank_matches_dense_solve(spark, root):
     assert abs(sum(got.values()) - 1.0) < 1e-6
     for x, i in index.items():
         assert abs(got[x] - pr[i]) <= 1e-4 * pr[i]
+
+
+def _rows_df(spark, pairs):
+    from decimal import Decimal
+
+    from ledgerloom.schemas import TRANSACTIONS
+
+    return spark.createDataFrame(
+        [("0x", 0, "0x", 1, 0, a, b, Decimal(1), 1, 1, "0x", 1, None, None, 0) for a, b in pairs], TRANSACTIONS
+    )
+
+
+# Made-up transfers with a repeated edge, a self-transfer and NULL partners.
+SMALL = [("a", "b"), ("a", "b"), ("b", "c"), ("d", None), (None, "e"), ("f", "f"), ("c", "a"), ("g", "c")]
+
+
+def test_components_on_small_rows(spark):
+    from ledgerloom.plans.graph import address_components
+
+    got = {r.address: (r.component, r.component_size) for r in address_components(_rows_df(spark, SMALL)).collect()}
+    assert got == {"a": ("a", 4), "b": ("a", 4), "c": ("a", 4), "g": ("a", 4), "d": ("d", 1), "e": ("e", 1), "f": ("f", 1)}
+
+
+def test_pagerank_on_small_rows(spark):
+    from ledgerloom.plans.graph import address_pagerank
+
+    nodes = ["a", "b", "c", "d", "e", "f", "g"]
+    index = {x: i for i, x in enumerate(nodes)}
+    n = len(nodes)
+    w = np.zeros((n, n))
+    for a, b in SMALL:
+        if a and b and a != b:
+            w[index[a], index[b]] += 1
+    out = w.sum(axis=1)
+    m = np.array([[w[i, j] / out[i] if out[i] else 1.0 / n for i in range(n)] for j in range(n)])
+    pr = np.linalg.solve(np.eye(n) - 0.85 * m, np.full(n, 0.15 / n))
+    got = {r.address: r.pagerank for r in address_pagerank(_rows_df(spark, SMALL)).collect()}
+    assert set(got) == set(nodes)
+    for x in nodes:
+        assert abs(got[x] - pr[index[x]]) <= 1e-6 * pr[index[x]]
+
+
+def test_round_trips_and_triangles_on_small_rows(spark):
+    from ledgerloom.plans.graph import round_trip_pairs, transfer_triangles
+
+    pairs = SMALL + [("b", "a")]
+    trips = {(r.address_a, r.address_b): (r.tx_ab, r.tx_ba) for r in round_trip_pairs(_rows_df(spark, pairs)).collect()}
+    assert trips == {("a", "b"): (2, 1)}
+    triangles = {tuple(r) for r in transfer_triangles(_rows_df(spark, pairs)).collect()}
+    assert triangles == {("a", "b", "c", 4)}

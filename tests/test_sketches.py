@@ -91,3 +91,19 @@ def test_sample_is_reproducible_and_sized(spark, root):
     for month, n in per_month.items():
         mean, sd = n * 0.01, math.sqrt(n * 0.01 * 0.99)
         assert abs(got.get(month, 0) - mean) <= 4 * sd + 1e-9
+
+
+def test_heavy_hitters_on_small_rows(spark):
+    from decimal import Decimal
+
+    from ledgerloom.plans.sketches import heavy_hitter_recipients
+    from ledgerloom.schemas import TRANSACTIONS
+
+    # Made-up recipients: one heavy, one just over 1%, many light, and NULLs.
+    recipients = ["x"] * 300 + ["y"] * 12 + [f"r{i}" for i in range(688)] + [None] * 50
+    rows = [("0x", 0, "0x", 1, 0, "s", r, Decimal(1), 1, 1, "0x", 1, None, None, 0) for r in recipients]
+    tx = spark.createDataFrame(rows, TRANSACTIONS).repartition(4)
+    got = {r.to_address: r.est_count for r in heavy_hitter_recipients(tx).collect()}
+    assert got == {"x": 300, "y": 12}
+    tiny = {r.to_address: r.est_count for r in heavy_hitter_recipients(tx, counters=20).collect()}
+    assert "x" in tiny and 300 - 1000 / 21 <= tiny["x"] <= 300
