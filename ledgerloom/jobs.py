@@ -589,3 +589,8 @@ def address_behavior_clusters(spark: SparkSession, root: str) -> DataFrame:
     from ledgerloom.models.clusters import address_behavior_clusters as cluster
 
     return cluster(_tx(spark, root), _contracts(spark, root)).select("address", "cluster", "behaviour")
+
+
+def monthly_top_gas_guzzlers(spark: SparkSession, root: str) -> DataFrame:
+    """The ten contracts offered the most gas in each month."""
+    return gas.monthly_top_gas_guzzlers(_tx(spark, root), _contracts(spark, root))

@@ -141,3 +141,33 @@ def approx_gas_price_quantiles_monthly(tx: DataFrame, accuracy: int = 10_000) ->
         F.col("_q")[2].alias("p90"),
         "n",
     )
+
+
+def monthly_top_gas_guzzlers(tx: DataFrame, contracts: DataFrame, k: int = 10) -> DataFrame:
+    """Per UTC month, the ``k`` listed contracts whose calls offered the most gas in total.
+
+    ``gas_share`` is the contract's part of all gas offered to contracts that
+    month.  Calls need gas, gas_price and block_timestamp, as in the gas
+    study.  The per-month cut is a ranked window with a filter, which Spark
+    plans as a group limit applied before the shuffle, so each task sends at
+    most ``k`` rows per month; month totals come from a separate small
+    aggregate.  Ties at the cut keep every tied contract.
+    """
+    calls = contract_call_gas(tx, contracts)
+    totals = calls.groupBy("month_start").agg(F.sum("gas_sum").alias("_month_gas"))
+    ranked = calls.withColumn("rank", F.rank().over(Window.partitionBy("month_start").orderBy(F.desc("gas_sum"))))
+    top = ranked.where(F.col("rank") <= k).join(F.broadcast(totals), "month_start")
+    top = top.withColumns(
+        {
+            "gas_share": F.col("gas_sum").cast("double") / F.col("_month_gas").cast("double"),
+            "rank": F.col("rank").cast("int"),
+        }
+    )
+    return order_small(top, "month_start", "rank", "to_address").select(
+        month_label_of("month_start").alias("month"),
+        F.col("to_address").alias("address"),
+        F.col("gas_sum").alias("total_gas"),
+        "calls",
+        "gas_share",
+        "rank",
+    )
