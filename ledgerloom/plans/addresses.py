@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.numeric import wei_sum
-from ledgerloom.operators.ranking import top_k_ranked
+from ledgerloom.operators.ranking import order_small, top_k_ranked
 
 SESSION_GAP_SECONDS = 1800
 
@@ -23,16 +23,30 @@ def top_senders_by_value(tx: DataFrame, k: int = 100) -> DataFrame:
 def top_recipients_by_count(tx: DataFrame, contracts: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` busiest recipients by incoming rows, with distinct senders and a contract flag.
 
-    The contract flag is looked up for the ``k`` kept rows only.
+    The cut is made on plain row counts first; distinct senders and the
+    contract flag are then worked out for the ``k`` kept addresses only,
+    whose list is broadcast to filter the ledger, so no distinct count over
+    every (recipient, sender) pair is ever shuffled.
     """
     rows = tx.where(F.col("to_address").isNotNull())
-    counts = rows.groupBy(F.col("to_address").alias("address")).agg(
-        F.count(F.lit(1)).alias("tx_count"), F.countDistinct("from_address").alias("distinct_senders")
-    )
+    counts = rows.groupBy(F.col("to_address").alias("address")).agg(F.count(F.lit(1)).alias("tx_count"))
     top = top_k_ranked(counts, "tx_count", k, ["address"])
+    kept = F.broadcast(top.select(F.col("address").alias("_kept")))
+    senders = (
+        rows.join(kept, rows["to_address"] == kept["_kept"], "left_semi")
+        .groupBy(F.col("to_address").alias("address"))
+        .agg(F.countDistinct("from_address").alias("distinct_senders"))
+    )
     listed = contracts.select(F.col("address").alias("_c")).where(F.col("_c").isNotNull()).distinct()
-    flagged = top.join(listed, top["address"] == listed["_c"], "left").withColumn("is_contract", F.col("_c").isNotNull())
-    return flagged.orderBy("rank", "address").select("address", "tx_count", "distinct_senders", "is_contract", "rank")
+    listed = listed.join(F.broadcast(top.select(F.col("address").alias("_c"))), "_c", "left_semi")
+    flagged = (
+        top.join(senders, "address", "left")
+        .join(F.broadcast(listed), top["address"] == listed["_c"], "left")
+        .withColumn("is_contract", F.col("_c").isNotNull())
+    )
+    return order_small(flagged, "rank", "address").select(
+        "address", "tx_count", F.coalesce("distinct_senders", F.lit(0)).alias("distinct_senders"), "is_contract", "rank"
+    )
 
 
 def address_net_flow(tx: DataFrame) -> DataFrame:
