@@ -7,9 +7,11 @@ replays a batch leaves the output unchanged.
 """
 
 from ledgerloom.streaming.jobs import (
+    compact_ledger,
     contract_call_alerts,
     export_hourly_counts,
     ingest_export_stream,
+    merged_ledger,
     monthly_count_stream,
     read_landing,
     run_to_end,
@@ -18,9 +20,11 @@ from ledgerloom.streaming.jobs import (
 )
 
 __all__ = [
+    "compact_ledger",
     "contract_call_alerts",
     "export_hourly_counts",
     "ingest_export_stream",
+    "merged_ledger",
     "monthly_count_stream",
     "read_landing",
     "run_to_end",

@@ -18,6 +18,8 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from ledgerloom.functions.numeric import wei_sum
 from ledgerloom.functions.time import month_label_of, month_start
 from ledgerloom.operators.joins import bounded_broadcast, scam_rows
+from ledgerloom.operators.dedupe import keep_preferred
+from ledgerloom.plans.hygiene import ledger_preference
 from ledgerloom.plans.ingest import export_rows, parse_export, quarantine_export, upsert_export
 from ledgerloom.schemas import TRANSACTIONS
 
@@ -106,16 +108,27 @@ def ingest_export_stream(lines: DataFrame, checkpoint: str, valid_path: str, qua
     return lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
 
 
+def latest_per_hash(rows: DataFrame) -> DataFrame:
+    """One export row per hash: latest ``exported_at``, then file name, then line number."""
+    prefer = [F.col("exported_at"), F.col("file_name"), F.col("line_no")] + ledger_preference()
+    columns = [c for c in CHANGE_SCHEMA.fieldNames() if c != "hash"]
+    return keep_preferred(rows.where(F.col("hash").isNotNull()), ["hash"], prefer, columns).select(
+        *CHANGE_SCHEMA.fieldNames()
+    )
+
+
 def upsert_export_stream(lines: DataFrame, checkpoint: str, changes_path: str):
-    """Record each batch's valid export rows as changes to merge into the ledger by hash.
+    """Merge each batch's valid export rows by hash and record them as changes to the ledger.
 
-    The ledger is merge-on-read: ``merged_ledger`` applies all recorded
-    changes to the base table, the latest export per hash winning.  A batch
-    costs only its own rows, and replaying one rewrites the same folder.
+    Each micro-batch is reduced to its latest row per hash and written to
+    its own change folder, so replaying a batch after a restart rewrites the
+    same folder.  The ledger is merge-on-read: ``merged_ledger`` applies all
+    changes to the base table, and ``compact_ledger`` folds them into a new
+    base.  A batch costs only its own rows, never a rewrite of the ledger.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _overwrite_batch(export_rows(batch), changes_path, batch_id)
+        _overwrite_batch(latest_per_hash(export_rows(batch)), changes_path, batch_id)
 
     return lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
 
@@ -132,6 +145,14 @@ def merged_ledger(spark: SparkSession, base: DataFrame, changes_path: str) -> Da
     return upsert_export(base, changes)
 
 
+def compact_ledger(spark: SparkSession, base: DataFrame, changes_path: str, output: str) -> DataFrame:
+    """Write the merged ledger as a new base table at ``output`` and return it read back."""
+    merged_ledger(spark, base, changes_path).write.mode("overwrite").parquet(output)
+    return spark.read.schema(T.StructType([*TRANSACTIONS.fields, T.StructField("source", T.StringType())])).parquet(
+        output
+    )
+
+
 def export_hourly_counts(lines: DataFrame, checkpoint: str, output: str, lateness: str = "6 hours"):
     """Hourly counts of exported transactions by block time, dropping lines that arrive late.
 
