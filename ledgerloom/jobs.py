@@ -80,6 +80,9 @@ def publish(
 
 MONTHLY_COUNT = "month string, tx_count bigint"
 INGESTED = "file_name string, line_no bigint, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in TRANSACTIONS.fields)
+EXPORT_ROWS = "file_name string, line_no bigint, exported_at timestamp, " + ", ".join(
+    f"{f.name} {f.dataType.simpleString()}" for f in TRANSACTIONS.fields
+)
 RANKED_CONTRACTS = "address string, total_value decimal(38,0), rank int"
 
 
@@ -410,10 +413,23 @@ def quarantine_export_lines(spark: SparkSession, root: str) -> DataFrame:
     return ingest.quarantine_export(_export_lines(spark, root))
 
 
+def _parsed_export(spark: SparkSession, root: str, run_id: str) -> DataFrame:
+    """Valid export rows written once as a typed table of the run, then read back.
+
+    Parsing is the costly step; the merge scans the rows more than once, so
+    it scans the typed table instead of re-parsing the text.
+    """
+    path = write_result(
+        ingest.export_rows(_export_lines(spark, root)), results_root(spark), "export_rows", run_id, format="parquet"
+    )
+    return spark.read.schema(EXPORT_ROWS).parquet(path)
+
+
 def upsert_export_into_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Merge the parsed export into the ledger by hash and write the merged table."""
-    merged = ingest.upsert_export(_tx(spark, root), ingest.export_rows(_export_lines(spark, root)))
-    path = write_result(merged, results_root(spark), "merged_transactions", new_run_id(), format="parquet")
+    run_id = new_run_id()
+    merged = ingest.upsert_export(_tx(spark, root), _parsed_export(spark, root, run_id))
+    path = write_result(merged, results_root(spark), "merged_transactions", run_id, format="parquet")
     return spark.read.schema(_with_field(TRANSACTIONS, "source", T.StringType())).parquet(path)
 
 
@@ -424,13 +440,13 @@ def incremental_monthly_counts(spark: SparkSession, root: str) -> DataFrame:
     export only moves the counts of the hashes it touches.
     """
     tx = _tx(spark, root)
+    run_id = new_run_id()
     previous_rows = hygiene.dedupe_transactions(tx, all_columns=True).select("hash", "block_timestamp")
     state = write_result(
-        ingest.monthly_counts(previous_rows), results_root(spark), "monthly_counts_state", new_run_id(), format="parquet"
+        ingest.monthly_counts(previous_rows), results_root(spark), "monthly_counts_state", run_id, format="parquet"
     )
     previous_counts = spark.read.schema("month_start date, tx_count bigint").parquet(state)
-    exported = ingest.export_rows(_export_lines(spark, root))
-    return ingest.apply_export_to_counts(previous_counts, previous_rows, exported)
+    return ingest.apply_export_to_counts(previous_counts, previous_rows, _parsed_export(spark, root, run_id))
 
 
 def top_senders_by_value(spark: SparkSession, root: str) -> DataFrame:
