@@ -177,10 +177,16 @@ def export_hourly_counts(lines: DataFrame, checkpoint: str, output: str, latenes
 
 ALERT_SCHEMA = "address string, hour_start long, calls long, trailing_hourly_mean double"
 _STATE_SCHEMA = "first long, hours array<long>, counts array<long>, alerted array<long>"
+_EMPTY_ALERTS = {"address": [], "hour_start": [], "calls": [], "trailing_hourly_mean": []}
 
 
 def _alert_on_bursts(factor: float, window_hours: int):
     def update(key, batches, state):
+        if state.hasTimedOut:
+            # The contract has been idle past two windows: forget it.
+            state.remove()
+            yield pd.DataFrame(_EMPTY_ALERTS)
+            return
         first, counts, alerted = None, {}, set()
         if state.exists:
             first, h, c, a = state.get
@@ -202,6 +208,8 @@ def _alert_on_bursts(factor: float, window_hours: int):
                 out.append((key[0], hour * 3600, counts[hour], trailing))
         keep = {h: n for h, n in counts.items() if h > latest - 2 * window_hours}
         state.update((first, list(keep), [keep[h] for h in keep], [a for a in alerted if a in keep]))
+        expire_ms = (latest + 2 * window_hours) * 3600 * 1000
+        state.setTimeoutTimestamp(max(expire_ms, state.getCurrentWatermarkMs() + 1))
         yield pd.DataFrame(out, columns=["address", "hour_start", "calls", "trailing_hourly_mean"])
 
     return update
@@ -214,22 +222,32 @@ def contract_call_alerts(
     output: str,
     factor: float = 10.0,
     window_hours: int = 24,
+    lateness: str = "1 day",
 ):
     """Flag contracts whose calls in an hour exceed ``factor`` times their trailing hourly mean.
 
     The trailing mean is the calls of the previous ``window_hours`` hours
     divided by their number; a contract is judged only after it has been
     observed for a full window.  Per-contract hourly counts are kept in
-    streaming state (bounded to the last two windows) and each hour is
-    flagged at most once.
+    streaming state, trimmed to the last two windows, and a contract idle
+    for two windows past the event-time watermark is dropped from state, so
+    state grows with the active contracts, not with history.  Each hour is
+    flagged at most once; calls later than ``lateness`` behind the stream are
+    not counted.
     """
     listed = contracts.where(F.col("address").isNotNull()).select(F.col("address").alias("_c")).distinct()
     calls = tx.where(F.col("to_address").isNotNull() & F.col("block_timestamp").isNotNull())
     calls = calls.join(listed, calls["to_address"] == listed["_c"], "left_semi").select(
-        F.col("to_address").alias("address"), F.floor(F.col("block_timestamp") / 3600).cast("long").alias("hour")
+        F.col("to_address").alias("address"),
+        F.floor(F.col("block_timestamp") / 3600).cast("long").alias("hour"),
+        F.timestamp_seconds("block_timestamp").alias("event_time"),
     )
-    alerts = calls.groupBy("address").applyInPandasWithState(
-        _alert_on_bursts(factor, window_hours), ALERT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    alerts = (
+        calls.withWatermark("event_time", lateness)
+        .groupBy("address")
+        .applyInPandasWithState(
+            _alert_on_bursts(factor, window_hours), ALERT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+        )
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
