@@ -282,35 +282,46 @@ PUBLISHED = (
 )
 
 
-def _published_plans(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+def published_analyses(spark: SparkSession, root: str, basis: DataFrame, grains: DataFrame) -> dict[str, DataFrame]:
+    """The twelve published results, the monthly and scam series derived from shared aggregates.
+
+    ``basis`` is ``activity.monthly_basis`` and ``grains`` is
+    ``fraud.scam_takings_three_grains`` of the same ledger; the count, value
+    and gas-price series share one scan, the three scam series one join.
+    """
     tx, con, blk, scm = _tx(spark, root), _contracts(spark, root), _blocks(spark, root), _scams(spark, root)
-    return {
-        "monthly_transaction_count": activity.monthly_transaction_count(tx),
-        "monthly_average_value": activity.monthly_average_value(tx),
+    shared = {**activity.series_from_basis(basis), **fraud.scam_series_from_grains(grains)}
+    others = {
         "top_contracts_by_value": contracts.top_contracts_by_value(tx, con),
         "top_miners_by_size": blocks.top_miners_by_size(blk),
         "top_scams_by_value": fraud.top_scams_by_value(tx, scm),
-        "scam_value_by_category": fraud.scam_value_by_category(tx, scm),
-        "scam_value_by_category_month": fraud.scam_value_by_category_month(tx, scm),
-        "scam_value_by_status_month": fraud.scam_value_by_status_month(tx, scm),
         "top_self_transfers": fraud.top_self_transfers(tx),
         "block_overhead_bits": blocks.block_overhead_bits(blk),
-        "monthly_average_gas_price": gas.monthly_average_gas_price(tx),
         "monthly_average_contract_gas": gas.monthly_average_contract_gas(tx, con),
     }
+    return {name: {**shared, **others}[name] for name in PUBLISHED}
 
 
 def run_all_analyses(spark: SparkSession, root: str) -> DataFrame:
     """Run the twelve published analyses under one run folder; return a manifest.
 
-    Each result is written as JSON records, read back with its declared
-    schema and counted; the manifest has one row per analysis.
+    The monthly series share one aggregate and the scam series one join;
+    both small intermediates are kept in memory for the run.  Each result
+    is written as JSON records, read back with its declared schema and
+    counted; the manifest has one row per analysis.
     """
-    run_id, out_root = new_run_id(), results_root(spark)
-    counts = []
-    for name, df in _published_plans(spark, root).items():
-        path = write_result(df, out_root, name, run_id)
-        counts.append((name, read_result(spark, path, df.schema).count()))
+    tx, scm = _tx(spark, root), _scams(spark, root)
+    basis = activity.monthly_basis(tx).persist()
+    grains = fraud.scam_takings_three_grains(tx, scm).persist()
+    try:
+        run_id, out_root = new_run_id(), results_root(spark)
+        counts = []
+        for name, df in published_analyses(spark, root, basis, grains).items():
+            path = write_result(df, out_root, name, run_id)
+            counts.append((name, read_result(spark, path, df.schema).count()))
+    finally:
+        basis.unpersist()
+        grains.unpersist()
     return spark.createDataFrame(counts, "analysis string, rows bigint")
 
 

@@ -94,3 +94,33 @@ def weekday_hour_activity(tx: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("tx_count"))
     total = F.sum("tx_count").over(Window.partitionBy())
     return order_small(counts.withColumn("share", F.col("tx_count") / total), "weekday", "hour")
+
+
+def monthly_basis(tx: DataFrame) -> DataFrame:
+    """One aggregate holding what the monthly count, value and gas-price series need.
+
+    Per UTC month of rows with a timestamp: rows, and the exact sums and
+    counts of non-NULL value and gas_price.  Sharing it lets the three
+    series come from one scan of the ledger.
+    """
+    rows = tx.where(F.col("block_timestamp").isNotNull())
+    return rows.groupBy(month_start("block_timestamp").alias("month_start")).agg(
+        F.count(F.lit(1)).alias("tx_count"),
+        wei_sum("value").alias("value_sum"),
+        F.count("value").alias("value_n"),
+        wei_sum("gas_price").alias("gas_price_sum"),
+        F.count("gas_price").alias("gas_price_n"),
+    )
+
+
+def series_from_basis(basis: DataFrame) -> dict[str, DataFrame]:
+    """The monthly count, mean value and mean gas price series from ``monthly_basis``."""
+    def mean(sum_col: str, n_col: str, name: str) -> DataFrame:
+        rows = basis.where(F.col(n_col) > 0).withColumn(name, F.col(sum_col).cast("double") / F.col(n_col))
+        return _labelled(rows, name)
+
+    return {
+        "monthly_transaction_count": _labelled(basis, "tx_count"),
+        "monthly_average_value": mean("value_sum", "value_n", "avg_value"),
+        "monthly_average_gas_price": mean("gas_price_sum", "gas_price_n", "avg_gas_price"),
+    }

@@ -304,3 +304,20 @@ def self_transfers_monthly(tx: DataFrame) -> DataFrame:
     return order_small(agg, "month_start").select(
         month_label_of("month_start").alias("month"), "tx_count", "total_value", "addresses"
     )
+
+
+def scam_series_from_grains(grains: DataFrame) -> dict[str, DataFrame]:
+    """The category, category-month and category-status-month takings from ``scam_takings_three_grains``."""
+    def grain(name: str) -> DataFrame:
+        return grains.where(F.col("grain") == name)
+
+    by_category = dense_rank_by(grain("category").select("category", "total_value"), "total_value")
+    return {
+        "scam_value_by_category": order_small(by_category, "rank", "category"),
+        "scam_value_by_category_month": order_small(grain("category_month"), "category", "month_start").select(
+            "category", "month", "total_value"
+        ),
+        "scam_value_by_status_month": order_small(
+            grain("category_status_month"), "category", "status", "month_start"
+        ).select("category", "status", "month", "total_value"),
+    }

@@ -115,3 +115,15 @@ def test_results_do_not_depend_on_partitioning(tables):
     a = rows(fraud.scam_value_by_status_month(tx, scams))
     b = rows(fraud.scam_value_by_status_month(tx.repartition(7), scams.repartition(3)))
     assert a == b
+
+
+def test_shared_series_equal_the_single_analyses(spark, tables):
+    tx, _, _, scams = tables
+    series = activity.series_from_basis(activity.monthly_basis(tx))
+    assert rows(series["monthly_transaction_count"]) == rows(activity.monthly_transaction_count(tx))
+    assert rows(series["monthly_average_value"]) == rows(activity.monthly_average_value(tx))
+    assert rows(series["monthly_average_gas_price"]) == rows(gas.monthly_average_gas_price(tx))
+    scam = fraud.scam_series_from_grains(fraud.scam_takings_three_grains(tx, scams))
+    assert rows(scam["scam_value_by_category"]) == rows(fraud.scam_value_by_category(tx, scams))
+    assert rows(scam["scam_value_by_category_month"]) == rows(fraud.scam_value_by_category_month(tx, scams))
+    assert rows(scam["scam_value_by_status_month"]) == rows(fraud.scam_value_by_status_month(tx, scams))
