@@ -182,7 +182,8 @@ def scam_takings_three_grains(spark: SparkSession, root: str) -> DataFrame:
         path = write_result(df.drop("month_start"), out_root, "scam_takings_three_grains", run_id)
     finally:
         df.unpersist()
-    return read_result(spark, path, schema).orderBy("grain", "category", "status", "month")
+    back = read_result(spark, path, schema)
+    return order_small(back, "grain", "category", "status", month_start_of_label("month"))
 
 
 def gas_trends_report(spark: SparkSession, root: str) -> DataFrame:
@@ -192,7 +193,8 @@ def gas_trends_report(spark: SparkSession, root: str) -> DataFrame:
     write_result(gas.monthly_average_gas_price(tx), out_root, "monthly_average_gas_price", run_id)
     write_result(gas.monthly_average_contract_gas(tx, con), out_root, "monthly_average_contract_gas", run_id)
     path = write_result(gas.gas_trends_report(tx, con), out_root, "gas_trends_report", run_id)
-    return read_result(spark, path, "series string, month string, avg double")
+    back = read_result(spark, path, "series string, month string, avg double")
+    return order_small(back, "series", month_start_of_label("month"))
 
 
 def top_miners_with_bad_size_bucket(spark: SparkSession, root: str) -> DataFrame:
