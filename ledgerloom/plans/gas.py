@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.aggregates import mean_by
+from ledgerloom.operators.quantiles import nearest_rank_percentiles
 from ledgerloom.functions.time import month_label_of, month_start
 from ledgerloom.operators.ranking import order_small
 from ledgerloom.plans.contracts import contract_call_gas
@@ -76,24 +77,6 @@ def top_transactions_by_fee(tx: DataFrame, k: int = 100) -> DataFrame:
     return ranked.orderBy("rank").select("hash", "from_address", "gas", "gas_price", "fee_ceiling", "rank")
 
 
-def nearest_rank_percentiles(df: DataFrame, keys: list[str], measure: str, ps: dict[str, float]) -> DataFrame:
-    """Exact nearest-rank percentiles of ``measure`` per key: the value at position ceil(p * n).
-
-    Rows collapse to (key, value, count) first, so each key's window orders
-    its distinct values, not its rows; a running count finds the position.
-    """
-    counts = df.groupBy(*keys, measure).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*keys).orderBy(measure)
-    cum = counts.withColumns(
-        {"_cum": F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)), "_n": F.sum("_c").over(Window.partitionBy(*keys))}
-    )
-    aggs = [
-        F.min(F.when(F.col("_cum") >= F.ceil(F.lit(p) * F.col("_n")), F.col(measure))).alias(name)
-        for name, p in ps.items()
-    ]
-    return cum.groupBy(*keys).agg(*aggs, F.max("_n").cast("long").alias("n"))
-
-
 def gas_price_percentiles_monthly(tx: DataFrame) -> DataFrame:
     """Exact 10th, 50th and 90th percentile gas price per UTC month (nearest rank)."""
     rows = tx.where(F.col("gas_price").isNotNull() & F.col("block_timestamp").isNotNull()).select(

@@ -95,3 +95,27 @@ def test_sparse_dedupe_matches_full_shuffle(spark):
     expected = [("h1", 3, "b", 2), ("h2", None, "c", 1), ("h3", 2, "d", 2), ("h4", 5, "e", 1)]
     assert sorted(map(tuple, sparse.collect()), key=str) == sorted(expected, key=str)
     assert sorted(map(tuple, full.collect()), key=str) == sorted(expected, key=str)
+
+
+def test_nearest_rank_percentiles_match_sorting(spark):
+    import math
+
+    from ledgerloom.operators.quantiles import nearest_rank_percentiles
+
+    rng = random.Random(11)
+    groups = {
+        "one": [7],
+        "ties": [5] * 40 + [9] * 3,
+        "wide": [rng.randint(0, 10**12) for _ in range(500)],
+        "few": [rng.randint(0, 20) for _ in range(97)],
+    }
+    rows = [(k, v) for k, vs in groups.items() for v in vs]
+    df = spark.createDataFrame(rows, "k string, v long")
+    ps = {"p01": 0.01, "p10": 0.1, "p50": 0.5, "p90": 0.9, "p100": 1.0}
+    for buckets in (2, 7, 64):
+        got = {r.k: r for r in nearest_rank_percentiles(df, ["k"], "v", ps, buckets=buckets).collect()}
+        for k, vs in groups.items():
+            ordered = sorted(vs)
+            assert got[k].n == len(vs)
+            for name, p in ps.items():
+                assert got[k][name] == ordered[math.ceil(p * len(vs)) - 1], (k, name, buckets)
