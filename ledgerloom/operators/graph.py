@@ -55,14 +55,16 @@ def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-10,
+    tolerance: float = 1e-8,
     max_rounds: int = 500,
 ) -> DataFrame:
     """PageRank of weighted directed edges (columns ``src``, ``dst``, ``weight``).
 
     Mass of nodes without out-edges is spread evenly over all nodes, so the
-    ranks sum to 1.  Iterates until the total absolute change of a round is
-    below ``tolerance``.
+    ranks sum to 1.  Iterates until no node's rank changes by more than
+    ``tolerance`` of its value in a round; the remaining error is then at
+    most about ``tolerance * damping / (1 - damping)`` relative, whatever
+    the number of nodes.
     """
     n = nodes.count()
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
@@ -94,7 +96,7 @@ def pagerank(
             )
         )
         updated = _cut(updated)
-        delta = updated.agg(F.sum(F.abs(F.col("pr") - F.col("_old")))).first()[0]
+        delta = updated.agg(F.max(F.abs(F.col("pr") - F.col("_old")) / F.col("pr"))).first()[0]
         ranks = updated.drop("_old")
         if delta < tolerance:
             return ranks.select("id", "pr")
