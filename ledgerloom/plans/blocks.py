@@ -58,14 +58,19 @@ def block_overhead_bits(blocks: DataFrame, columns: Sequence[str] = OVERHEAD_COL
 def monthly_block_gas_utilization(blocks: DataFrame) -> DataFrame:
     """Per UTC month: distinct blocks, empty blocks, mean gas fullness and mean size.
 
-    Fullness is gas_used / gas_limit, leaving out blocks with a zero limit.
+    Fullness is gas_used / gas_limit, leaving out blocks with a zero limit;
+    its mean is taken over exact decimal ratios, so it is the same for any
+    partitioning.
     """
     unique = blocks.dropDuplicates(["hash"])
-    ratio = F.when(F.col("gas_limit") != 0, F.col("gas_used") / F.col("gas_limit"))
+    # Each ratio is an exact decimal rounded half up at 18 places; their sum
+    # is exact, so the mean does not depend on how rows meet in the tasks.
+    used, limit = F.col("gas_used").cast("decimal(20,0)"), F.col("gas_limit").cast("decimal(20,0)")
+    ratio = F.when(F.col("gas_limit") != 0, (used / limit).cast("decimal(38,18)"))
     out = unique.groupBy(month_start("timestamp").alias("month_start")).agg(
         F.count(F.lit(1)).alias("blocks"),
         F.count(F.when(F.col("transaction_count") == 0, 1)).alias("empty_blocks"),
-        F.avg(ratio).alias("avg_utilization"),
+        (F.sum(ratio).cast("double") / F.count(ratio)).alias("avg_utilization"),
         F.avg("size").alias("avg_size"),
     )
     return order_small(out, "month_start").select(
@@ -99,18 +104,29 @@ def _miner_shares(blocks: DataFrame) -> DataFrame:
 
 
 def miner_concentration_monthly(blocks: DataFrame) -> DataFrame:
-    """Per month: active miners, top share, top-three share and Herfindahl index."""
+    """Per month: active miners, top share, top-three share and Herfindahl index.
+
+    Shares are formed from exact block counts in one division each (the
+    index is the sum of squared counts over the squared total), so the
+    figures do not depend on the order rows are added in.
+    """
     shares = _miner_shares(blocks)
-    pos = F.row_number().over(Window.partitionBy("month_start").orderBy(F.desc("share"), "miner"))
+    pos = F.row_number().over(Window.partitionBy("month_start").orderBy(F.desc("blocks"), "miner"))
     ranked = shares.withColumn("_pos", pos)
     out = ranked.groupBy("month_start").agg(
         F.count(F.lit(1)).alias("miners"),
         F.max("share").alias("top_share"),
-        F.sum(F.when(F.col("_pos") <= 3, F.col("share"))).alias("top3_share"),
-        F.sum(F.col("share") * F.col("share")).alias("hhi"),
+        F.sum(F.when(F.col("_pos") <= 3, F.col("blocks"))).alias("_top3"),
+        F.sum(F.col("blocks") * F.col("blocks")).alias("_squares"),
+        F.sum("blocks").alias("_total"),
     )
+    total = F.col("_total").cast("double")
     return order_small(out, "month_start").select(
-        month_label_of("month_start").alias("month"), "miners", "top_share", "top3_share", "hhi"
+        month_label_of("month_start").alias("month"),
+        "miners",
+        "top_share",
+        (F.col("_top3").cast("double") / total).alias("top3_share"),
+        (F.col("_squares").cast("double") / (total * total)).alias("hhi"),
     )
 
 
