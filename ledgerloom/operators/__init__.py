@@ -8,6 +8,7 @@ from ledgerloom.operators.aggregates import (
     sum_by_keys,
     sum_columns,
 )
+from ledgerloom.operators.dedupe import keep_preferred, keep_preferred_sparse
 from ledgerloom.operators.filters import filter_self_transfers, flatten_key, slice_by
 from ledgerloom.operators.joins import (
     bounded_broadcast,
@@ -16,15 +17,18 @@ from ledgerloom.operators.joins import (
     join_contract_totals,
     join_scam_reports,
 )
+from ledgerloom.operators.quantiles import nearest_rank_percentiles
 from ledgerloom.operators.ranking import (
     dense_rank_by,
     limit_rows,
+    order_small,
     sort_by_label,
     sort_by_measure,
     sort_chronologically,
     top_k,
     top_k_ranked,
 )
+from ledgerloom.operators.sequence import previous_value
 
 __all__ = [
     "bounded_broadcast",
@@ -36,8 +40,13 @@ __all__ = [
     "join_contract_calls",
     "join_contract_totals",
     "join_scam_reports",
+    "keep_preferred",
+    "keep_preferred_sparse",
     "limit_rows",
     "mean_by",
+    "nearest_rank_percentiles",
+    "order_small",
+    "previous_value",
     "slice_by",
     "sort_by_label",
     "sort_by_measure",

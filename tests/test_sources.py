@@ -41,6 +41,7 @@ def test_field_count_counts_trailing_empty_fields(spark):
 
 
 def test_dirty_transaction_lines(spark, tmp_path):
+    # Made-up export lines, deliberately broken in the ways raw exports break.
     lines = [
         HEADER,
         "",
