@@ -18,7 +18,9 @@ def available() -> dict:
     return {
         name: fn
         for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-        if fn.__module__ == jobs.__name__ and not name.startswith("_") and name != "publish"
+        if fn.__module__ == jobs.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(fn).parameters) == ["spark", "root"]
     }
 
 
