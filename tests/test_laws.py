@@ -39,3 +39,16 @@ def test_scam_series_do_not_depend_on_partitioning(spark, tables):
     a = sorted(map(tuple, fraud.scam_value_by_status_month(tx, scams).collect()))
     b = sorted(map(tuple, fraud.scam_value_by_status_month(tx.repartition(13, "hash"), scams.repartition(2)).collect()))
     assert a == b
+
+
+def test_scam_credit_without_broadcast_gives_the_same_totals(tables):
+    tx, scams = tables
+    cols = ["id", "category", "status"]
+    small = fraud.credit_scams(tx, scams, cols, need_gas_price=True, by_month=True)
+    large = fraud.credit_scams(tx, scams, cols, need_gas_price=True, by_month=True, max_rows=0)
+
+    def totals(df):
+        agg = df.groupBy(*cols, "month_start").agg(F.sum("value").alias("t"))
+        return sorted(map(tuple, agg.collect()), key=str)
+
+    assert totals(small) == totals(large)
