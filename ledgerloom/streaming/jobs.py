@@ -193,7 +193,7 @@ def _alert_on_bursts(factor: float, window_hours: int):
             counts = dict(zip(h, c))
             alerted = set(a)
         for pdf in batches:
-            for hour, n in pdf.groupby("hour").size().items():
+            for hour, n in pdf.groupby("hour")["n"].sum().items():
                 counts[int(hour)] = counts.get(int(hour), 0) + int(n)
         latest = max(counts) if counts else 0
         first = min([first, *counts]) if first is not None else min(counts)
@@ -215,6 +215,15 @@ def _alert_on_bursts(factor: float, window_hours: int):
     return update
 
 
+def _count_hours(batches):
+    for pdf in batches:
+        if len(pdf):
+            grouped = pdf.groupby(["address", "hour"], as_index=False).agg(
+                event_time=("event_time", "max"), n=("hour", "size")
+            )
+            yield grouped[["address", "hour", "event_time", "n"]]
+
+
 def contract_call_alerts(
     tx: DataFrame,
     contracts: DataFrame,
@@ -242,8 +251,12 @@ def contract_call_alerts(
         F.floor(F.col("block_timestamp") / 3600).cast("long").alias("hour"),
         F.timestamp_seconds("block_timestamp").alias("event_time"),
     )
+    # Calls are first counted per (contract, hour) inside each partition, so
+    # a contract taking a large share of the stream reaches its state as a
+    # few counted rows rather than every call.
+    counted = calls.mapInPandas(_count_hours, "address string, hour long, event_time timestamp, n long")
     alerts = (
-        calls.withWatermark("event_time", lateness)
+        counted.withWatermark("event_time", lateness)
         .groupBy("address")
         .applyInPandasWithState(
             _alert_on_bursts(factor, window_hours), ALERT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
