@@ -215,13 +215,18 @@ def _alert_on_bursts(factor: float, window_hours: int):
     return update
 
 
-def _count_hours(batches):
-    for pdf in batches:
-        if len(pdf):
-            grouped = pdf.groupby(["address", "hour"], as_index=False).agg(
-                event_time=("event_time", "max"), n=("hour", "size")
-            )
-            yield grouped[["address", "hour", "event_time", "n"]]
+def _hour_counter():
+    """Per-partition (contract, hour) counts; a closure, so tasks need no library import."""
+
+    def count_hours(batches):
+        for pdf in batches:
+            if len(pdf):
+                grouped = pdf.groupby(["address", "hour"], as_index=False).agg(
+                    event_time=("event_time", "max"), n=("hour", "size")
+                )
+                yield grouped[["address", "hour", "event_time", "n"]]
+
+    return count_hours
 
 
 def contract_call_alerts(
@@ -254,7 +259,7 @@ def contract_call_alerts(
     # Calls are first counted per (contract, hour) inside each partition, so
     # a contract taking a large share of the stream reaches its state as a
     # few counted rows rather than every call.
-    counted = calls.mapInPandas(_count_hours, "address string, hour long, event_time timestamp, n long")
+    counted = calls.mapInPandas(_hour_counter(), "address string, hour long, event_time timestamp, n long")
     alerts = (
         counted.withWatermark("event_time", lateness)
         .groupBy("address")
