@@ -623,3 +623,8 @@ def address_behavior_clusters(spark: SparkSession, root: str) -> DataFrame:
 def monthly_top_gas_guzzlers(spark: SparkSession, root: str) -> DataFrame:
     """The ten contracts offered the most gas in each month."""
     return gas.monthly_top_gas_guzzlers(_tx(spark, root), _contracts(spark, root))
+
+
+def block_overhead_bits_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Removable hex-column bits per month of block time."""
+    return blocks.block_overhead_bits_monthly(_blocks(spark, root))

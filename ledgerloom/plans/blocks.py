@@ -146,3 +146,19 @@ def block_interval_stats(blocks: DataFrame) -> DataFrame:
     return order_small(out, "month_start").select(
         month_label_of("month_start").alias("month"), "intervals", "avg_interval", "max_interval", "negative_intervals"
     )
+
+
+def block_overhead_bits_monthly(blocks: DataFrame, columns: Sequence[str] = OVERHEAD_COLUMNS) -> DataFrame:
+    """The removable hex-column bits per UTC month of block time, beside the rows they come from.
+
+    The time view of the storage estimate: every row counts, as in the
+    single figure, and months sum to it.
+    """
+    bits = [f"{c}_bits" for c in columns]
+    per_row = with_row_total(with_hex_bits(blocks.select("timestamp", *columns), columns), bits, "row_bits")
+    out = per_row.groupBy(month_start("timestamp").alias("month_start")).agg(
+        F.count(F.lit(1)).alias("blocks"), F.sum("row_bits").cast("long").alias("total_bits")
+    )
+    return order_small(out, "month_start").select(
+        month_label_of("month_start").alias("month"), "blocks", "total_bits"
+    )

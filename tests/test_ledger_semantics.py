@@ -127,3 +127,10 @@ def test_shared_series_equal_the_single_analyses(spark, tables):
     assert rows(scam["scam_value_by_category"]) == rows(fraud.scam_value_by_category(tx, scams))
     assert rows(scam["scam_value_by_category_month"]) == rows(fraud.scam_value_by_category_month(tx, scams))
     assert rows(scam["scam_value_by_status_month"]) == rows(fraud.scam_value_by_status_month(tx, scams))
+
+
+def test_overhead_months_sum_to_the_figure(tables):
+    blk = tables[1]
+    months = rows(blocks.block_overhead_bits_monthly(blk))
+    assert sum(r[2] for r in months) == 12288
+    assert sum(r[1] for r in months) == 4
