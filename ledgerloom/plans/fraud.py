@@ -24,7 +24,6 @@ from ledgerloom.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast, f
 from ledgerloom.operators.ranking import dense_rank_by, order_small, top_k_ranked
 
 
-
 def _zero_wei():
     return F.lit(0).cast("decimal(38,0)")
 

@@ -120,4 +120,3 @@ PROFILES = {
     "monthly_average_contract_gas": ("gas", "gas_price", "block_timestamp"),
     "scams": ("id",),
 }
-
