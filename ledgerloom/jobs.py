@@ -412,12 +412,18 @@ def _export_lines(spark: SparkSession, root: str) -> DataFrame:
 def ingest_export_lines(spark: SparkSession, root: str) -> DataFrame:
     """Validate export lines: write valid rows as a typed table and rejects to quarantine.
 
-    Returns the written table of valid rows.
+    Lines are split and checked once; both tables are written from that
+    pass.  Returns the written table of valid rows.
     """
-    lines = _export_lines(spark, root)
-    run_id, out_root = new_run_id(), results_root(spark)
-    write_result(ingest.quarantine_export(lines), out_root, "quarantine", run_id, format="parquet")
-    path = write_result(ingest.ingest_export_lines(lines), out_root, "transactions", run_id, format="parquet")
+    flagged = ingest.classify_export(_export_lines(spark, root)).persist()
+    try:
+        run_id, out_root = new_run_id(), results_root(spark)
+        rejected = flagged.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+        valid = flagged.where(F.col("reason").isNull()).drop("line", "exported_at", "reason")
+        write_result(rejected, out_root, "quarantine", run_id, format="parquet")
+        path = write_result(valid, out_root, "transactions", run_id, format="parquet")
+    finally:
+        flagged.unpersist()
     return spark.read.schema(INGESTED).parquet(path)
 
 
