@@ -20,7 +20,7 @@ from ledgerloom.functions.time import month_label_of, month_start
 from ledgerloom.operators.joins import bounded_broadcast, scam_rows
 from ledgerloom.operators.dedupe import keep_preferred
 from ledgerloom.plans.hygiene import ledger_preference
-from ledgerloom.plans.ingest import export_rows, parse_export, quarantine_export, upsert_export
+from ledgerloom.plans.ingest import classify_export, export_rows, parse_export, upsert_export
 from ledgerloom.schemas import TRANSACTIONS
 
 
@@ -98,12 +98,14 @@ def ingest_export_stream(lines: DataFrame, checkpoint: str, valid_path: str, qua
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        flagged = classify_export(batch).persist()
         try:
-            _overwrite_batch(parse_export(batch), valid_path, batch_id)
-            _overwrite_batch(quarantine_export(batch), quarantine_path, batch_id)
+            valid = flagged.where(F.col("reason").isNull()).drop("line", "exported_at", "reason")
+            rejected = flagged.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+            _overwrite_batch(valid, valid_path, batch_id)
+            _overwrite_batch(rejected, quarantine_path, batch_id)
         finally:
-            batch.unpersist()
+            flagged.unpersist()
 
     return lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
 
