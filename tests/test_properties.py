@@ -55,3 +55,34 @@ def test_hex_bits_rule(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r.b for r in df.select(hex_bits("v").alias("b")).collect()]
     assert got == [(len(v) - 2) * 4 if v else 0 for v in values]
+
+
+row = st.tuples(
+    st.sampled_from(["h1", "h2", "h3", "h4", None]),
+    st.one_of(st.none(), st.integers(min_value=0, max_value=3)),
+    st.one_of(st.none(), st.integers(min_value=0, max_value=3)),
+    st.text(alphabet="ab", max_size=2),
+)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(row, min_size=1, max_size=30))
+def test_sparse_dedupe_equals_python_choice(spark, rows):
+    from pyspark.sql import functions as F
+
+    from ledgerloom.operators.dedupe import keep_preferred_sparse
+
+    df = spark.createDataFrame(rows, "hash string, bn long, idx long, v string")
+    prefer = [F.col("bn"), F.col("idx"), F.col("v")]
+    got = {r.hash: (r.bn, r.idx, r.v, r.copies) for r in keep_preferred_sparse(df, "hash", prefer, ["bn", "idx", "v"], "copies").collect()}
+
+    def key(r):
+        # NULL sorts lowest, as in Spark's struct ordering.
+        return tuple((x is not None, x if x is not None else 0) for x in r[1:])
+
+    expected = {}
+    for h in {r[0] for r in rows}:
+        same = [r for r in rows if r[0] == h]
+        best = max(same, key=key)
+        expected[h] = (best[1], best[2], best[3], len(same))
+    assert got == expected
