@@ -86,3 +86,37 @@ def test_sparse_dedupe_equals_python_choice(spark, rows):
         best = max(same, key=key)
         expected[h] = (best[1], best[2], best[3], len(same))
     assert got == expected
+
+
+edge = st.tuples(st.sampled_from(["a", "b", "c", "d", "e", None]), st.sampled_from(["a", "b", "c", "d", "e", None]))
+
+
+def _ledger(spark, pairs):
+    from decimal import Decimal
+
+    from ledgerloom.schemas import TRANSACTIONS
+
+    rows = [("0x", 0, "0x", 1, 0, a, b, Decimal(1), 1, 1, "0x", 1, None, None, 0) for a, b in pairs]
+    return spark.createDataFrame(rows, TRANSACTIONS)
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(edge, min_size=1, max_size=25))
+def test_triangles_and_round_trips_match_brute_force(spark, pairs):
+    from itertools import permutations
+
+    from ledgerloom.plans.graph import round_trip_pairs, transfer_triangles
+
+    tx = _ledger(spark, pairs)
+    weight = {}
+    for a, b in pairs:
+        if a is not None and b is not None and a != b:
+            weight[(a, b)] = weight.get((a, b), 0) + 1
+    expected = set()
+    for x, y, z in permutations(sorted({n for e in weight for n in e}), 3):
+        if x < y and x < z and (x, y) in weight and (y, z) in weight and (z, x) in weight:
+            expected.add((x, y, z, weight[(x, y)] + weight[(y, z)] + weight[(z, x)]))
+    assert {tuple(r) for r in transfer_triangles(tx).collect()} == expected
+    trips = {(a, b): (weight[(a, b)], weight[(b, a)]) for (a, b) in weight if a < b and (b, a) in weight}
+    got = {(r.address_a, r.address_b): (r.tx_ab, r.tx_ba) for r in round_trip_pairs(tx).collect()}
+    assert got == trips
