@@ -120,3 +120,42 @@ def test_triangles_and_round_trips_match_brute_force(spark, pairs):
     trips = {(a, b): (weight[(a, b)], weight[(b, a)]) for (a, b) in weight if a < b and (b, a) in weight}
     got = {(r.address_a, r.address_b): (r.tx_ab, r.tx_ba) for r in round_trip_pairs(tx).collect()}
     assert got == trips
+
+
+NUMERIC_FIELDS = {1: INT64, 3: INT64, 4: INT64, 7: (-(10**38) + 1, 10**38 - 1), 8: INT64, 9: INT64,
+                  11: INT64, 12: INT64, 13: INT64, 14: (-(2**31), 2**31 - 1)}
+field_text = st.sampled_from(["", " ", "0xab", "hash", "12", " 12 ", "+3", "-", "abc", "1.5", "1e3", "nan",
+                              "9" * 38, "9" * 39, "9223372036854775808", "-7", "2147483648"])
+
+
+def python_reason(line: str):
+    """The first rule a raw export line breaks, or None when it is valid."""
+    fields = line.split(",")
+    if line.strip(" \t\n\r\f\v") == "":
+        return "blank"
+    if len(fields) != 15:
+        return "field_count"
+    if fields[0] == "hash":
+        return "header"
+    if fields[0] == "":
+        return "missing_hash"
+    for i, (low, high) in NUMERIC_FIELDS.items():
+        if fields[i] != "" and python_integer(fields[i], low, high) is None:
+            return "bad_number"
+    return None
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.lists(field_text, min_size=0, max_size=17), min_size=1, max_size=40))
+def test_export_classification_matches_python_rules(spark, field_lists):
+    from ledgerloom.plans.ingest import classify_export
+
+    lines = [",".join(fields) for fields in field_lists]
+    df = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], "file_name string, line_no long, line string")
+    got = {r.line_no: (r.reason, r.value) for r in classify_export(df).collect()}
+    for i, line in enumerate(lines):
+        reason = python_reason(line)
+        assert got[i][0] == reason, (line, got[i])
+        if reason is None:
+            text = line.split(",")[7]
+            assert got[i][1] == (None if text == "" else python_integer(text, -(10**38) + 1, 10**38 - 1))
