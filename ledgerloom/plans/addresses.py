@@ -80,15 +80,16 @@ def address_net_flow(tx: DataFrame) -> DataFrame:
 def sender_sessions(tx: DataFrame, gap: int = SESSION_GAP_SECONDS, day_seconds: int = 86400) -> DataFrame:
     """Bursts of activity per sender, split where the sender paused longer than ``gap`` seconds.
 
-    No window spans a whole sender, so a sender holding a third of the ledger
-    still spreads over many tasks:
+    No window spans a whole sender's rows, so a sender holding a third of the
+    ledger still spreads over many tasks:
 
     1. rows collapse to distinct (sender, second) with their count and value;
-    2. the previous second is found inside (sender, day) groups, at most
-       86,400 rows each, and for a day's first row from the sender's
-       previous active day (a window over one row per active day);
-    3. each second takes the start of its session the same way (running
-       maximum of session starts), and sessions are summed.
+    2. inside each (sender, day) group, at most ``day_seconds`` rows, the
+       seconds are cut into segments wherever the gap exceeds ``gap``, a
+       day's first second always opening one, and summed per segment;
+    3. each sender's segments, at most ``day_seconds / gap + 1`` per active
+       day, are stitched across midnight where the gap allows, and the
+       resulting sessions summed.
     """
     rows = tx.where(F.col("from_address").isNotNull() & F.col("block_timestamp").isNotNull())
     seconds = rows.groupBy("from_address", "block_timestamp").agg(
@@ -96,26 +97,22 @@ def sender_sessions(tx: DataFrame, gap: int = SESSION_GAP_SECONDS, day_seconds:
     )
     seconds = seconds.withColumn("_day", F.floor(F.col("block_timestamp") / day_seconds))
     in_day = Window.partitionBy("from_address", "_day").orderBy("block_timestamp")
-    days = seconds.groupBy("from_address", "_day").agg(
-        F.max("block_timestamp").alias("_day_last")
+    prev = F.lag("block_timestamp").over(in_day)
+    opens = prev.isNull() | (F.col("block_timestamp") - prev > gap)
+    marked = seconds.withColumn("_open", F.when(opens, F.col("block_timestamp")))
+    marked = marked.withColumn("_segment", F.max("_open").over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
+    segments = marked.groupBy("from_address", "_day", "_segment").agg(
+        F.max("block_timestamp").alias("_end"), F.sum("_n").alias("_n"), F.sum("_v").alias("_v")
     )
-    by_day = Window.partitionBy("from_address").orderBy("_day")
-    days = days.withColumn("_prev_day_last", F.lag("_day_last").over(by_day))
-    local = seconds.withColumn("_prev", F.lag("block_timestamp").over(in_day))
-    local = local.join(days.select("from_address", "_day", "_prev_day_last"), ["from_address", "_day"])
-    prev = F.coalesce(F.col("_prev"), F.col("_prev_day_last"))
-    local = local.withColumn("_starts", prev.isNull() | (F.col("block_timestamp") - prev > gap))
-    start_ts = F.when(F.col("_starts"), F.col("block_timestamp"))
-    local = local.withColumn("_start_in_day", F.max(start_ts).over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
-    # Last session start of each day, carried into later days that open mid-session.
-    day_last_start = local.groupBy("from_address", "_day").agg(F.max(start_ts).alias("_last_start"))
-    carry = day_last_start.withColumn(
-        "_carry", F.max("_last_start").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
-    ).select("from_address", "_day", "_carry")
-    local = local.join(carry, ["from_address", "_day"])
-    session = F.coalesce(F.col("_start_in_day"), F.col("_carry"))
-    out = local.groupBy("from_address", session.alias("session_start")).agg(
-        F.max("block_timestamp").alias("session_end"),
+    by_sender = Window.partitionBy("from_address").orderBy("_segment")
+    prev_end = F.lag("_end").over(by_sender)
+    starts = (prev_end.isNull() | (F.col("_segment") - prev_end > gap)).cast("int")
+    numbered = segments.withColumn("_starts", starts).withColumn(
+        "_session", F.sum("_starts").over(by_sender.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    out = numbered.groupBy("from_address", "_session").agg(
+        F.min("_segment").alias("session_start"),
+        F.max("_end").alias("session_end"),
         F.sum("_n").cast("long").alias("tx_count"),
         F.sum("_v").alias("total_value"),
     )
