@@ -134,3 +134,19 @@ def test_overhead_months_sum_to_the_figure(tables):
     months = rows(blocks.block_overhead_bits_monthly(blk))
     assert sum(r[2] for r in months) == 12288
     assert sum(r[1] for r in months) == 4
+
+
+def test_scam_join_tags_every_listing(tables):
+    from ledgerloom.operators.joins import join_contract_calls, join_scam_reports
+
+    tx, _, con, scams = tables
+    tagged = join_scam_reports(tx, scams).select("hash", "id", "category", "status").collect()
+    by_hash = {}
+    for r in tagged:
+        by_hash.setdefault(r.hash, set()).add((r.id, r.category, r.status))
+    # D is listed by reports 1 and 2, C by report 2 only.
+    assert by_hash[f"0x{4:064x}"] == {(1, "Phishing", "Active"), (2, "Scamming", "Offline")}
+    assert by_hash[f"0x{1:064x}"] == {(2, "Scamming", "Offline")}
+    assert len(tagged) == 4
+    calls = join_contract_calls(tx, con).select("hash").collect()
+    assert sorted(r.hash for r in calls) == [f"0x{1:064x}", f"0x{2:064x}"]
