@@ -144,3 +144,12 @@ def test_integer_text(spark, value, ok):
 
     got = spark.createDataFrame([(value,)], "t string").select(integer_text("t", "bigint").alias("v")).first().v
     assert (got is not None) == bool(ok)
+
+
+def test_profile_scan_keeps_what_the_analysis_counts(spark, tmp_path):
+    # Made-up lines: one good, one with an unusable value, one with an empty gas price.
+    path = write_lines(tmp_path, "p.csv", [tx_line(h="0x01"), tx_line(h="0x02", value="abc"), tx_line(h="0x03", gas_price="")])
+    profiled = scan_transactions(spark, path, require="monthly_average_value")
+    assert sorted(r.hash for r in profiled.collect()) == ["0x01", "0x03"]
+    lenient = scan_transactions(spark, path)
+    assert activity.monthly_average_value(profiled).collect() == activity.monthly_average_value(lenient).collect()
