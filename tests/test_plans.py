@@ -100,3 +100,15 @@ def test_month_partitions_prune(spark, data_dir, capsys):
     assert one.count() == tx.where(month_start("block_timestamp") == F.lit(month)).count()
     assert table.count() == tx.count()
     assert table.where(F.col("month_start").isNull()).count() == tx.where(F.col("block_timestamp").isNull()).count()
+
+
+def test_published_analyses_stay_in_the_jvm(spark, data_dir, capsys):
+    from ledgerloom import jobs
+    from ledgerloom.plans import activity, fraud
+
+    root = os.path.join(data_dir, "sf0.01")
+    tx, scams = read_table(spark, root, "eth_transactions"), read_table(spark, root, "scam_reports")
+    shared = jobs.published_analyses(spark, root, activity.monthly_basis(tx), fraud.scam_takings_three_grains(tx, scams))
+    for name, df in shared.items():
+        text = plan(df, capsys)
+        assert not any(n in text for n in PYTHON_NODES), name
