@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.sources.results import shared_dir
+from ledgerloom.sources.scratch import Scratch
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -20,37 +21,45 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Weakly connected components, labelled by the smallest node id of each.
+def component_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """The smallest id of each linked node's component: columns ``id`` and ``label``.
 
-    ``nodes`` has column ``id``; ``edges`` columns ``src`` and ``dst``
-    (direction ignored).  Min-label propagation with pointer jumping: each
-    round a node takes the smallest label among itself, its neighbours and
-    its label's own label.  Raises if not converged in ``max_rounds``.
+    ``edges`` has columns ``src`` and ``dst`` (direction ignored); nodes
+    without a link to another node are left out.  Each round hangs every
+    node's larger neighbours onto its smallest neighbour, then its smaller
+    ones, which turns components into stars in a logarithmic number of rounds.
+    Only minima are gathered per node, and the joins carry one row per edge,
+    so a node with very many neighbours can be split between tasks.
     """
-    undirected = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    undirected = _cut(undirected.where(F.col("src") != F.col("dst")).distinct())
-    labels = _cut(nodes.select("id", F.col("id").alias("label")))
+    scratch = Scratch(edges.sparkSession, "components")
+    larger, smaller = F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
+    links = scratch.save(edges.select(larger, smaller).where("src != dst").distinct(), "links")
     for _ in range(max_rounds):
-        from_neighbours = undirected.join(labels.withColumnRenamed("id", "dst"), "dst").groupBy(
-            F.col("src").alias("id")
-        ).agg(F.min("label").alias("n_label"))
-        jumped = labels.join(
-            labels.select(F.col("id").alias("label"), F.col("label").alias("j_label")), "label", "left"
-        )
-        updated = jumped.join(from_neighbours, "id", "left").select(
-            "id", F.least("label", "j_label", "n_label").alias("label")
-        )
-        updated = _cut(updated)
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "id").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = updated
-        if changed == 0:
-            return labels
+        if links.join(links.select(F.col("dst").alias("src")), "src", "left_semi").isEmpty():
+            return links.select(F.col("src").alias("id"), F.col("dst").alias("label")).unionByName(
+                links.select(F.col("dst").alias("id"), F.col("dst").alias("label")).distinct()
+            )
+        both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        lowest = both.groupBy("src").agg(F.min("dst").alias("low")).select("src", F.least("src", "low").alias("low"))
+        hung = both.join(lowest, "src").where("dst > src").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+        lowest = hung.groupBy("src").agg(F.min("dst").alias("low"))
+        moved = F.when(F.col("dst") == F.col("low"), F.col("src")).otherwise(F.col("dst"))
+        hung = hung.join(lowest, "src").select(moved.alias("src"), F.col("low").alias("dst")).distinct()
+        old, links = links, scratch.save(hung, "links")
+        scratch.drop(old)
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """Weakly connected components, labelled by the smallest node id of each.
+
+    ``nodes`` has column ``id``; ``edges`` columns ``src`` and ``dst``
+    (direction ignored).  A node without links is its own component.
+    """
+    labels = component_labels(edges, max_rounds)
+    return nodes.select("id").join(labels, "id", "left").select("id", F.coalesce("label", "id").alias("label"))
+
+
 def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
