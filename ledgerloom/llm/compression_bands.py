@@ -113,3 +113,15 @@ def compression_quality(documents: DataFrame) -> DataFrame:
     Repeated rows each get a row.  One pass, no shuffle.
     """
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(_scan, SCHEMA)
+
+
+def compressible_documents(documents: DataFrame) -> DataFrame:
+    """The rows of ``documents`` that ``compression_quality`` keeps, with all their columns."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                texts = pa.RecordBatch.from_arrays([pa.nulls(batch.num_rows, pa.int64()), batch["text"]], ["doc_id", "text"])
+                yield batch.filter(pa.concat_arrays([part["kept"] for part in _scan(iter([texts]))]))
+
+    return documents.mapInArrow(keep, documents.schema)

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.textbytes import LOWER, mix, row_ids, run_hashes, span_hashes, text_blocks, word_spans
 from ledgerloom.operators.graph import component_labels
+from ledgerloom.operators.joins import bounded_broadcast
 from ledgerloom.sources.scratch import Scratch
 
 SHINGLE_WORDS = 5
@@ -195,7 +196,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = SIMILARITY_PERCEN
     texts = scratch.save(texts, "texts")
     pairs = scratch.save(_candidates(texts.where("id IS NOT NULL"), scratch), "pairs")
     compared = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = documents.join(compared, "doc_id", "left_semi").mapInArrow(_sets, "id long, shingles binary")
+    sets = documents.join(bounded_broadcast(scratch.save(compared, "compared")), "doc_id", "left_semi").mapInArrow(_sets, "id long, shingles binary")
     sets = scratch.save(sets.dropDuplicates(["id"]), "sets")
     labels = scratch.save(_confirmed_groups(pairs, sets, percent, scratch), "labels")
     groups = texts.select("digest", "id").join(labels, "id", "left").select("digest", F.coalesce("label", "id").alias("group"))

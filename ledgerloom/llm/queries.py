@@ -6,11 +6,23 @@ are ``documents``, ``pages`` and ``benchmark``, as ``{tables_dir}/{name}.parquet
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.llm.compression_bands import compression_quality
+from ledgerloom.llm.decontamination import benchmark_passages
+from ledgerloom.llm.lattice_lm import score_texts
+from ledgerloom.llm.line_runs import without_repeated_runs
 from ledgerloom.llm.near_duplicates import near_duplicate_groups
+from ledgerloom.llm.secrets import secret_report
 from ledgerloom.llm.source_mixing import mix_sources
+from ledgerloom.llm.warc import read_archives, resolved_headers, write_archives
+from ledgerloom.sources.scratch import Scratch
+
+# Subword vocabulary for text scores, in the folder that TOKENIZER_DIR names.
+SUBWORDS = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -30,3 +42,34 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document and whether it is kept."""
     return near_duplicate_groups(_table(spark, tables_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as its web archive holds it: a response, or a revisit of one."""
+    scratch = Scratch(spark, "archives")
+    path = scratch.new_path("warc")
+    write_archives(_table(spark, tables_dir, "pages"), path)
+    return resolved_headers(read_archives(spark, path))
+
+
+def secrets_found(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document, by pattern and by randomness."""
+    return secret_report(_table(spark, tables_dir, "documents"))
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability of every document; a tenth of them, by a hash of the id, is held out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    documents = _table(spark, tables_dir, "documents").withColumn("held_out", held_out)
+    return score_texts(documents, os.path.join(os.environ["TOKENIZER_DIR"], SUBWORDS))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items found in documents, with the place and the number of edits."""
+    return benchmark_passages(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def repeated_line_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that lose lines as later copies, with what is left of their text."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return without_repeated_runs(documents).where("n_removed > 0")

@@ -63,11 +63,42 @@ def source_targets(sources: DataFrame, weights: tuple[float, ...] = WEIGHTS, mos
     return weighed.withColumn("target", F.least(F.col("limit").cast("double"), F.col("weight") * F.lit(level)))
 
 
+def _source(documents: DataFrame) -> list[Column]:
+    return [F.coalesce(documents["source"], F.lit("")).alias("source_text"), documents["source"].isNull().alias("source_missing")]
+
+
+def _draw(doc_id: Column, seed: Column) -> Column:
+    """A number in [0, 1) that depends on the document and the seed only."""
+    return F.pmod(F.xxhash64(doc_id.cast("long"), seed.cast("int")), F.lit(1 << 40)) / float(1 << 40)
+
+
+def _copies(doc_id: Column, seed: Column) -> Column:
+    rate = F.col("rate")
+    return (F.floor(rate) + F.when(_draw(doc_id, seed) < rate - F.floor(rate), 1).otherwise(0)).cast("int")
+
+
+def source_rates(sized: DataFrame, weights: tuple[float, ...], most: int, seeds: int) -> DataFrame:
+    """Target, repetition rate and seed of every source, from documents' ids, sizes and sources."""
+    scratch = Scratch(sized.sparkSession, "rates")
+    sources = source_targets(sized.groupBy(*_SOURCE).agg(F.sum("size").alias("source_size")), weights, most)
+    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    sources = scratch.save(sources.withColumn("rate", rate), "sources")
+    # Words that each seed would take from a source, then the seed that comes nearest the target.
+    tried = sized.join(sources.select(*_SOURCE, "rate"), _SOURCE).groupBy(*_SOURCE).agg(
+        *(F.sum(F.col("size") * _copies(F.col("doc_id"), F.lit(k))).alias(f"_{k}") for k in range(seeds))
+    )
+    errors = F.array(*(F.struct(F.abs(F.col(f"_{k}") - F.col("target")).alias("error"), F.lit(k).alias("seed")) for k in range(seeds)))
+    seeded = sources.join(tried, _SOURCE).withColumn("seed", F.array_min(errors)["seed"])
+    return scratch.save(seeded.select(*_SOURCE, "source_size", "target", "rate", "seed"), "seeds")
+
+
+def _sizes(documents: DataFrame) -> DataFrame:
+    sized = documents.select(F.col("doc_id").cast("long"), word_count(F.col("text")).alias("size"), *_source(documents))
+    return Scratch(documents.sparkSession, "mix").save(sized, "sizes")
+
+
 def mix_sources(
-    documents: DataFrame,
-    weights: tuple[float, ...] = WEIGHTS,
-    most: int = MOST_REPEATS,
-    seeds: int = SEEDS,
+    documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int = MOST_REPEATS, seeds: int = SEEDS
 ) -> DataFrame:
     """How often the mix takes each document: ``doc_id``, ``size``, ``source_size``, ``target``, ``copies``, ``taken``.
 
@@ -76,46 +107,19 @@ def mix_sources(
     ``doc_id`` and source get the same draw.  A NULL text has size 0, a NULL
     source is a source of its own.  ``taken`` is the size times the copies.
     """
-    scratch = Scratch(documents.sparkSession, "mix")
-    sized = documents.select(
-        F.col("doc_id").cast("long"),
-        word_count(F.col("text")).alias("size"),
-        F.coalesce("source", F.lit("")).alias("source_text"),
-        F.col("source").isNull().alias("source_missing"),
-    )
-    sized = scratch.save(sized, "sizes")
-    sources = source_targets(sized.groupBy(*_SOURCE).agg(F.sum("size").alias("source_size")), weights, most)
-    sources = sources.withColumn("rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
-    sources = scratch.save(sources, "sources")
-    drawn = sized.join(sources.select(*_SOURCE, "source_size", "target", "rate"), _SOURCE)
-
-    # Words each seed would add to a source, then the seed that comes nearest what is missing.
-    fraction = F.col("rate") - F.floor("rate")
-    tried = drawn.groupBy(*_SOURCE).agg(
-        *(F.sum(F.when(_draw(F.lit(k)) < fraction, F.col("size")).otherwise(0)).alias(f"_{k}") for k in range(seeds))
-    )
-    missing = F.col("target") - F.floor("rate") * F.col("source_size")
-    errors = F.array(*(F.struct(F.abs(F.col(f"_{k}") - missing).alias("error"), F.lit(k).alias("seed")) for k in range(seeds)))
-    seeded = sources.join(tried, _SOURCE).select(*_SOURCE, "source_size", "target", "rate", F.array_min(errors)["seed"].alias("seed"))
-    seeded = scratch.save(seeded, "seeds")
-    copies = F.floor("rate") + F.when(_draw(F.col("seed")) < fraction, 1).otherwise(0)
-    return sized.join(seeded, _SOURCE).select(
+    sized = _sizes(documents)
+    copies = _copies(F.col("doc_id"), F.col("seed"))
+    return sized.join(source_rates(sized, weights, most, seeds), _SOURCE).select(
         "doc_id", "size", "source_size", "target", copies.alias("copies"), (F.col("size") * copies).alias("taken")
     )
 
 
-def repeat_documents(documents: DataFrame, **options) -> DataFrame:
-    """The mixed corpus itself: each document's rows as often as the mix takes it.
-
-    Repeated ``doc_id`` values within the input must be equal rows; the mix
-    then takes each of them.  Options are those of ``mix_sources``.
-    """
-    copies = mix_sources(documents, **options).groupBy(F.col("doc_id").alias("_doc")).agg(F.max("copies").alias("_copies"))
-    kept = documents.join(copies.where("_copies > 0"), F.col("doc_id").eqNullSafe(F.col("_doc")))
-    each = F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("_copy")
-    return kept.select(*(documents[c] for c in documents.columns), each).drop("_copy")
-
-
-def _draw(seed: Column) -> Column:
-    """A number in [0, 1) that depends on the document and the seed only."""
-    return F.pmod(F.xxhash64("doc_id", seed.cast("int")), F.lit(1 << 40)) / float(1 << 40)
+def repeat_documents(
+    documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int = MOST_REPEATS, seeds: int = SEEDS
+) -> DataFrame:
+    """The mixed corpus itself: each row of ``documents`` as often as ``mix_sources`` takes it."""
+    rates = source_rates(_sizes(documents), weights, most, seeds)
+    text, missing = _source(documents)
+    joined = documents.join(rates, (text == rates["source_text"]) & (missing == rates["source_missing"]))
+    copies = F.array_repeat(F.lit(0), _copies(documents["doc_id"], rates["seed"]))
+    return joined.select(*(documents[c] for c in documents.columns), F.explode(copies).alias("_copy")).drop("_copy")

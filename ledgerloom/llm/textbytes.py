@@ -155,3 +155,12 @@ def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
 def row_ids(bounds: np.ndarray) -> np.ndarray:
     """The row of each element, from the rows' bounds."""
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+
+
+def span_texts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The spans ``data[start:end]`` as an Arrow column of strings."""
+    offsets = np.zeros(len(starts) + 1, np.int64)
+    np.cumsum(ends - starts, out=offsets[1:])
+    at = np.repeat(starts - offsets[:-1], ends - starts) + np.arange(offsets[-1])
+    texts = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data[at])))
+    return texts.cast(pa.string())
