@@ -10,14 +10,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Largest side, in rows, that is broadcast to every task.
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+# Largest side, in estimated bytes, whatever its rows.
+BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
+
+
+def row_bytes(schema: T.StructType) -> int:
+    """Estimated size of one row held in memory: 16 bytes a number, 80 a text, 160 a nested value."""
+    widths = {"string": 80, "binary": 80, "array": 160, "map": 160, "struct": 160}
+    return 16 + sum(widths.get(field.dataType.typeName(), 16) for field in schema)
+
+
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counted without collecting them)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows and its estimated size is within the byte limit.
+
+    The rows are counted where they are; none is moved.
+    """
+    return df.count() <= min(max_rows, BROADCAST_BYTE_LIMIT // row_bytes(df.schema))
 
 
 def bounded_broadcast(

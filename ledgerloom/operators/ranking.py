@@ -60,7 +60,8 @@ def limit_rows(df: DataFrame, n: int, order: Sequence[str | Column] = ()) -> Dat
 def order_small(df: DataFrame, *cols: str | Column) -> DataFrame:
     """Order a result whose size is bounded by the calendar, a top-k cut or the scam list.
 
-    Sorting in one task skips the sampling pass and range shuffle a global
-    sort needs.  Never use it on results that grow with the ledger.
+    Sorting in one task skips the sampling pass a global sort needs.  The
+    rows are shuffled to that task, so the stages before it stay parallel.
+    Never use it on results that grow with the ledger.
     """
-    return df.coalesce(1).sortWithinPartitions(*cols)
+    return df.repartition(1).sortWithinPartitions(*cols)
