@@ -18,6 +18,7 @@ from ledgerloom.llm.line_runs import without_repeated_runs
 from ledgerloom.llm.near_duplicates import near_duplicate_groups
 from ledgerloom.llm.secrets import secret_report
 from ledgerloom.llm.source_mixing import mix_sources
+from ledgerloom.llm.suffix_dedup import without_repeated_strings
 from ledgerloom.llm.warc import read_archives, resolved_headers, write_archives
 from ledgerloom.sources.scratch import Scratch
 
@@ -73,3 +74,9 @@ def repeated_line_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that lose lines as later copies, with what is left of their text."""
     documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return without_repeated_runs(documents).where("n_removed > 0")
+
+
+def repeated_strings_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without long strings that occur more than once."""
+    left = without_repeated_strings(_table(spark, tables_dir, "documents"))
+    return left.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
