@@ -174,7 +174,7 @@ def _sum_texts(head):
                 own = [c.slice(block.first, block.rows) for c in (batch["row"], batch["doc_id"], batch["held_out"])]
                 marks = pa.array([f" {r}" for r in own[0].to_pylist()], pa.string())  # no word has a space
                 known = total(None).astype(np.int64)
-                counts = [np.diff(bounds), known, total(base[at[common]]), total(model[at[common]])]
+                counts = [np.diff(bounds), known, *(total(v[at[common]]).astype(float) for v in (base, model))]
                 yield pa.RecordBatch.from_arrays([*own, marks, *map(pa.array, counts)], names)
                 rare = np.flatnonzero(~common)
                 nothing = [pa.array(np.zeros(len(rare), k)) for k in (np.int64, np.int64, float, float)]

@@ -29,6 +29,8 @@ KINDS = ("assign", "access", "hex", "random")
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-="
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 SAMPLE_TEXTS = 20_000  # training reads at most so many texts
+BACK_OFF = 5.0  # occurrences that a character's overall frequency counts for
+LEAST_CHARACTERS = 10  # different ones; rules and other ornaments have fewer
 LEAST_RATIO = 0.8  # natural log-likelihood ratio per character from which a string counts as random
 
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
@@ -67,26 +69,29 @@ def train_ratios(documents: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> list
 
     Labelled samples come from at most ``sample_texts`` texts: strings that a
     pattern marks as secret are random, words of eight letters and more that
-    none touches are ordinary.  Counts start at one, so without any sample a
-    class is uniform.  Only the table of character pairs reaches the driver.
+    none touches are ordinary.  A character seldom seen after another is
+    judged by how common it is at all; without any sample a class is uniform.
+    Only the table of character pairs reaches the driver.
     """
     sample = documents.select("doc_id", "text").where("text IS NOT NULL")
     sample = sample.sample(min(1.0, sample_texts / max(1, sample.count())), 7) if sample_texts else sample.limit(0)
     bare = reduce(lambda text, p: F.regexp_replace(text, p[1], " "), PATTERNS, F.col("text"))
     secret = F.concat(*(F.regexp_extract_all("text", F.lit(p), F.lit(group)) for _, p, group, _ in PATTERNS))
     secret = F.filter(secret, lambda s: F.char_length(s) >= 16)
-    ordinary = F.regexp_extract_all(bare, F.lit(r"[A-Za-z_]{8,}"), F.lit(0))
+    ordinary = F.regexp_extract_all(bare, F.lit(r"\b[A-Za-z_-]{8,}\b"), F.lit(0))
     labelled = sample.select(F.explode(_pairs(secret)).alias("pair"), F.lit(1).alias("random")).unionByName(
         sample.select(F.explode(_pairs(ordinary)).alias("pair"), F.lit(0).alias("random"))
     )
     counts = {(r["pair"], r["random"]): r["n"] for r in labelled.groupBy("pair", "random").agg(F.count("*").alias("n")).collect()}
-    ratios = []
-    for first in ALPHABET:
-        totals = [sum(counts.get((first + c, label), 0) + 1 for c in ALPHABET) for label in (0, 1)]
-        for second in ALPHABET:
-            ordinary_n, random_n = (counts.get((first + second, label), 0) + 1 for label in (0, 1))
-            ratios.append(math.log(random_n / totals[1]) - math.log(ordinary_n / totals[0]))
-    return ratios
+    logs = []
+    for label in (1, 0):
+        seen = {c: sum(counts.get((a + c, label), 0) for a in ALPHABET) + 0.1 for c in ALPHABET}
+        share = {c: n / sum(seen.values()) for c, n in seen.items()}
+        for first in ALPHABET:
+            total = sum(counts.get((first + c, label), 0) for c in ALPHABET) + BACK_OFF
+            logs.append([math.log((counts.get((first + c, label), 0) + BACK_OFF * share[c]) / total) for c in ALPHABET])
+    random, ordinary = logs[: len(ALPHABET)], logs[len(ALPHABET) :]
+    return [r - o for row, other in zip(random, ordinary) for r, o in zip(row, other)]
 
 
 def _randomness(string: Column, ratios: Column) -> Column:
@@ -112,7 +117,8 @@ def find_secrets(documents: DataFrame, least_ratio: float = LEAST_RATIO, sample_
     found = documents.select(F.col("doc_id").cast("long"), text.alias("text"), base.alias("base"), drawn.alias("drawn"))
     string = lambda s: F.substring(F.col("text"), s["start"] + 1, s["end"] - s["start"])
     apart = lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    random = F.filter("drawn", lambda s: apart(s) & (_randomness(string(s), ratios) >= least_ratio))
+    varied = lambda s: F.size(F.array_distinct(F.split(string(s), ""))) >= LEAST_CHARACTERS
+    random = F.filter("drawn", lambda s: apart(s) & varied(s) & (_randomness(string(s), ratios) >= least_ratio))
     return found.select("doc_id", F.array_sort(F.concat("base", random)).alias("found"))
 
 
