@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from ledgerloom.schemas import WEI
 
 # An integer field of the raw exports: optional spaces, optional sign,
-# decimal digits, optional spaces.  Python's float() would also take
+# decimal digits, optional spaces, and nothing after them (not even a carriage
+# return, which ``$`` would allow).  Python's float() would also take
 # '1.5', '1e3' or 'nan'; such text is rejected here.
-INTEGER_PATTERN = r"^ *[+-]?[0-9]+ *$"
+INTEGER_PATTERN = r"^ *[+-]?[0-9]+ *\z"
 
 
 def _col(c: Column | str) -> Column:

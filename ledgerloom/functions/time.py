@@ -21,8 +21,8 @@ def _col(c: Column | str) -> Column:
 
 
 def utc_day(epoch: Column | str) -> Column:
-    """UTC calendar date of epoch seconds."""
-    days = F.floor(_col(epoch) / F.lit(SECONDS_PER_DAY)).cast("int")
+    """UTC calendar date of epoch seconds; NULL when no date is that far away."""
+    days = F.floor(_col(epoch) / F.lit(SECONDS_PER_DAY)).try_cast("int")
     return F.date_from_unix_date(days)
 
 

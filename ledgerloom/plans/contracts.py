@@ -187,7 +187,7 @@ def contract_bytecode_clones(contracts: DataFrame) -> DataFrame:
     out = out.where(F.col("contracts") >= 2)
     return out.select(
         "first_address", F.length("bytecode").cast("long").alias("code_length"), "contracts"
-    )
+    ).orderBy(F.desc("contracts"), "first_address")
 
 
 def contract_function_popularity(contracts: DataFrame) -> DataFrame:
@@ -195,7 +195,7 @@ def contract_function_popularity(contracts: DataFrame) -> DataFrame:
     parts = contracts.where(F.col("address").isNotNull()).select(
         "address", F.explode(F.split("function_sighashes", ",")).alias("_part")
     )
-    sig = parts.select("address", F.lower(F.trim("_part")).alias("sighash")).where(F.col("sighash") != "").distinct()
+    sig = parts.select("address", F.lower(F.regexp_replace("_part", r"^\s+|\s+$", "")).alias("sighash")).where(F.col("sighash") != "").distinct()
     flags = _merged_contracts(contracts).select(F.col("address").alias("_a"), "is_erc20")
     joined = sig.join(flags, sig["address"] == flags["_a"], "left")
     out = joined.groupBy("sighash").agg(

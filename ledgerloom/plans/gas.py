@@ -70,7 +70,8 @@ def top_transactions_by_fee(tx: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` distinct transactions with the largest fee ceiling, ranked by position."""
     from ledgerloom.plans.hygiene import dedupe_transactions
 
-    unique = dedupe_transactions(tx).where(F.col("gas").isNotNull() & F.col("gas_price").isNotNull())
+    # Rows without a fee go first, so a hash keeps a usable copy if it has one.
+    unique = dedupe_transactions(tx.where(F.col("gas").isNotNull() & F.col("gas_price").isNotNull()))
     fees = unique.withColumn("fee_ceiling", _fee_ceiling().cast("decimal(38,0)"))
     top = fees.orderBy(F.desc("fee_ceiling"), "hash").limit(k)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("fee_ceiling"), "hash")).cast("int"))
