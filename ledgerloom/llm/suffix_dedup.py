@@ -6,7 +6,10 @@ the given length has an anchor: the place within it whose next few bytes have
 the smallest hash.  Equal strings have equal anchors, so strings that share an
 anchor's bytes form a shard's input, as stretches of text around the anchor.
 Stretches that are equal as a whole need no sorting, and anchors that occur
-once can't repeat.
+once can't repeat.  An anchor with very many different stretches, such as a
+common passage in ever new surroundings, is too much for one shard: its
+stretches are cut into short runs of string starts, which go by the bytes that
+all strings of a run have in common, and at last into single strings.
 
 Within a shard the suffix array is built by induced sorting: suffixes are
 classed as smaller or larger than the next one, the leftmost smaller ones are
@@ -33,8 +36,11 @@ LEAST_BYTES = 400
 ANCHOR_BYTES = 16
 _STEP = 1 << 17  # bytes whose string starts are looked at together
 SHARD_BYTES = 1 << 20
-MOST_STRETCHES = 1000  # of one anchor in a shard; more are split between shards
+MOST_STRETCHES = 1000  # different ones of an anchor in a shard; those of other anchors are cut finer
+FINER_STARTS = (16, 1)  # string starts in a run, at each finer cut
 _PLACE = ["doc_id", "start", "stop"]
+_STRETCH = ["anchor", "stretch", *_PLACE, "pivot"]
+_STRETCH_TYPES = ", ".join(f"{name} long" for name in _STRETCH)
 
 
 def _prefix_sums(data: np.ndarray) -> np.ndarray:
@@ -59,8 +65,7 @@ def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _stretches(length: int):
-    """Runs of string starts with one anchor: the anchor's hash, the stretch's hash, text, first and last start."""
-    names = ["anchor", "stretch", *_PLACE]
+    """Runs of string starts with one anchor: hashes of anchor and stretch, text, first and last start, anchor's place."""
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -77,15 +82,43 @@ def _stretches(length: int):
                     inside = base + np.arange(len(lowest)) + length <= block.offsets[row + 1]
                     first = np.flatnonzero(inside & np.r_[True, (lowest[1:] != lowest[:-1]) | ~inside[:-1] | (row[1:] != row[:-1])])
                     last = np.flatnonzero(inside & np.r_[(lowest[1:] != lowest[:-1]) | ~inside[1:] | (row[1:] != row[:-1]), True])
-                    anchor = hashes[(lowest[first] & np.uint64(2**18 - 1)).astype(np.int64)].view(np.int64)
+                    pivot = (lowest[first] & np.uint64(2**18 - 1)).astype(np.int64)
+                    anchor = hashes[pivot].view(np.int64)
                     whole = _span_values(sums, first, last + length).view(np.int64)
                     at = base - block.offsets[row[first]]
                     doc = batch["doc_id"].slice(block.first, block.rows).take(pa.array(row[first]))
-                    yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(whole), doc, pa.array(first + at), pa.array(last + at)], names)
+                    columns = [pa.array(anchor), pa.array(whole), doc, *map(pa.array, (first + at, last + at, pivot + at))]
+                    yield pa.RecordBatch.from_arrays(columns, _STRETCH)
 
     return stretches
 
 
+def _finer_stretches(length: int, width: int):
+    """The wanted stretches cut into runs of up to ``width`` starts, at fixed distances from the anchor.
+
+    A run's new anchor is what all strings at its distances from the old one
+    share, so equal strings still meet.
+    """
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, text, wanted in zip(batch["doc_id"].to_pylist(), batch["text"], batch["wanted"]):
+                data, parts = np.frombuffer(text.as_buffer(), np.uint8), []
+                for w in wanted.as_py():
+                    start, stop, pivot = w["start"], w["stop"], w["pivot"]
+                    sums = _prefix_sums(data[start : stop + length])
+                    distance = (pivot - np.arange(start, stop + 1)) // width
+                    edge = distance[1:] != distance[:-1]
+                    first, last = np.flatnonzero(np.r_[True, edge]), np.flatnonzero(np.r_[edge, True])
+                    latest = pivot - start - distance[first] * width
+                    anchor = _span_values(sums, latest, latest - width + 1 + length).view(np.int64)
+                    whole = _span_values(sums, first, last + length).view(np.int64)
+                    parts.append((anchor, whole, np.full(len(first), doc), first + start, last + start, np.full(len(first), pivot)))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts)], _STRETCH)
+
+    return runs
+
+
 def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     """All suffixes in order, induced from the leftmost smaller ones in the order of ``seeds``.
 
@@ -168,8 +201,8 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     return _induce(text, smaller, leftmost[np.argsort(names)])
 
 
-def _repeats(pieces: list[bytes], places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For every string start of the pieces: its piece, offset, hash, and whether it repeats elsewhere.
+def _repeats(pieces: list[bytes], places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every string start of the pieces: its piece, its offset, and whether the string repeats elsewhere.
 
     ``places`` tells where each piece lies in the corpus, as one number.
     """
@@ -194,38 +227,34 @@ def _repeats(pieces: list[bytes], places: np.ndarray, length: int) -> tuple[np.n
     several = np.minimum.reduceat(where, groups) != np.maximum.reduceat(where, groups)
     again = np.zeros(len(starts), bool)
     again[order] = np.repeat(several, np.diff(np.r_[groups, len(order)]))
-    return owner, offset, hashes[starts], again
+    return owner, offset, again
 
 
 def _sort_shards(length: int):
-    """Repeated starts of the stretches of each shard, as runs; of split anchors also the other starts, with hashes."""
-    names = ["doc_id", "start", "stop", "string"]
+    """Runs of repeated string starts among the stretches of each anchor; anchors are sorted by the shard."""
 
     def solve(rows: pa.Table) -> pa.RecordBatch:
-        doc, start, split = (rows[c].to_numpy() for c in ("doc_id", "start", "split"))
+        doc, start = rows["doc_id"].to_numpy(), rows["start"].to_numpy()
         places = np.unique(doc, return_inverse=True)[1].astype(np.int64) * 2**40 + start
-        owner, offset, hashes, again = _repeats(rows["bytes"].to_pylist(), places, length)
+        owner, offset, again = _repeats(rows["bytes"].to_pylist(), places, length)
         at = start[owner] + offset
-        edge = np.r_[True, (owner[1:] != owner[:-1]) | (again[1:] != again[:-1])]
-        first, last = np.flatnonzero(edge & again), np.flatnonzero(np.r_[edge[1:], True] & again)
-        rest = np.flatnonzero(~again & split[owner])
-        string = pa.concat_arrays([pa.nulls(len(first), pa.int64()), pa.array(hashes[rest].view(np.int64))])
-        columns = [doc[owner[np.r_[first, rest]]], at[np.r_[first, rest]], at[np.r_[last, rest]]]
-        return pa.RecordBatch.from_arrays([*map(pa.array, columns), string], names)
+        edge = (owner[1:] != owner[:-1]) | (again[1:] != again[:-1])
+        first, last = np.flatnonzero(np.r_[True, edge] & again), np.flatnonzero(np.r_[edge, True] & again)
+        return pa.RecordBatch.from_arrays([*map(pa.array, (doc[owner[first]], at[first], at[last]))], _PLACE)
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
             if not batch.num_rows:
                 continue
-            anchor, salt = batch["anchor"].to_numpy(), batch["salt"].to_numpy()
-            cuts = np.flatnonzero((anchor[1:] != anchor[:-1]) | (salt[1:] != salt[:-1])) + 1
-            key = None if not held else (held[-1]["anchor"][-1].as_py(), held[-1]["salt"][-1].as_py())
+            anchor = batch["anchor"].to_numpy()
+            cuts = np.flatnonzero(anchor[1:] != anchor[:-1]) + 1
+            key = held[-1]["anchor"][-1].as_py() if held else None
             for at, to in zip([0, *cuts], [*cuts, batch.num_rows]):
-                if size > SHARD_BYTES and key != (anchor[at], salt[at]):
+                if size > SHARD_BYTES and key != anchor[at]:
                     yield solve(pa.Table.from_batches(held))
                     held, size = [], 0
-                part, key = batch.slice(at, to - at), (anchor[at], salt[at])
+                part, key = batch.slice(at, to - at), anchor[at]
                 held.append(part)
                 size += int((part["stop"].to_numpy() - part["start"].to_numpy() + length).sum())
         if held:
@@ -236,48 +265,54 @@ def _sort_shards(length: int):
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of each wanted stretch."""
-    names = ["anchor", "salt", "split", *_PLACE, "bytes"]
-    kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+    names, kinds = ["anchor", *_PLACE, "bytes"], [*[pa.int64()] * 4, pa.binary()]
     for batch in batches:
         for doc, text, wanted in zip(batch["doc_id"].to_pylist(), batch["text"], batch["wanted"]):
             data = text.as_buffer()
-            rows = [(w["anchor"], w["salt"], w["split"], doc, w["start"], w["stop"], data[w["start"] : w["end"]].to_pybytes()) for w in wanted.as_py()]
+            rows = [(w["anchor"], doc, w["start"], w["stop"], data[w["start"] : w["end"]].to_pybytes()) for w in wanted.as_py()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
 
-def repeated_strings(documents: DataFrame, length: int = LEAST_BYTES) -> DataFrame:
-    """Where strings of ``length`` bytes start that also start elsewhere: runs ``start`` to ``stop`` by ``doc_id``."""
-    scratch = Scratch(documents.sparkSession, "suffixes")
-    found = documents.mapInArrow(_stretches(length), "anchor long, stretch long, doc_id long, start long, stop long")
-    found = scratch.save(found, "stretches")
+def _with_texts(documents: DataFrame, stretches: DataFrame, length: int, scratch: Scratch) -> DataFrame:
+    """The documents that hold the given stretches, each with a list of them as ``wanted``."""
+    wanted = F.struct("anchor", "start", "stop", "pivot", (F.col("stop") + length).alias("end"))
+    wanted = scratch.save(stretches.groupBy("doc_id").agg(F.collect_list(wanted).alias("wanted")), "wanted")
+    return documents.join(bounded_broadcast(wanted), "doc_id").select("doc_id", "text", "wanted")
+
+
+def _repeats_by_anchor(documents: DataFrame, found: DataFrame, length: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Repeated starts among the stretches of each anchor, and the stretches of anchors that have too many."""
     anchors = found.groupBy("anchor").agg(F.count("*").alias("_times")).where("_times > 1").select("anchor")
     shared = scratch.save(found.join(anchors, "anchor"), "shared")
     scratch.drop(found)
-    classes = shared.groupBy("anchor", "stretch").agg(F.count("*").alias("times"), F.min(F.struct(*_PLACE)).alias("first"))
+    classes = shared.groupBy("anchor", "stretch").agg(F.count("*").alias("times"), F.min(F.struct(*_PLACE, "pivot")).alias("first"))
     classes = scratch.save(classes, "classes")
     copies = shared.join(classes.where("times > 1").select("anchor", "stretch"), ["anchor", "stretch"]).select(*_PLACE)
 
-    # Anchors with different stretches around them: one of each goes to a shard.
+    # Anchors with different stretches around them: one of each is compared with the others.
     variants = classes.groupBy("anchor").agg(F.count("*").alias("variants")).where("variants > 1")
-    parts = F.ceil(F.col("variants") / MOST_STRETCHES)
-    wanted = classes.join(variants, "anchor").select(
-        "first.doc_id",
-        F.struct(
-            "anchor", F.pmod(F.xxhash64("stretch"), parts).alias("salt"), (parts > 1).alias("split"), "first.start", "first.stop",
-            (F.col("first.stop") + length).alias("end"),
-        ).alias("wanted"),
+    different = scratch.save(classes.join(variants, "anchor").select("anchor", "variants", "first.*"), "different")
+    few = different.where(F.col("variants") <= MOST_STRETCHES)
+    cut = _with_texts(documents, few, length, scratch).mapInArrow(
+        _cut_out, "anchor long, doc_id long, start long, stop long, bytes binary"
     )
-    wanted = scratch.save(wanted.groupBy("doc_id").agg(F.collect_list("wanted").alias("wanted")), "wanted")
-    cut = documents.join(bounded_broadcast(wanted), "doc_id").select("doc_id", "text", "wanted").mapInArrow(
-        _cut_out, "anchor long, salt long, split boolean, doc_id long, start long, stop long, bytes binary"
-    )
-    shards = cut.repartition("anchor", "salt").sortWithinPartitions("anchor", "salt")
-    solved = scratch.save(shards.mapInArrow(_sort_shards(length), "doc_id long, start long, stop long, string long"), "solved")
-    # Strings of split anchors that had no partner in their own shard may have one in another.
-    loose = solved.where("string IS NOT NULL")
-    several = loose.groupBy("string").agg(F.count("*").alias("_times")).where("_times > 1").select("string")
-    across = loose.join(several, "string").select(*_PLACE)
-    return copies.unionByName(solved.where("string IS NULL").select(*_PLACE)).unionByName(across)
+    shards = cut.repartition("anchor").sortWithinPartitions("anchor")
+    solved = scratch.save(shards.mapInArrow(_sort_shards(length), "doc_id long, start long, stop long"), "solved")
+    return copies.unionByName(solved), different.where(F.col("variants") > MOST_STRETCHES)
+
+
+def repeated_strings(documents: DataFrame, length: int = LEAST_BYTES) -> DataFrame:
+    """Where strings of ``length`` bytes start that also start elsewhere: runs ``start`` to ``stop`` by ``doc_id``."""
+    scratch = Scratch(documents.sparkSession, "suffixes")
+    found = scratch.save(documents.mapInArrow(_stretches(length), _STRETCH_TYPES), "stretches")
+    repeats, crowded = _repeats_by_anchor(documents, found, length, scratch)
+    for width in FINER_STARTS:
+        if crowded.isEmpty():
+            break
+        finer = _with_texts(documents, crowded, length, scratch).mapInArrow(_finer_stretches(length, width), _STRETCH_TYPES)
+        more, crowded = _repeats_by_anchor(documents, scratch.save(finer, "finer"), length, scratch)
+        repeats = repeats.unionByName(more)
+    return repeats
 
 
 def _remove(length: int):

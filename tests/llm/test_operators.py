@@ -179,7 +179,7 @@ def test_suffix_array_order():
 
 @pytest.mark.parametrize("most", [1000, 2])
 def test_repeated_strings_go_everywhere(spark, empty, monkeypatch, most):
-    monkeypatch.setattr(suffix_dedup, "MOST_STRETCHES", most)  # 2: the anchor's stretches are split between shards
+    monkeypatch.setattr(suffix_dedup, "MOST_STRETCHES", most)  # 2: the anchor's stretches are cut finer
     shared = " ".join(prose(8, 90))[:450]
     texts = {k: f"{' '.join(prose(200 + k, 60))}{k}é{shared}é{k}{' '.join(prose(300 + k, 60))}" for k in range(6)} | {10: "short", 11: None, 12: shared[:399]}
     found = {r["doc_id"]: r for r in suffix_dedup.without_repeated_strings(documents(spark, texts)).collect()}
@@ -188,3 +188,24 @@ def test_repeated_strings_go_everywhere(spark, empty, monkeypatch, most):
         assert found[k]["kept"].decode() == texts[k].replace(f"é{shared}é", "") and found[k]["n_spans"] == 1
     assert found[10]["n_removed"] == found[11]["n_bytes"] == found[12]["n_removed"] == 0
     assert suffix_dedup.without_repeated_strings(empty).count() == 0
+
+
+@pytest.mark.parametrize("most", [1000, 2])
+def test_repeated_strings_equal_brute_force(spark, monkeypatch, most):
+    """Passages cut at many places, so that some strings recur only in part of an anchor's surroundings."""
+    monkeypatch.setattr(suffix_dedup, "MOST_STRETCHES", most)
+    length, draw = 60, random.Random(3)
+    passages = [" ".join(prose(400 + k, 40)) for k in range(2)] + ["ab" * 90]
+    texts = {}
+    for k in range(40):
+        parts = []
+        for _ in range(3):
+            passage = draw.choice(passages)
+            start = draw.randrange(60)
+            parts += [passage[start : start + draw.randint(50, 120)], " ".join(prose(draw.randrange(10**6), 5))]
+        texts[k] = "".join(parts)
+    times = collections.Counter(t[s : s + length] for t in texts.values() for s in range(len(t) - length + 1))
+    found = {r["doc_id"]: r["kept"].decode() for r in suffix_dedup.without_repeated_strings(documents(spark, texts), length).collect()}
+    for k, text in texts.items():
+        gone = {at for s in range(len(text) - length + 1) if times[text[s : s + length]] > 1 for at in range(s, s + length)}
+        assert found[k] == "".join(c for at, c in enumerate(text) if at not in gone)
