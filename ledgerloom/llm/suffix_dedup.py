@@ -33,7 +33,7 @@ from ledgerloom.operators.joins import bounded_broadcast
 from ledgerloom.sources.scratch import Scratch
 
 LEAST_BYTES = 400
-ANCHOR_BYTES = 16
+ANCHOR_BYTES = 48  # longer than common phrases, which would bring unrelated texts to one shard
 _STEP = 1 << 17  # bytes whose string starts are looked at together
 SHARD_BYTES = 1 << 20
 MOST_STRETCHES = 1000  # different ones of an anchor in a shard; those of other anchors are cut finer
