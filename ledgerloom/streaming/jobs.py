@@ -24,7 +24,7 @@ from ledgerloom.plans.ingest import classify_export, export_rows, parse_export,
 from ledgerloom.schemas import TRANSACTIONS
 
 
-def read_landing(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
+def read_landing(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1000) -> DataFrame:
     """A file stream over the Parquet files landing in ``path``, oldest first."""
     return (
         spark.readStream.schema(schema)
@@ -155,61 +155,88 @@ def compact_ledger(spark: SparkSession, base: DataFrame, changes_path: str, outp
     )
 
 
-def export_hourly_counts(lines: DataFrame, checkpoint: str, output: str, lateness: str = "6 hours"):
-    """Hourly counts of exported transactions by block time, dropping lines that arrive late.
+# How far an exported line's block time may trail the newest one seen.  Exports fill gaps anywhere in the
+# ledger's history, so this spans years, not hours.
+EXPORT_LATENESS_DAYS = 1000
 
-    The event time is the block timestamp; the watermark trails the latest
-    event time seen by ``lateness``.  An hour is written once the watermark
-    passes its end, and lines for hours already closed are dropped.
+
+def export_hourly_counts(lines: DataFrame, checkpoint: str, output: str, lateness_days: float = EXPORT_LATENESS_DAYS):
+    """Hourly counts of exported transactions by block time, with lines that arrive too late set apart.
+
+    A line is late if its hour ended more than ``lateness_days`` before the
+    newest block time of earlier batches.  Every valid line with a block time
+    is either counted or kept in the table of late lines.  Each batch writes
+    its own counts, late lines and newest time, so a replay changes nothing and
+    no hour stays open when a run ends; ``hourly_counts`` adds the counts up.
     """
-    rows = parse_export(lines, keep=()).where(F.col("block_timestamp").isNotNull())
-    timed = rows.select(F.timestamp_seconds("block_timestamp").alias("event_time"))
-    counts = (
-        timed.withWatermark("event_time", lateness)
-        .groupBy(F.window("event_time", "1 hour"))
-        .agg(F.count(F.lit(1)).alias("tx_count"))
-        .select(F.col("window.start").alias("hour_start"), F.col("window.end").alias("hour_end"), "tx_count")
-    )
+    rows = parse_export(lines, keep=("file_name", "line_no")).where(F.col("block_timestamp").isNotNull())
+    rows = rows.select("file_name", "line_no", "block_timestamp")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _overwrite_batch(batch, output, batch_id)
+        newest = F.lit(None).cast("long")
+        if batch_id:
+            before = batch.sparkSession.read.schema("newest long").parquet(f"{output}/newest/batch={batch_id - 1:012d}")
+            newest = F.lit(before.first()["newest"]).cast("long")
+        hour = F.floor(F.col("block_timestamp") / 3600) * 3600
+        late = F.coalesce(hour + 3600 < newest - int(lateness_days * 86400), F.lit(False))
+        batch = batch.persist()
+        try:
+            counts = batch.where(~late).groupBy(hour.alias("hour")).agg(F.count(F.lit(1)).alias("tx_count"))
+            _overwrite_batch(counts, f"{output}/hours", batch_id)
+            _overwrite_batch(batch.where(late), f"{output}/late", batch_id)
+            latest = F.greatest(F.max("block_timestamp"), newest).alias("newest")
+            _overwrite_batch(batch.agg(latest), f"{output}/newest", batch_id)
+        finally:
+            batch.unpersist()
+
+    return rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+
+
+def hourly_counts(spark: SparkSession, output: str) -> DataFrame:
+    """The counts that ``export_hourly_counts`` wrote, one row per hour."""
+    parts = spark.read.schema("hour long, tx_count long").parquet(f"{output}/hours/batch=*")
+    totals = parts.groupBy("hour").agg(F.sum("tx_count").alias("tx_count"))
+    return totals.select(
+        F.timestamp_seconds("hour").alias("hour_start"), F.timestamp_seconds(F.col("hour") + 3600).alias("hour_end"), "tx_count"
+    )
+
 
-    return counts.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
+def late_lines(spark: SparkSession, output: str) -> DataFrame:
+    """The lines that ``export_hourly_counts`` found too late to count."""
+    return spark.read.schema("file_name string, line_no long, block_timestamp long").parquet(f"{output}/late/batch=*")
 
 
 ALERT_SCHEMA = "address string, hour_start long, calls long, trailing_hourly_mean double"
-_STATE_SCHEMA = "first long, hours array<long>, counts array<long>, alerted array<long>"
+_STATE_SCHEMA = "hours array<long>, counts array<long>, alerted array<long>"
 _EMPTY_ALERTS = {"address": [], "hour_start": [], "calls": [], "trailing_hourly_mean": []}
 
 
-def _alert_on_bursts(factor: float, window_hours: int):
+def _alert_on_bursts(factor: float, window_hours: int, least_calls: int):
     def update(key, batches, state):
         if state.hasTimedOut:
             # The contract has been idle past two windows: forget it.
             state.remove()
             yield pd.DataFrame(_EMPTY_ALERTS)
             return
-        first, counts, alerted = None, {}, set()
+        counts, alerted = {}, set()
         if state.exists:
-            first, h, c, a = state.get
+            h, c, a = state.get
             counts = dict(zip(h, c))
             alerted = set(a)
         for pdf in batches:
             for hour, n in pdf.groupby("hour")["n"].sum().items():
                 counts[int(hour)] = counts.get(int(hour), 0) + int(n)
         latest = max(counts) if counts else 0
-        first = min([first, *counts]) if first is not None else min(counts)
         out = []
         for hour in sorted(counts):
-            # An hour is judged only once a full trailing window has been observed.
-            if hour in alerted or hour - first < window_hours:
+            if hour in alerted or counts[hour] < least_calls:
                 continue
             trailing = sum(counts.get(hour - i, 0) for i in range(1, window_hours + 1)) / window_hours
-            if trailing > 0 and counts[hour] > factor * trailing:
+            if counts[hour] > factor * trailing:
                 alerted.add(hour)
                 out.append((key[0], hour * 3600, counts[hour], trailing))
         keep = {h: n for h, n in counts.items() if h > latest - 2 * window_hours}
-        state.update((first, list(keep), [keep[h] for h in keep], [a for a in alerted if a in keep]))
+        state.update((list(keep), [keep[h] for h in keep], [a for a in alerted if a in keep]))
         expire_ms = (latest + 2 * window_hours) * 3600 * 1000
         state.setTimeoutTimestamp(max(expire_ms, state.getCurrentWatermarkMs() + 1))
         yield pd.DataFrame(out, columns=["address", "hour_start", "calls", "trailing_hourly_mean"])
@@ -239,12 +266,14 @@ def contract_call_alerts(
     factor: float = 10.0,
     window_hours: int = 24,
     lateness: str = "1 day",
+    least_calls: int = 10,
 ):
     """Flag contracts whose calls in an hour exceed ``factor`` times their trailing hourly mean.
 
     The trailing mean is the calls of the previous ``window_hours`` hours
-    divided by their number; a contract is judged only after it has been
-    observed for a full window.  Per-contract hourly counts are kept in
+    divided by their number; hours without calls, or before the stream began,
+    count as zero, so a quiet or new contract's burst is flagged too.  An hour
+    with fewer than ``least_calls`` calls is never flagged.  Per-contract hourly counts are kept in
     streaming state, trimmed to the last two windows, and a contract idle
     for two windows past the event-time watermark is dropped from state, so
     state grows with the active contracts, not with history.  Each hour is
@@ -253,6 +282,7 @@ def contract_call_alerts(
     """
     listed = contracts.where(F.col("address").isNotNull()).select(F.col("address").alias("_c")).distinct()
     calls = tx.where(F.col("to_address").isNotNull() & F.col("block_timestamp").isNotNull())
+    listed = bounded_broadcast(listed, bound=contracts)
     calls = calls.join(listed, calls["to_address"] == listed["_c"], "left_semi").select(
         F.col("to_address").alias("address"),
         F.floor(F.col("block_timestamp") / 3600).cast("long").alias("hour"),
@@ -266,7 +296,7 @@ def contract_call_alerts(
         counted.withWatermark("event_time", lateness)
         .groupBy("address")
         .applyInPandasWithState(
-            _alert_on_bursts(factor, window_hours), ALERT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+            _alert_on_bursts(factor, window_hours, least_calls), ALERT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
         )
     )
 
