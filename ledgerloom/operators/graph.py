@@ -64,7 +64,7 @@ def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-8,
+    tolerance: float = 1e-7,
     max_rounds: int = 500,
 ) -> DataFrame:
     """PageRank of weighted directed edges (columns ``src``, ``dst``, ``weight``).

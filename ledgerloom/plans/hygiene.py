@@ -148,9 +148,8 @@ def ledger_quality_report(tx: DataFrame, blocks: DataFrame, contracts: DataFrame
     """Counts of each kind of dirty row, one row per check, with the table's row count.
 
     NULL and spelling checks are one global aggregate per table.  Repeated
-    rows are found without shuffling whole rows: only hashes are shuffled
-    to count rows per hash, and only the rows of hashes seen more than once
-    are compared column by column (equal rows share a hash).
+    rows are found without shuffling whole rows: each row is reduced to its
+    hash and a digest of all its columns.
     """
     nullable = ["block_number", "from_address", "to_address", "value", "gas", "gas_price", "block_timestamp"]
     basic = tx.agg(
@@ -160,22 +159,17 @@ def ledger_quality_report(tx: DataFrame, blocks: DataFrame, contracts: DataFrame
             "tx_address_not_lowercase_hex"
         ),
     )
-    per_hash = tx.groupBy("hash").agg(F.count(F.lit(1)).alias("_n"))
-    hashes = per_hash.agg(
-        F.count("hash").alias("_hashes"),
-        F.count(F.when(F.col("_n") == 1, 1)).alias("_single"),
-    )
-    repeated = per_hash.where(F.col("_n") > 1).select("hash")
-    multi_rows = tx.join(repeated, tx["hash"].eqNullSafe(repeated["hash"]), "left_semi")
-    distinct_multi = multi_rows.distinct().agg(F.count(F.lit(1)).alias("_distinct_multi"))
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*tx.columns)), 256))
+    distinct_rows = tx.select("hash", digest.alias("_digest")).distinct()
+    per_hash = distinct_rows.groupBy("hash").agg(F.count(F.lit(1)).alias("_rows"))
+    hashes = per_hash.agg(F.count("hash").alias("_hashes"), F.coalesce(F.sum("_rows"), F.lit(0)).alias("_distinct"))
     one = F.lit(1)
     tx_stats = (
         basic.withColumn("_k", one)
         .join(hashes.withColumn("_k", one), "_k")
-        .join(distinct_multi.withColumn("_k", one), "_k")
         .select(
             "*",
-            (F.col("total_rows") - F.col("_single") - F.col("_distinct_multi")).alias("tx_repeated_rows"),
+            (F.col("total_rows") - F.col("_distinct")).alias("tx_repeated_rows"),
             (F.col("total_rows") - F.col("_hashes")).alias("tx_repeated_hash"),
         )
     )

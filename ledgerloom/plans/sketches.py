@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.time import month_label, month_label_of, month_start
 from ledgerloom.operators.ranking import order_small
 from ledgerloom.plans.hygiene import dedupe_transactions
 
-# Counters kept per task by the frequent-items summary; the estimate of any
-# count is low by at most N / (COUNTERS + 1).
-COUNTERS = 2000
+# Items the frequent-items sketch follows; a count's estimate is off by at most 3.5 / COUNTERS of all rows.
+COUNTERS = 10_000
 
 
 def approx_distinct_senders_monthly(tx: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -24,40 +24,19 @@ def approx_distinct_senders_monthly(tx: DataFrame, rsd: float = 0.01) -> DataFra
     return order_small(out, "month_start").select(month_label_of("month_start").alias("month"), "senders_estimate")
 
 
-def _frequent_items(counters: int):
-    """Per-task Misra-Gries summary over Arrow batches of one key column."""
-
-    def summarise(batches):
-        kept = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            keys = batch["key"].dropna()
-            total += len(keys)
-            kept = kept.add(keys.value_counts(), fill_value=0).astype("int64")
-            if len(kept) > counters:
-                cut = kept.nlargest(counters + 1).iloc[-1]
-                kept = kept[kept > cut] - cut
-        out = pd.DataFrame({"key": kept.index.astype(object), "count": kept.to_numpy(dtype="int64"), "total": 0})
-        yield pd.concat([out, pd.DataFrame({"key": [None], "count": [0], "total": [total]})], ignore_index=True)
-
-    return summarise
-
-
 def heavy_hitter_recipients(tx: DataFrame, share: float = 0.01, counters: int = COUNTERS) -> DataFrame:
-    """Recipients taking at least ``share`` of all rows with a recipient, in one pass.
+    """Recipients that take at least ``share`` of all transactions, with estimated counts.
 
-    Each task keeps a bounded frequent-items (Misra-Gries) summary of its
-    recipients; the summaries, at most ``counters`` rows per task, are merged
-    by summing.  Every address at or above ``share`` is returned, none below
-    half of it, and each estimate is low by at most N / (counters + 1).
+    One pass with a frequent-items sketch of bounded size per task.  Every
+    address at or above ``share`` is returned and none below half of it, as long
+    as the sketch's error is under a quarter of ``share``.
     """
-    keys = tx.select(F.col("to_address").alias("key"))
-    summaries = keys.mapInPandas(_frequent_items(counters), "key string, count long, total long")
-    merged = summaries.groupBy("key").agg(F.sum("count").alias("est_count"), F.sum("total").alias("_total"))
-    n = F.sum("_total").over(Window.partitionBy())
-    with_n = merged.withColumn("_n", n)
-    out = with_n.where(F.col("key").isNotNull() & (F.col("est_count") >= F.lit(share / 2) * F.col("_n")))
-    return order_small(out, F.desc("est_count"), "key").select(F.col("key").alias("to_address"), F.col("est_count").cast("long"))
+    most = min(counters, math.ceil(2 / share))  # no more addresses can reach half the share
+    rows = tx.where(F.col("to_address").isNotNull())
+    summary = rows.agg(F.expr(f"approx_top_k(to_address, {most}, {counters})").alias("top"), F.count(F.lit(1)).alias("n"))
+    found = summary.select("n", F.inline("top").alias("to_address", "est_count"))
+    found = found.where(F.col("est_count") >= F.lit(0.75 * share) * F.col("n"))
+    return order_small(found, F.desc("est_count"), "to_address").select("to_address", F.col("est_count").cast("long"))
 
 
 def sample_transactions_by_month(tx: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
