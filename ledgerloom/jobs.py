@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerloom import counts
 from ledgerloom.functions.time import month_start_of_label
 from ledgerloom.operators.ranking import order_small
 from ledgerloom.plans import (
@@ -28,12 +29,13 @@ from ledgerloom.plans import (
     graph,
     hygiene,
     ingest,
+    receipts,
     report,
     sketches,
     values,
 )
 from ledgerloom.schemas import TRANSACTIONS
-from ledgerloom.sources.results import new_run_id, read_result, results_root, write_result
+from ledgerloom.sources.results import new_run_id, read_result, result_path, results_root, write_result
 from ledgerloom.sources.tables import read_table
 
 
@@ -317,14 +319,14 @@ def run_all_analyses(spark: SparkSession, root: str) -> DataFrame:
     grains = fraud.scam_takings_three_grains(tx, scm).persist()
     try:
         run_id, out_root = new_run_id(), results_root(spark)
-        counts = []
+        sizes = []
         for name, df in published_analyses(spark, root, basis, grains).items():
             path = write_result(df, out_root, name, run_id)
-            counts.append((name, read_result(spark, path, df.schema).count()))
+            sizes.append((name, read_result(spark, path, df.schema).count()))
     finally:
         basis.unpersist()
         grains.unpersist()
-    return spark.createDataFrame(counts, "analysis string, rows bigint")
+    return spark.createDataFrame(sizes, "analysis string, rows bigint")
 
 
 def dedupe_transactions(spark: SparkSession, root: str) -> DataFrame:
@@ -374,7 +376,7 @@ def partition_transactions_by_month(spark: SparkSession, root: str) -> DataFrame
     partition later prunes every other month's files.
     """
     path = write_result(
-        hygiene.with_month_partition(_tx(spark, root)),
+        hygiene.with_month_partition(_tx(spark, root)).hint("rebalance", "month_start"),  # few files a month
         results_root(spark),
         "transactions_by_month",
         new_run_id(),
@@ -455,17 +457,13 @@ def upsert_export_into_transactions(spark: SparkSession, root: str) -> DataFrame
 def incremental_monthly_counts(spark: SparkSession, root: str) -> DataFrame:
     """Monthly counts of the merged ledger, updated from the export.
 
-    The counts of the ledger before the export are kept as a table; the
-    export only moves the counts of the hashes it touches.
+    Starts a state from the ledger and applies the export to it; to go on from
+    an earlier run's state, call ``ledgerloom.counts.apply_export``.
     """
-    tx = _tx(spark, root)
     run_id = new_run_id()
-    previous_rows = hygiene.dedupe_transactions(tx, all_columns=True).select("hash", "block_timestamp")
-    state = write_result(
-        ingest.monthly_counts(previous_rows), results_root(spark), "monthly_counts_state", run_id, format="parquet"
-    )
-    previous_counts = spark.read.schema("month_start date, tx_count bigint").parquet(state)
-    return ingest.apply_export_to_counts(previous_counts, previous_rows, _parsed_export(spark, root, run_id))
+    state = counts.start_counts(_tx(spark, root), result_path(results_root(spark), run_id, "counts_before"))
+    state = counts.apply_export(state, _parsed_export(spark, root, run_id), result_path(results_root(spark), run_id, "counts_after"))
+    return counts.monthly(spark, state)
 
 
 def top_senders_by_value(spark: SparkSession, root: str) -> DataFrame:
@@ -634,3 +632,35 @@ def monthly_top_gas_guzzlers(spark: SparkSession, root: str) -> DataFrame:
 def block_overhead_bits_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Removable hex-column bits per month of block time."""
     return blocks.block_overhead_bits_monthly(_blocks(spark, root))
+
+
+def _receipts(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "eth_receipts")
+
+
+def contract_gas_used_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Gas really used per contract and month."""
+    return receipts.contract_gas_used_monthly(_tx(spark, root), _contracts(spark, root), _receipts(spark, root))
+
+
+def miner_fee_income_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Fees each miner earned per month, from gas used."""
+    return receipts.miner_fee_income_monthly(_tx(spark, root), _receipts(spark, root), _blocks(spark, root))
+
+
+def erc20_transfer_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Token transfers decoded from call data, written as a table."""
+    transfers = receipts.erc20_transfers(_tx(spark, root), _contracts(spark, root), _receipts(spark, root))
+    path = write_result(transfers, results_root(spark), "erc20_transfers", new_run_id(), format="parquet")
+    return spark.read.schema(transfers.schema).parquet(path)
+
+
+def scam_takings_around_offline(spark: SparkSession, root: str) -> DataFrame:
+    """Scam takings by thirty-day span before and after a report went offline or inactive."""
+    changes = read_table(spark, root, "scam_status_changes")
+    return fraud.scam_takings_around_offline(_tx(spark, root), _scams(spark, root), changes)
+
+
+def sender_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each month's new senders still sending in later months."""
+    return addresses.sender_cohort_retention(_tx(spark, root))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.joins import join_contract_calls
+
 FEATURES = [
     "log_in",
     "log_senders",
@@ -44,19 +46,20 @@ def address_features(tx: DataFrame, contracts: DataFrame | None = None) -> DataF
         F.max("block_timestamp").alias("last_in"),
     )
     out_rows = tx.where(F.col("from_address").isNotNull())
-    if contracts is not None:
-        listed = contracts.where(F.col("address").isNotNull()).select(F.col("address").alias("_c"), F.lit(1.0).alias("_is_c")).distinct()
-        out_rows = out_rows.join(listed, out_rows["to_address"] == listed["_c"], "left")
-    else:
-        out_rows = out_rows.withColumn("_is_c", F.lit(None).cast("double"))
     outgoing = out_rows.groupBy(F.col("from_address").alias("address")).agg(
         F.count(F.lit(1)).alias("n_out"),
         F.countDistinct("to_address").alias("recipients"),
         F.avg(F.col("value").cast("double")).alias("mean_out_value"),
-        F.avg(F.coalesce("_is_c", F.lit(0.0))).alias("contract_call_share"),
         F.min("block_timestamp").alias("first_out"),
         F.max("block_timestamp").alias("last_out"),
     )
+    if contracts is None:
+        outgoing = outgoing.withColumn("calls", F.lit(0))
+    else:
+        # Counted per pair first, so that a busy contract meets the list once per sender.
+        pairs = out_rows.groupBy("from_address", "to_address").agg(F.count(F.lit(1)).alias("_n"))
+        calls = join_contract_calls(pairs, contracts).groupBy(F.col("from_address").alias("address")).agg(F.sum("_n").alias("calls"))
+        outgoing = outgoing.join(calls, "address", "left")
     both = incoming.join(outgoing, "address", "full")
     first = F.least("first_in", "first_out")
     last = F.greatest("last_in", "last_out")
@@ -74,6 +77,6 @@ def address_features(tx: DataFrame, contracts: DataFrame | None = None) -> DataF
         _log(F.col("n_out")).alias("log_out"),
         _log(F.col("recipients")).alias("log_recipients"),
         _log(F.col("mean_out_value") / 1e18).alias("log_mean_out_value"),
-        F.coalesce("contract_call_share", F.lit(0.0)).alias("contract_call_share"),
+        F.coalesce(F.col("calls") / F.col("n_out"), F.lit(0.0)).alias("contract_call_share"),
         (F.coalesce(last - first, F.lit(0)) / 86400.0).alias("active_days"),
     )

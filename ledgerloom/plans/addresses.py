@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.numeric import wei_sum
+from ledgerloom.functions.time import month_label_of, month_start
 from ledgerloom.operators.ranking import order_small, top_k_ranked
 
 SESSION_GAP_SECONDS = 1800
@@ -117,3 +118,25 @@ def sender_sessions(tx: DataFrame, gap: int = SESSION_GAP_SECONDS, day_seconds:
         F.sum("_v").alias("total_value"),
     )
     return out.select("from_address", "session_start", "session_end", "tx_count", "total_value")
+
+
+def sender_cohort_retention(tx: DataFrame) -> DataFrame:
+    """How many of each month's new senders sent again in later months.
+
+    A sender belongs to the month of its first transaction.  Months are
+    gathered per sender, of which there are at most as many as the ledger has.
+    """
+    rows = tx.where("from_address IS NOT NULL AND block_timestamp IS NOT NULL")
+    months = rows.groupBy("from_address").agg(F.collect_set(month_start("block_timestamp")).alias("months"))
+    active = months.select(F.array_min("months").alias("cohort"), F.explode("months").alias("month"))
+    counts = active.groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("active_senders"))
+    # All of a cohort send in its first month.
+    size = F.max(F.when(F.col("cohort") == F.col("month"), F.col("active_senders"))).over(Window.partitionBy("cohort"))
+    return counts.withColumn("cohort_size", size).select(
+        month_label_of("cohort").alias("cohort"),
+        month_label_of("month").alias("month"),
+        F.months_between("month", "cohort").cast("int").alias("months_since"),
+        "cohort_size",
+        "active_senders",
+        (F.col("active_senders") / F.col("cohort_size")).alias("retention"),
+    )

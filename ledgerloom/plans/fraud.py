@@ -284,6 +284,24 @@ def scam_outflows_monthly(tx: DataFrame, scams: DataFrame) -> DataFrame:
     )
 
 
+def scam_takings_around_offline(tx: DataFrame, scams: DataFrame, changes: DataFrame, days: int = 30) -> DataFrame:
+    """Scam takings per category and span of ``days`` before or after a report first went away.
+
+    Period 0 starts when the report's status first became 'Offline' or
+    'Inactive', period -1 ends there.  Reports that never did are left out.
+    A payment credits every distinct report row that lists its recipient.
+    """
+    gone = changes.where(F.col("status").isin("Offline", "Inactive") & F.col("changed_at").isNotNull())
+    gone = gone.groupBy("id").agg(F.min("changed_at").alias("offline_at"))
+    listed = bounded_broadcast(_listed(scams, ["id", "category", "status"]).join(gone, "id"))
+    rows = tx.where("value IS NOT NULL AND gas_price IS NOT NULL AND block_timestamp IS NOT NULL")
+    credited = rows.select("to_address", "value", "block_timestamp").join(listed, F.col("to_address") == F.col("_scam_address"))
+    period = F.floor((F.col("block_timestamp") - F.col("offline_at")) / (86400 * days)).alias("period")
+    return credited.groupBy("category", period).agg(
+        F.count(F.lit(1)).alias("payments"), F.countDistinct("id").alias("reports"), wei_sum("value").alias("total_value")
+    )
+
+
 def top_self_transfers(tx: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` addresses that sent the most wei to themselves (self-transfers only)."""
     rows = filter_self_transfers(tx).where(F.col("value").isNotNull())

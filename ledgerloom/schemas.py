@@ -89,6 +89,24 @@ EXPORT_LINES = T.StructType(
     ]
 )
 
+RECEIPTS = T.StructType(
+    [
+        T.StructField("transaction_hash", T.StringType()),
+        T.StructField("block_number", T.LongType()),
+        T.StructField("transaction_index", T.LongType()),
+        T.StructField("gas_used", T.LongType()),
+        T.StructField("status", T.IntegerType()),
+    ]
+)
+
+STATUS_CHANGES = T.StructType(
+    [
+        T.StructField("id", T.LongType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("changed_at", T.LongType()),
+    ]
+)
+
 # Table name -> schema, for the columnar copies of the ledger.
 TABLES = {
     "eth_transactions": TRANSACTIONS,
@@ -96,6 +114,8 @@ TABLES = {
     "eth_contracts": CONTRACTS,
     "scam_reports": SCAMS,
     "tx_export_lines": EXPORT_LINES,
+    "eth_receipts": RECEIPTS,
+    "scam_status_changes": STATUS_CHANGES,
 }
 
 # The four tables exported as comma-separated text, by the short names the

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-LEDGER_TABLES = ("eth_transactions", "eth_blocks", "eth_contracts", "scam_reports", "tx_export_lines")
+LEDGER_TABLES = ("eth_transactions", "eth_blocks", "eth_contracts", "scam_reports", "tx_export_lines", "eth_receipts", "scam_status_changes")
 
 
 def duck(root: str, sql: str) -> tuple[list[str], list[tuple]]:
