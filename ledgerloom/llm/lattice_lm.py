@@ -35,17 +35,20 @@ class Pieces:
     """A vocabulary of byte strings with log probabilities, looked up by hash."""
 
     def __init__(self, pieces: list[bytes], log_p: np.ndarray):
-        hashes = np.zeros(len(pieces), np.uint64)
+        hashes, beginnings = np.zeros(len(pieces), np.uint64), set()
         for k, piece in enumerate(pieces):
             value = 0
             for byte in piece:
                 value = (value * int(_BASE) + byte + 1) % 2**64
+                beginnings.add(value >> 42)
             hashes[k] = value
         order = np.argsort(hashes)
         self.hashes, self.log_p = hashes[order], log_p[order]
         self.longest = max(map(len, pieces))
         self.seen = np.zeros(1 << 20, bool)
         self.seen[(hashes >> np.uint64(44)).astype(np.int64)] = True
+        self.begun = np.zeros(1 << 22, bool)  # spans that no piece begins with aren't made longer
+        self.begun[list(beginnings)] = True
 
     @classmethod
     def load(cls, model_file: str) -> Pieces:
@@ -69,14 +72,18 @@ class Pieces:
     def _arcs(self, words: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """Start, end, words and pieces for every span that is a piece; ``words`` has a row of bytes each."""
         for start in range(words.shape[1]):
-            value = np.zeros(len(words), np.uint64)
+            on, value = np.arange(len(words)), np.zeros(len(words), np.uint64)
             for end in range(start + 1, min(words.shape[1], start + self.longest) + 1):
-                value = value * _BASE + words[:, end - 1] + np.uint64(1)
-                rows = np.flatnonzero(self.seen[(value >> np.uint64(44)).astype(np.int64)])
-                at = np.minimum(np.searchsorted(self.hashes, value[rows]), len(self.hashes) - 1)
-                real = self.hashes[at] == value[rows]
+                value = value * _BASE + words[on, end - 1] + np.uint64(1)
+                begun = self.begun[(value >> np.uint64(42)).astype(np.int64)]
+                on, value = on[begun], value[begun]
+                if not len(on):
+                    break
+                maybe = np.flatnonzero(self.seen[(value >> np.uint64(44)).astype(np.int64)])
+                at = np.minimum(np.searchsorted(self.hashes, value[maybe]), len(self.hashes) - 1)
+                real = self.hashes[at] == value[maybe]
                 if real.any():
-                    yield start, end, rows[real], at[real]
+                    yield start, end, on[maybe[real]], at[real]
 
     def forward(self, words: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Log probability of each word, all segmentations together.
