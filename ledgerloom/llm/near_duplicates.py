@@ -11,6 +11,11 @@ each text has a fixed number of neighbours per tree however large its group.
 Neighbours are candidates only.  A link needs the full shingle sets to
 overlap enough.  Sets are compared in passes, best candidates of each group
 first, so that later passes skip candidates whose texts are already joined.
+
+Where more texts share the least depth than a text has neighbours, a text may
+be linked with one that stands further off.  Such a crowd is compared in full,
+apart from texts that are joined by then: it is cut into units of bounded
+size, and each unit counts the overlaps of its texts in one go.
 """
 
 from __future__ import annotations
@@ -34,6 +39,7 @@ TREES = 12
 LEVELS = 8
 LEAST_LEVELS = 3  # a pair at the threshold shares these in one of the trees with probability 0.99999
 NEIGHBOURS = 2
+UNIT_TEXTS, UNIT_SHINGLES = 1024, 1 << 20  # on either side of a unit, about
 PASSES = (1, 8, None)  # candidates compared per group in each pass; None: all that are left
 
 _random = np.random.Generator(np.random.PCG64(5))
@@ -175,6 +181,78 @@ def _confirmed_groups(pairs: DataFrame, sets: DataFrame, percent: int, scratch:
     return labels
 
 
+def _units(texts: DataFrame, labels: DataFrame, scratch: Scratch) -> DataFrame:
+    """The crowds that aren't one group yet, dealt into units: who meets whom.
+
+    Texts outside the largest group of a crowd are its guests.  They meet all
+    texts of the crowd: each unit has a part of the guests and a part of all.
+    """
+    width, crowd = 4 * LEVELS, ["tree", "top"]
+    named = texts.join(labels, "id", "left").select("id", "n_shingles", "signature", F.coalesce("label", "id").alias("group"))
+    trees = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
+    members = named.select("id", "n_shingles", "group", "signature", trees).withColumn(
+        "top", F.expr(f"substring(signature, tree * {width} + 1, {4 * LEAST_LEVELS})")
+    ).drop("signature")
+    groups = members.groupBy(*crowd, "group").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"))
+    crowds = groups.groupBy(*crowd).agg(
+        F.max(F.struct("n", "size", "group")).alias("most"), F.sum("n").alias("n"), F.sum("size").alias("size")
+    ).where(f"n > {NEIGHBOURS + 1} AND most.n < n")
+    parts = lambda n, size: F.ceil(F.greatest(n / UNIT_TEXTS, size / UNIT_SHINGLES))
+    crowds = crowds.select(
+        *crowd, F.col("most.group").alias("largest"), parts(F.col("n"), F.col("size")).alias("parts"),
+        parts(F.col("n") - F.col("most.n"), F.col("size") - F.col("most.size")).alias("guest_parts"),
+    )
+    met = members.join(bounded_broadcast(scratch.save(crowds, "crowds")), crowd)
+    own = lambda n: F.pmod(F.xxhash64("id"), F.col(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    columns = [*crowd, "id", "group"]
+    hosts = met.select(*columns, F.lit(False).alias("guest"), own("parts").alias("part"), every("guest_parts").alias("guest_part"))
+    guests = met.where("group != largest").select(*columns, F.lit(True).alias("guest"), every("parts").alias("part"), own("guest_parts").alias("guest_part"))
+    return hosts.unionByName(guests)
+
+
+def _unit_links(percent: int):
+    def links(unit: pa.Table) -> pa.Table:
+        """Links that join the groups of a unit, none between texts already joined."""
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in unit["shingles"]]
+        sizes = np.array([len(s) for s in sets])
+        order = np.argsort(sizes, kind="stable")  # texts of similar size are one stretch
+        ids, groups, guest = (unit[c].to_numpy() for c in ("id", "group", "guest"))
+        groups, hosts = groups.copy(), order[~guest[order]]
+        ends = np.cumsum(sizes)
+        known, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+        numbers = np.split(numbers, ends[:-1])
+        table, starts = np.concatenate([numbers[k] for k in hosts]), np.append(0, np.cumsum(sizes[hosts]))
+        marked, found = np.zeros(len(known), bool), []
+        for k in np.flatnonzero(guest):
+            first = np.searchsorted(100 * sizes[hosts], percent * sizes[k])
+            last = np.searchsorted(percent * sizes[hosts], 100 * sizes[k], "right")
+            near = hosts[first:last]
+            if (groups[near] == groups[k]).all():
+                continue
+            marked[numbers[k]] = True
+            both = np.add.reduceat(marked[table[starts[first] : starts[last]]], starts[first:last] - starts[first], dtype=np.int64)
+            marked[numbers[k]] = False
+            for other in near[100 * both >= percent * (sizes[near] + sizes[k] - both)]:
+                if groups[other] != groups[k]:
+                    found.append((ids[k], ids[other]))
+                    groups[groups == groups[other]] = groups[k]
+        found = np.array(found, np.int64).reshape(-1, 2)
+        return pa.table({"src": found[:, 0], "dst": found[:, 1]})
+
+    return links
+
+
+def _with_crowds(texts: DataFrame, labels: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """``labels`` after every crowd has been compared in full."""
+    units = _units(texts, labels, scratch).join(sets, "id")
+    links = units.groupBy("tree", "top", "part", "guest_part").applyInArrow(_unit_links(percent), "src long, dst long")
+    links = scratch.save(links, "crowd-links")
+    if links.isEmpty():
+        return labels
+    return component_labels(links.unionByName(labels.select(F.col("id").alias("src"), F.col("label").alias("dst"))))
+
+
 def near_duplicate_groups(documents: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """The group of near-duplicates of every document.
 
@@ -191,7 +269,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = SIMILARITY_PERCEN
     signed = documents.mapInArrow(_sign, "doc_id long, n_shingles long, digest binary, signature binary")
     signed = scratch.save(signed, "signed")
     texts = signed.where("digest IS NOT NULL").groupBy("digest").agg(
-        F.min("doc_id").alias("id"), F.first("signature").alias("signature")
+        F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")
     )
     texts = scratch.save(texts, "texts")
     pairs = scratch.save(_candidates(texts.where("id IS NOT NULL"), scratch), "pairs")
@@ -199,6 +277,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = SIMILARITY_PERCEN
     sets = documents.join(bounded_broadcast(scratch.save(compared, "compared")), "doc_id", "left_semi").mapInArrow(_sets, "id long, shingles binary")
     sets = scratch.save(sets.dropDuplicates(["id"]), "sets")
     labels = scratch.save(_confirmed_groups(pairs, sets, percent, scratch), "labels")
+    labels = scratch.save(_with_crowds(texts.where("id IS NOT NULL"), labels, sets, percent, scratch), "all-labels")
     groups = texts.select("digest", "id").join(labels, "id", "left").select("digest", F.coalesce("label", "id").alias("group"))
     component = F.coalesce("group", "doc_id")
     return signed.select("doc_id", "n_shingles", "digest").join(groups, "digest", "left").select(

@@ -52,6 +52,23 @@ def test_near_duplicates_link_by_full_sets(spark, empty):
     assert near_duplicate_groups(empty).count() == 0
 
 
+def test_near_duplicates_in_a_crowd_link_through_their_original(spark):
+    draw, original = random.Random(8), prose(8, 204)
+
+    def copy(k: int, sites: range, edits: int) -> str:
+        """A copy in which each edit changes five shingles."""
+        words = list(original)
+        for at in draw.sample(sites, edits):
+            words[at] = f"edit{k}x{at}"
+        return " ".join(words)
+
+    # Copies with three edits reach 85% with the original only; the others crowd around it.
+    texts = {0: " ".join(original)} | {k: copy(k, range(5, 100, 6), 2) for k in range(1, 601)}
+    texts |= {k: copy(k, range(101, 199, 6), 3) for k in range(1000, 1040)}
+    found = near_duplicate_groups(documents(spark, texts))
+    assert found.where("component_id = 0").count() == len(texts) and found.where("kept").count() == 1
+
+
 def test_quality_counts_and_verdicts(spark, empty):
     good = " ".join(prose(3, 300))
     texts = {1: good, 2: "same words again and again here now " * 60, 3: None, 4: "a # b\na # b\n\n"}
