@@ -187,6 +187,14 @@ def test_repeated_line_runs_leave_the_first_copy(spark, empty):
     assert without_repeated_runs(empty).count() == 0
 
 
+def test_whole_copies_lose_their_short_last_lines(spark):
+    lines = [" ".join(prose(50 + k, n)) for k, n in enumerate((60, 30, 5))]
+    text = "\n".join(lines)
+    texts = {1: text, 2: text, 3: f"{text}\n", 4: f"own\n{text}\nown end", 5: "\n".join(lines[1:])}
+    found = {r["doc_id"]: (r["text"], r["n_removed"]) for r in without_repeated_runs(documents(spark, texts)).collect()}
+    assert found == {1: (text, 0), 2: ("", 3), 3: ("", 3), 4: ("own\nown end", 3), 5: (texts[5], 0)}
+
+
 def test_suffix_array_order():
     draw = np.random.default_rng(7)
     for size in (1, 2, 7, 40, 41, 60):
