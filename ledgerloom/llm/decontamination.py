@@ -1,16 +1,13 @@
 """Benchmark passages in documents, edited ones included.
 
-Edit distance is hard to hash; Hamming distance is easy.  The CGK embedding
-turns one into the other: a walk over the words of a text emits the current
-word at each step and then moves on or stays, as a random bit of that word
-decides.  Texts a few edits apart fall into step again, so most of their
-emitted words agree.  Bit-sampling then hashes a few steps of the walk.
-
-A walk starts at every word of every document and covers as many words as the
-benchmark item it could match.  Sampled steps are looked up one after another,
-and a start is dropped as soon as no item agrees, so most starts cost a few
-array operations.  Independent walks are repeated for recall, and every
-candidate is verified by its exact edit distance in words.
+So many edits can't touch every one of more pieces: an item that may have k
+words changed is cut into k + 1 pieces, and one of them stands unchanged in
+every passage that is close enough.  The pieces are looked up at every word of
+every document, a few array operations for a whole block of texts.
+
+Most places found share a common phrase only.  Those with too few of the
+item's words around them are dropped, also by array operations, and the others
+are verified by their exact edit distance in words.
 """
 
 from __future__ import annotations
@@ -22,98 +19,92 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.textbytes import LOWER, mix, span_hashes, text_blocks, word_spans
+from ledgerloom.llm.textbytes import LOWER, mix, row_ids, run_hashes, span_hashes, text_blocks, word_spans
 
-WALKS = 16  # finds over 90% of items with a tenth of their words changed, all unchanged ones
-SAMPLED_STEPS = ((0, 2), (2, 6), (6, 12), (12, 20), (20, 32), (32, 48))  # one step from each range
+PIECE_WORDS = 5  # of a longer piece only the beginning is looked up
 LEAST_WORDS = 8  # shorter items occur in ordinary text
 EDIT_PERCENT = 20
 ITEMS_PER_PASS = 20_000
-
-_random = np.random.Generator(np.random.PCG64(6))
-_SAMPLES = np.array([[_random.integers(a, b) for a, b in SAMPLED_STEPS] for _ in range(WALKS)])
-_BITS = _random.integers(0, 2**63, (WALKS, SAMPLED_STEPS[-1][1]), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-
-
-def _walk(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, walk: int, keep) -> None:
-    """Walk from all ``starts`` at once; after each sampled step ``keep`` says which go on.
-
-    ``keep`` gets the number of samples so far, the walks' indices and keys.
-    A walk ends where its text does.
-    """
-    alive, at, keys = np.arange(len(starts)), starts.copy(), np.zeros(len(starts), np.uint64)
-    step = 0
-    for count, sample in enumerate(_SAMPLES[walk], 1):
-        while step <= sample:
-            inside = at < ends[alive]
-            if not inside.all():
-                alive, at, keys = alive[inside], at[inside], keys[inside]
-            word = words[at]
-            if step == sample:
-                keys = mix(keys * np.uint64(31) + word)
-                on = keep(count, alive, keys)
-                alive, at, keys, word = alive[on], at[on], keys[on], word[on]
-            at = at + ((word * _BITS[walk, step]) >> np.uint64(63)).astype(np.int64)
-            step += 1
-        if not len(alive):
-            return
+LOOKUPS = 1 << 20  # words around places that are looked up at once
 
 
 class Items:
-    """Benchmark items with the keys that their walks take."""
+    """Benchmark items, found by their pieces."""
 
-    def __init__(self, ids: list[int], texts: list[str]):
-        words, self.ids = [], []
+    def __init__(self, ids: list[int], texts: list[str], percent: int):
+        self.words, self.ids = [], []
         for block in text_blocks(pa.array(texts, pa.string())):
             data = LOWER[block.data]
             starts, ends, bounds = word_spans(block)
             hashes = span_hashes(data, starts, ends)
             for k in range(block.rows):
                 if bounds[k + 1] - bounds[k] >= LEAST_WORDS:
-                    words.append(hashes[bounds[k] : bounds[k + 1]])
+                    self.words.append(hashes[bounds[k] : bounds[k + 1]])
                     self.ids.append(ids[block.first + k])
-        self.words = words
-        lengths = np.array([len(w) for w in words], np.int64)
-        ends = np.cumsum(lengths)
-        every = np.concatenate(words) if words else np.zeros(0, np.uint64)
-        # Of each walk: the keys after each number of samples, and whose walk ends there.
-        self.keys = [[np.zeros(0, np.uint64)] * (len(SAMPLED_STEPS) + 1) for _ in range(WALKS)]
-        self.last = []
-        for walk in range(WALKS):
-            last = {}
-
-            def note(count, alive, keys, walk=walk, last=last):
-                self.keys[walk][count] = np.unique(keys)
-                last.update(zip(alive.tolist(), ((count, int(k)) for k in keys)))
-                return np.ones(len(keys), bool)
-
-            _walk(every, ends - lengths, ends, walk, note)
-            whose: dict[tuple[int, int], list[int]] = {}
-            for item, key in last.items():
-                whose.setdefault(key, []).append(item)
-            self.last.append(whose)
-
-    def candidates(self, words: np.ndarray, ends: np.ndarray) -> set[tuple[int, int]]:
-        """Pairs of an item and a word where it may start; ``ends`` has the end of each word's text."""
-        found: set[tuple[int, int]] = set()
-        for walk in range(WALKS):
-            final = [np.array(sorted(k for c, k in self.last[walk] if c == count), np.uint64) for count in range(len(SAMPLED_STEPS) + 1)]
-
-            def agree(count, alive, keys, walk=walk, final=final):
-                known = _among(keys, self.keys[walk][count])
-                if len(final[count]) and known.any():
-                    at = np.flatnonzero(known)
-                    at = at[_among(keys[at], final[count])]
-                    for start, key in zip(alive[at].tolist(), keys[at].tolist()):
-                        found.update((item, start) for item in self.last[walk][count, key])
-                return known
-
-            _walk(words, np.arange(len(words)), ends, walk, agree)
-        return found
+        self.lengths = np.array([len(w) for w in self.words], np.int64)
+        self.most = self.lengths * percent // 100
+        pieces: dict[int, list[tuple[int, int, int]]] = {}
+        for item, words in enumerate(self.words):
+            cuts = np.arange(self.most[item] + 2) * len(words) // (self.most[item] + 1)
+            for at, end in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+                size = min(end - at, PIECE_WORDS)
+                pieces.setdefault(size, []).append((int(run_hashes(words[at : at + size], size)[0]), item, at))
+        # Of each length: the sorted hashes of the pieces, their items and places in them.
+        self.pieces = {}
+        for size, found in pieces.items():
+            hashes, items, places = zip(*sorted(found))
+            self.pieces[size] = np.array(hashes, np.uint64), np.array(items), np.array(places)
+        own = [_of_item(words, np.full(len(words), item)) for item, words in enumerate(self.words)]
+        self.own_words = np.unique(np.concatenate(own)) if own else np.zeros(0, np.uint64)
+
+    def places(self, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Items and the stretches of words that may hold them: each item, first word and end.
+
+        ``bounds`` has the first word of each text, and the end.  Stretches of
+        one item don't overlap.
+        """
+        rows, found = row_ids(bounds), [np.zeros((3, 0), np.int64)]
+        for size, (hashes, items, offsets) in self.pieces.items():
+            runs = run_hashes(words, size)
+            at = np.flatnonzero(_among(runs, hashes))
+            at = at[rows[at] == rows[at + size - 1]]
+            first, last = np.searchsorted(hashes, runs[at]), np.searchsorted(hashes, runs[at], "right")
+            which, at = _ranges(first, last), np.repeat(at, last - first)
+            item, start = items[which], at - offsets[which]
+            low = np.maximum(start - self.most[item], bounds[rows[at]])
+            high = np.minimum(start + self.lengths[item] + self.most[item], bounds[rows[at] + 1])
+            found.append(np.stack([item, low, high]))
+        item, low, high = np.concatenate(found, axis=1)
+        enough = np.zeros(len(item), bool)
+        lookups = np.cumsum(high - low) // LOOKUPS
+        for some in np.split(np.arange(len(item)), np.flatnonzero(np.diff(lookups)) + 1):
+            if len(some):
+                sizes = high[some] - low[some]
+                own = _among(_of_item(words[_ranges(low[some], high[some])], np.repeat(item[some], sizes)), self.own_words)
+                same = np.add.reduceat(own, np.cumsum(sizes) - sizes, dtype=np.int64)
+                enough[some] = same >= self.lengths[item[some]] - self.most[item[some]]
+        item, low, high = item[enough], low[enough], high[enough]
+        order = np.lexsort((high, low, item))
+        item, low, high = item[order], low[order], high[order]
+        apart = np.flatnonzero(np.append(True, (item[1:] != item[:-1]) | (low[1:] >= high[:-1]))[: len(item)])
+        return item[apart], low[apart], high[np.append(apart[1:], len(item))[: len(apart)] - 1]
+
+
+def _of_item(words: np.ndarray, items: np.ndarray) -> np.ndarray:
+    """Hashes of words as words of certain items."""
+    return mix(words + mix(items.astype(np.uint64) + np.uint64(1)))
+
+
+def _ranges(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The numbers from each ``first`` up to its ``last``, one range after another."""
+    sizes = last - first
+    return np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
 def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     """Which values are in the sorted array ``known``; most are dropped by a small table."""
+    if not len(known):
+        return np.zeros(len(values), bool)
     table = np.zeros(1 << 16, bool)
     table[(known >> np.uint64(48)).astype(np.int64)] = True
     out = table[(values >> np.uint64(48)).astype(np.int64)]
@@ -124,45 +115,41 @@ def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     return out
 
 
-def passage_distance(item: np.ndarray, text: np.ndarray, most: int) -> int:
-    """Fewest word edits that turn ``item`` into some passage of ``text``; ``most + 1`` if more."""
-    if len(item) <= len(text) and (text[: len(item)] == item).all():
-        return 0
-    if len(item) - np.isin(item, text).sum() > most:
-        return most + 1
-    steps = np.arange(len(text) + 1)
-    row = np.zeros(len(text) + 1, np.int64)
+def closest_passage(item: np.ndarray, text: np.ndarray, most: int) -> tuple[int, int]:
+    """Fewest word edits that turn ``item`` into some passage of ``text``, and where that begins.
+
+    More than ``most`` edits count as ``most + 1``.
+    """
+    edit = len(text) + 1  # a cell is the edits times this, plus the first word of the passage
+    steps = np.arange(edit) * edit
+    row = np.arange(edit)
     for word in item:
-        changed = row[:-1] + (text != word)
-        row = np.concatenate([row[:1] + 1, np.minimum(changed, row[1:] + 1)])
+        changed = row[:-1] + edit * (text != word)
+        row = np.concatenate([row[:1] + edit, np.minimum(changed, row[1:] + edit)])
         row = np.minimum.accumulate(row - steps) + steps
-        if row.min() > most:
-            return most + 1
-    return int(row.min())
+        if row.min() >= (most + 1) * edit:
+            return most + 1, 0
+    return divmod(int(row.min()), edit)
 
 
-def _search(items: Items, percent: int):
+def _search(items: Items):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch["text"]):
                 data = LOWER[block.data]
                 starts, ends, bounds = word_spans(block)
                 words = span_hashes(data, starts, ends)
-                limits = np.repeat(bounds[1:], np.diff(bounds))
                 best: dict[tuple[int, int], tuple[int, int]] = {}
-                for item, at in items.candidates(words, limits):
-                    row = int(np.searchsorted(bounds, at, "right")) - 1
-                    if best.get((row, item), (1,))[0] == 0:
-                        continue
-                    size = len(items.words[item])
-                    most = size * percent // 100
-                    near = words[at : min(at + size + most, limits[at])]
-                    distance = passage_distance(items.words[item], near, most)
-                    if distance <= most:
-                        best[row, item] = min(best.get((row, item), (distance, at)), (distance, at))
-                rows = [(block.first + row, items.ids[item], int(at - bounds[row]), distance) for (row, item), (distance, at) in sorted(best.items())]
-                row, item, word, distance = zip(*rows) if rows else ((),) * 4
-                columns = [batch["doc_id"].take(pa.array(row, pa.int64())), *(pa.array(c, pa.int64()) for c in (item, word, distance))]
+                for item, low, high in zip(*(part.tolist() for part in items.places(words, bounds))):
+                    row = int(np.searchsorted(bounds, low, "right")) - 1
+                    most = int(items.most[item])
+                    edits, start = closest_passage(items.words[item], words[low:high], most)
+                    if edits <= most:
+                        here = edits, low + start
+                        best[row, item] = min(best.get((row, item), here), here)
+                rows = [(block.first + row, items.ids[item], int(at - bounds[row]), edits) for (row, item), (edits, at) in sorted(best.items())]
+                row, item, word, edits = zip(*rows) if rows else ((),) * 4
+                columns = [batch["doc_id"].take(pa.array(row, pa.int64())), *(pa.array(c, pa.int64()) for c in (item, word, edits))]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "start_word", "edits"])
 
     return search
@@ -185,7 +172,7 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, percent: int
     found = None
     for k in range(passes):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).collect()
-        search = _search(Items([r["item_id"] for r in rows], [r["text"] for r in rows]), percent)
+        search = _search(Items([r["item_id"] for r in rows], [r["text"] for r in rows], percent))
         part = texts.mapInArrow(search, "doc_id long, item_id long, start_word long, edits long")
         found = part if found is None else found.unionByName(part)
     return found

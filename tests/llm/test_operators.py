@@ -150,6 +150,19 @@ def test_benchmark_recall_with_a_tenth_edited(spark):
     assert benchmark_passages(documents(spark, texts), benchmark).where("doc_id = item_id").count() >= 90
 
 
+def test_benchmark_items_with_an_edited_beginning(spark):
+    items = {k: prose(100 + k, n) for k, n in enumerate((10, 20, 40, 59, 200))}
+    texts = {}
+    for k, words in items.items():
+        few = len(words) // 10
+        texts[k] = " ".join(prose(500 + k, 30) + ["edited"] * few + words[few:] + prose(600 + k, 30))
+        texts[10 + k] = " ".join(words[2 * few :])
+    benchmark = spark.createDataFrame([(k, " ".join(w)) for k, w in items.items()], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): (r["start_word"], r["edits"]) for r in benchmark_passages(documents(spark, texts), benchmark).collect()}
+    few = {k: len(words) // 10 for k, words in items.items()}
+    assert found == {(k, k): (30, n) for k, n in few.items()} | {(10 + k, k): (0, 2 * n) for k, n in few.items()}
+
+
 def test_secrets_by_pattern_and_by_letters(spark, empty):
     # Made-up credentials.
     key, drawn = "AKIA" + "Z7Q2" * 5, "q9ZxT3vLk8WpR2mYb7NcJ4hGs6"
