@@ -163,6 +163,19 @@ def test_benchmark_items_with_an_edited_beginning(spark):
     assert found == {(k, k): (30, n) for k, n in few.items()} | {(10 + k, k): (0, 2 * n) for k, n in few.items()}
 
 
+def test_benchmark_items_at_the_edit_limit(spark):
+    draw = random.Random(15)
+    items = {k: prose(100 + k, (15, 40, 60, 200)[k % 4]) for k in range(100)}
+    texts = {}
+    for k, words in items.items():
+        words = list(words)
+        for at in draw.sample(range(len(words)), len(words) // 5):
+            words[at] = "edited"
+        texts[k] = " ".join(prose(500 + k, 30) + words)
+    benchmark = spark.createDataFrame([(k, " ".join(w)) for k, w in items.items()], "item_id long, text string")
+    assert benchmark_passages(documents(spark, texts), benchmark).where("doc_id = item_id").count() == len(items)
+
+
 def test_secrets_by_pattern_and_by_letters(spark, empty):
     # Made-up credentials.
     key, drawn = "AKIA" + "Z7Q2" * 5, "q9ZxT3vLk8WpR2mYb7NcJ4hGs6"
