@@ -3,7 +3,8 @@
 Repeated wording compresses far better than prose, random characters far
 worse.  Each text is compressed whole and in fixed chunks with zstandard; the
 compressed share of its bytes must lie within limits that depend on its
-length, since short texts give the compressor little to work with.  Simple
+length, since short texts give the compressor little to work with.  Chunks
+count one by one, so junk in a part of a text isn't made up for by the rest.  Simple
 counts (words, symbols, repeated lines and phrases) are taken in the same pass.
 """
 
@@ -21,11 +22,13 @@ from ledgerloom.llm.textbytes import SPACE, line_spans, mix, row_ids, run_hashes
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 CHUNK_BYTES = 4096
+PART_BYTES = 1024  # junk shorter than a chunk shows in these, held to the limits of whole texts of their length
 LEVEL = 3
 WINDOW_WORDS = 8
+ODD_CHUNKS = 0.1  # greatest share of chunks outside their limits
 
 # Texts from so many bytes on: least and greatest compressed share of the whole
-# text, and of its median chunk.  Prose of one language lies well inside.
+# text, and of a chunk.  Prose of one language lies well inside.
 BANDS = (
     (0, 0.00, 9.9, 0.00, 9.9),
     (200, 0.45, 0.95, 0.45, 0.95),
@@ -40,7 +43,7 @@ BANDS = (
 
 SCHEMA = (
     "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
-    " ratio double, chunk_ratio double, base_failed boolean, kept boolean"
+    " ratio double, chunk_ratio double, odd_chunks double, base_failed boolean, kept boolean"
 )
 
 
@@ -73,17 +76,27 @@ def _counts(block) -> list[np.ndarray]:
     return [words, chars, block.per_row(SYMBOLS[block.data]), dup_lines, np.bincount(rows[covered], minlength=block.rows)]
 
 
-def _ratios(block, compressor) -> tuple[np.ndarray, np.ndarray]:
-    """Compressed share of each whole text, and of its median full chunk (or only chunk)."""
-    whole, chunked = np.ones(block.rows), np.ones(block.rows)
+def _chunks(text: memoryview, size: int, compressor) -> np.ndarray:
+    """Compressed share of each chunk; the last one ends with the text and may overlap the one before."""
+    cuts = [*range(0, len(text) - size, size), len(text) - size]
+    return np.array([len(compressor.compress(text[c : c + size])) for c in cuts]) / size
+
+
+def _ratios(block, band: np.ndarray, compressor) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Compressed share of each whole text and of its median chunk, and the share of chunks or parts outside the limits."""
+    least, greatest = next(b[1:3] for b in reversed(BANDS) if b[0] <= PART_BYTES)
+    whole, chunked, odd = np.ones(block.rows), np.ones(block.rows), np.zeros(block.rows)
     for k in range(block.rows):
         text = memoryview(block.data[block.offsets[k] : block.offsets[k + 1]])
         if len(text):
-            whole[k] = chunked[k] = len(compressor.compress(text)) / len(text)
-        if len(text) > CHUNK_BYTES:
-            cuts = range(0, len(text) - CHUNK_BYTES + 1, CHUNK_BYTES)
-            chunked[k] = np.median([len(compressor.compress(text[c : c + CHUNK_BYTES])) for c in cuts]) / CHUNK_BYTES
-    return whole, chunked
+            whole[k] = len(compressor.compress(text)) / len(text)
+        chunks = _chunks(text, CHUNK_BYTES, compressor) if len(text) > CHUNK_BYTES else whole[k : k + 1]
+        chunked[k] = np.median(chunks)
+        odd[k] = np.mean((chunks < band[k, 3]) | (chunks > band[k, 4]))
+        if len(text) > PART_BYTES:
+            parts = _chunks(text, PART_BYTES, compressor)
+            odd[k] = max(odd[k], np.mean((parts < least) | (parts > greatest)))
+    return whole, chunked, odd
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,13 +106,13 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batch.column(1)):
             counts = _counts(block)
             words, repeated = counts[0], counts[4]
-            whole, chunked = _ratios(block, compressor)
             band = limits[np.searchsorted(limits[:, 0], np.diff(block.offsets), "right") - 1]
+            whole, chunked, odd = _ratios(block, band, compressor)
             failed = (words < 20) | (100 * repeated > 30 * words)
-            fits = (whole >= band[:, 1]) & (whole <= band[:, 2]) & (chunked >= band[:, 3]) & (chunked <= band[:, 4])
+            fits = (whole >= band[:, 1]) & (whole <= band[:, 2]) & (odd <= ODD_CHUNKS)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(block.first, block.rows), *map(pa.array, (*counts, whole, chunked, failed, fits & ~failed))],
-                ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "ratio", "chunk_ratio", "base_failed", "kept"],
+                [batch.column(0).slice(block.first, block.rows), *map(pa.array, (*counts, whole, chunked, odd, failed, fits & ~failed))],
+                ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "ratio", "chunk_ratio", "odd_chunks", "base_failed", "kept"],
             )
 
 
@@ -109,7 +122,8 @@ def compression_quality(documents: DataFrame) -> DataFrame:
     ``documents`` has ``doc_id`` and ``text``; other columns are ignored.  A
     NULL or empty text has no words, ratio 1 and fails.  A text fails the base
     rules with under 20 words or over 30% of its words in repeated 8-word
-    phrases; ``kept`` also needs both ratios within the limits of its length.
+    phrases; ``kept`` also needs the whole text, and all but a tenth of its chunks, within
+    the limits of its length.
     Repeated rows each get a row.  One pass, no shuffle.
     """
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(_scan, SCHEMA)

@@ -81,6 +81,15 @@ def test_quality_counts_and_verdicts(spark, empty):
     assert compression_quality(empty).count() == compressible_documents(empty).count() == 0
 
 
+def test_quality_sees_junk_in_a_part_of_a_text(spark):
+    # Made-up prose from few words, and random characters.
+    draw, words = random.Random(9), prose(9, 600)
+    good = " ".join(draw.choices(words, k=3000))
+    junk = lambda n: "".join(chr(draw.randint(33, 126)) for _ in range(n))
+    texts = {1: good[:8100], 2: good[:4096] + junk(4090), 3: good[:6500] + junk(1600), 4: good[:12000] + junk(3000), 5: good[:15000]}
+    assert {r["doc_id"] for r in compression_quality(documents(spark, texts)).where("kept").collect()} == {1, 5}
+
+
 def test_mix_meets_targets(spark, empty):
     rows = [(i, "w " * 10, s, 1, "x", 2) for i, s in enumerate(["a"] * 300 + ["b"] * 30 + [None] * 300)] + [(999, None, "a", 1, "x", 2)]
     table = spark.createDataFrame(rows, SCHEMA)
