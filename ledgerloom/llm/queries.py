@@ -71,9 +71,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_line_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents that lose lines as later copies, with what is left of their text."""
-    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    return without_repeated_runs(documents).where("n_removed > 0")
+    """What is left of every document without later copies of runs of lines."""
+    return without_repeated_runs(_table(spark, tables_dir, "documents").select("doc_id", "text"))
 
 
 def repeated_strings_removed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ import random
 import numpy as np
 import pytest
 
-from ledgerloom.llm import reply_trees, suffix_dedup
+from ledgerloom.llm import queries, reply_trees, suffix_dedup
 from ledgerloom.llm.compression_bands import compressible_documents, compression_quality
 from ledgerloom.llm.decontamination import benchmark_passages
 from ledgerloom.llm.lattice_lm import score_texts
@@ -230,6 +230,13 @@ def test_whole_copies_lose_their_short_last_lines(spark):
     assert found == {1: (text, 0), 2: ("", 3), 3: ("", 3), 4: ("own\nown end", 3), 5: (texts[5], 0)}
 
 
+def test_line_runs_job_returns_every_document(spark, tmp_path):
+    text = " ".join(prose(60, 60))
+    documents(spark, {1: text, 2: text, 3: "own", 4: None}).write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r["doc_id"]: (r["text"], r["n_removed"]) for r in queries.repeated_line_runs(spark, str(tmp_path)).collect()}
+    assert found == {1: (text, 0), 2: ("", 1), 3: ("own", 0), 4: (None, 0)}
+
+
 def test_suffix_array_order():
     draw = np.random.default_rng(7)
     for size in (1, 2, 7, 40, 41, 60):
