@@ -25,7 +25,7 @@ from ledgerloom.sources.scratch import Scratch
 
 ROUNDS = 2  # of expectation maximisation
 HEAD_WORDS = 1 << 19
-SEGMENT = 255  # longer words count as several, so that the recursion's table stays small
+SEGMENT = 255  # pieces are kept for so many places of a word at a time
 COUNT_BLOCK = 8 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _SMOOTHING = 0.1
@@ -69,9 +69,13 @@ class Pieces:
         log_p = np.array(list(found.values()))
         return cls(list(found), log_p - np.logaddexp.reduce(log_p))
 
-    def _arcs(self, words: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-        """Start, end, words and pieces for every span that is a piece; ``words`` has a row of bytes each."""
-        for start in range(words.shape[1]):
+    def _arcs(self, words: np.ndarray, first: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """Start, end, words and pieces for every span of a segment that is a piece.
+
+        ``words`` has a row of bytes each.  Spans start in the segment from
+        ``first`` on and may end after it.
+        """
+        for start in range(first, min(words.shape[1], first + SEGMENT)):
             on, value = np.arange(len(words)), np.zeros(len(words), np.uint64)
             for end in range(start + 1, min(words.shape[1], start + self.longest) + 1):
                 value = value * _BASE + words[on, end - 1] + np.uint64(1)
@@ -94,40 +98,39 @@ class Pieces:
         n = words.shape[1]
         ahead = np.full((n + 1, len(words)), -np.inf)
         ahead[0] = 0
-        arcs = []
-        for start, end, rows, at in self._arcs(words):
-            ahead[end, rows] = np.logaddexp(ahead[end, rows], ahead[start, rows] + self.log_p[at])
-            if weights is not None:
-                arcs.append((start, end, rows, at))
+        for first in range(0, n, SEGMENT):
+            arcs = []
+            for start, end, rows, at in self._arcs(words, first):
+                ahead[end, rows] = np.logaddexp(ahead[end, rows], ahead[start, rows] + self.log_p[at])
+                if weights is not None:
+                    arcs.append((start, end, rows, at))
         if weights is None:
             return ahead[n], None
         behind = np.full((n + 1, len(words)), -np.inf)
         behind[n] = 0
         expected = np.zeros(len(self.hashes))
-        for start, end, rows, at in reversed(arcs):
-            through = behind[end, rows] + self.log_p[at]
-            behind[start, rows] = np.logaddexp(behind[start, rows], through)
-            share = np.exp(ahead[start, rows] + through - ahead[n, rows]) * weights[rows]
-            expected += np.bincount(at, share, len(expected))
+        for first in reversed(range(0, n, SEGMENT)):
+            if first + SEGMENT < n:
+                arcs = list(self._arcs(words, first))  # those of the last segment are at hand
+            for start, end, rows, at in reversed(arcs):
+                through = behind[end, rows] + self.log_p[at]
+                behind[start, rows] = np.logaddexp(behind[start, rows], through)
+                share = np.exp(ahead[start, rows] + through - ahead[n, rows]) * weights[rows]
+                expected += np.bincount(at, share, len(expected))
         return ahead[n], expected
 
     def score(self, words: list[bytes], weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """``forward`` for words of any lengths; each gets a leading space."""
-        parts, owners = [], []
-        for k, word in enumerate(words):
-            word = b" " + word
-            for at in range(0, len(word), SEGMENT):
-                parts.append(word[at : at + SEGMENT])
-                owners.append(k)
-        lengths, owners = np.array([len(p) for p in parts], np.int64), np.array(owners, np.int64)
+        words = [b" " + word for word in words]
+        lengths = np.array([len(w) for w in words], np.int64)
         log_p, expected = np.zeros(len(words)), np.zeros(len(self.hashes))
         for length in np.unique(lengths):
             same = np.flatnonzero(lengths == length)
             for at in range(0, len(same), 1 + (1 << 20) // int(length)):
                 some = same[at : at + 1 + (1 << 20) // int(length)]
-                table = np.frombuffer(b"".join(parts[k] for k in some), np.uint8).reshape(len(some), length)
-                found, counts = self.forward(table, None if weights is None else weights[owners[some]])
-                log_p += np.bincount(owners[some], found, len(words))
+                table = np.frombuffer(b"".join(words[k] for k in some), np.uint8).reshape(len(some), length)
+                found, counts = self.forward(table, None if weights is None else weights[some])
+                log_p[some] = found
                 if counts is not None:
                     expected += counts
         return log_p, expected

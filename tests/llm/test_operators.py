@@ -13,7 +13,7 @@ import pytest
 from ledgerloom.llm import queries, reply_trees, suffix_dedup
 from ledgerloom.llm.compression_bands import compressible_documents, compression_quality
 from ledgerloom.llm.decontamination import benchmark_passages
-from ledgerloom.llm.lattice_lm import score_texts
+from ledgerloom.llm.lattice_lm import Pieces, score_texts
 from ledgerloom.llm.line_runs import without_repeated_runs
 from ledgerloom.llm.near_duplicates import near_duplicate_groups
 from ledgerloom.llm.secrets import KINDS, find_secrets
@@ -214,6 +214,20 @@ def test_lattice_scores(spark, empty):
     assert score_texts(table.limit(0), vocabulary).count() == 0
 
 
+def test_long_words_are_scored_over_all_segmentations():
+    pieces = {b" ": 0.1, b"a": 0.2, b"b": 0.2, b"ab": 0.3, b"bab": 0.2}
+    word = b"ab" * 400
+    chances = [1.0]  # of the first so many bytes, scaled to stay in range
+    text, scale = b" " + word, 3.0
+    for end in range(1, len(text) + 1):
+        chances.append(sum(chances[end - len(k)] * v * scale ** len(k) for k, v in pieces.items() if text[:end].endswith(k)))
+    log_p, counts = Pieces(list(pieces), np.log(list(pieces.values()))).score([word, b"ab"], np.ones(2))
+    assert log_p[0] == pytest.approx(np.log(chances[-1]) - len(text) * np.log(scale))
+    assert log_p[1] == pytest.approx(np.log(0.1 * (0.2 * 0.2 + 0.3)))
+    lengths = Pieces(list(pieces), np.array([len(k) for k in pieces])).log_p  # in the order of the counts
+    assert (counts * lengths).sum() == pytest.approx(len(text) + 3)
+
+
 def test_repeated_line_runs_leave_the_first_copy(spark, empty):
     run = [" ".join(prose(k, 20)) for k in range(40, 44)]
     texts = {1: "\n".join(["head", *run, "tail"]), 2: "\n".join(["other", *run]), 3: "\n".join(run[:2]), 4: None, 5: "head"}
