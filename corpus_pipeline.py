@@ -28,6 +28,17 @@ def _without(documents: DataFrame, ids: DataFrame) -> DataFrame:
     return documents.join(bounded_broadcast(dropped), "doc_id", "left_anti").select(*documents.columns)
 
 
+def _rows_once(documents: DataFrame) -> DataFrame:
+    """``documents`` with one row for each ``doc_id`` and text; only texts of repeated ids are moved."""
+    repeated = documents.groupBy("doc_id").agg(F.count("*").alias("_rows")).where("_rows > 1").select("doc_id")
+    repeated = Scratch(documents.sparkSession, "repeated").save(repeated, "ids")
+    if repeated.isEmpty():
+        return documents
+    repeated = bounded_broadcast(repeated)
+    once = documents.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return documents.join(repeated, "doc_id", "left_anti").unionByName(once).select(*documents.columns)
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose text compresses like prose."""
     return compressible_documents(docs)
@@ -43,7 +54,8 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
+    """One document of each group of near-duplicates, and one row of it."""
+    docs = _rows_once(docs)
     return _without(docs, near_duplicate_groups(docs).where("NOT kept"))
 
 

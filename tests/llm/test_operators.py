@@ -10,6 +10,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from ledgerloom.llm import queries, reply_trees, suffix_dedup
 from ledgerloom.llm.compression_bands import compressible_documents, compression_quality
 from ledgerloom.llm.decontamination import benchmark_passages
@@ -251,6 +252,12 @@ def test_line_runs_job_returns_every_document(spark, tmp_path):
     assert found == {1: (text, 0), 2: ("", 1), 3: ("own", 0), 4: (None, 0)}
 
 
+def test_repeated_rows_reach_the_mix_once(spark):
+    table = documents(spark, {1: " ".join(prose(61, 60)), 2: " ".join(prose(62, 60))})
+    left = corpus_pipeline.near_dedup(spark, table.unionByName(table.where("doc_id = 1")), "")
+    assert sorted(r["doc_id"] for r in left.collect()) == [1, 2] and left.columns == table.columns
+
+
 def test_suffix_array_order():
     draw = np.random.default_rng(7)
     for size in (1, 2, 7, 40, 41, 60):
