@@ -1,11 +1,12 @@
 """Runnable jobs: each applies one operator to a folder of Parquet tables.
 
 Every job takes ``(spark, tables_dir)`` and returns its whole result.  Tables
-are ``documents``, ``pages`` and ``benchmark``, as ``{tables_dir}/{name}.parquet``.
+are ``documents``, ``pages``, ``benchmark`` and ``embeddings``, as ``{tables_dir}/{name}.parquet``.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +14,16 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.compression_bands import compression_quality
 from ledgerloom.llm.decontamination import benchmark_passages
+from ledgerloom.llm.exact_dedup import exact_duplicates, normalised
 from ledgerloom.llm.lattice_lm import score_texts
 from ledgerloom.llm.line_runs import without_repeated_runs
 from ledgerloom.llm.near_duplicates import near_duplicate_groups
 from ledgerloom.llm.secrets import secret_report
 from ledgerloom.llm.source_mixing import mix_sources
 from ledgerloom.llm.suffix_dedup import without_repeated_strings
+from ledgerloom.llm.vector_codes import compress_vectors
 from ledgerloom.llm.warc import read_archives, resolved_headers, write_archives
+from ledgerloom.llm.whitening import whiten
 from ledgerloom.sources.scratch import Scratch
 
 # Subword vocabulary for text scores, in the folder that TOKENIZER_DIR names.
@@ -79,3 +83,21 @@ def repeated_strings_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without long strings that occur more than once."""
     left = without_repeated_strings(_table(spark, tables_dir, "documents"))
     return left.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which document stays of each set of equal texts, and the digest of every text."""
+    digest = F.sha2(normalised(F.col("text")), 256).alias("text_sha256")
+    return exact_duplicates(_table(spark, tables_dir, "documents"), ["doc_id", digest])
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The code of every embedding, with a digest of the codebooks that it refers to."""
+    codes, codebooks = compress_vectors(_table(spark, tables_dir, "embeddings"))
+    numbers = ",".join(str(component) for book in codebooks for component in book.ravel().tolist())
+    return codes.withColumn("codebooks_sha256", F.lit(hashlib.sha256(numbers.encode()).hexdigest()))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The leading whitened components of every embedding."""
+    return whiten(_table(spark, tables_dir, "embeddings"))
