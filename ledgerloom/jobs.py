@@ -10,7 +10,8 @@ return the written result read back with its declared schema.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,13 +30,17 @@ from ledgerloom.plans import (
     graph,
     hygiene,
     ingest,
+    published,
     receipts,
     report,
     sketches,
+    taint,
     values,
 )
 from ledgerloom.schemas import TRANSACTIONS
+from ledgerloom.sources.csv_lines import load_ledger_text
 from ledgerloom.sources.results import new_run_id, read_result, result_path, results_root, write_result
+from ledgerloom.sources.scratch import Scratch
 from ledgerloom.sources.tables import read_table
 
 
@@ -100,21 +105,21 @@ def monthly_average_value(spark: SparkSession, root: str) -> DataFrame:
     return publish(spark, df, "monthly_average_value", "month string, avg_value double", chronological=True)
 
 
-def top_contracts_by_value(spark: SparkSession, root: str) -> DataFrame:
-    """The ten contracts that received the most wei, published."""
-    df = contracts.top_contracts_by_value(_tx(spark, root), _contracts(spark, root))
+def top_contracts_by_value(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ten (or ``k``) contracts that received the most wei, published."""
+    df = contracts.top_contracts_by_value(_tx(spark, root), _contracts(spark, root), k)
     return publish(spark, df, "top_contracts_by_value", RANKED_CONTRACTS, order=["rank", "address"])
 
 
-def top_miners_by_size(spark: SparkSession, root: str) -> DataFrame:
-    """The ten miners with the most block bytes, published."""
-    df = blocks.top_miners_by_size(_blocks(spark, root))
+def top_miners_by_size(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ten (or ``k``) miners with the most block bytes, published."""
+    df = blocks.top_miners_by_size(_blocks(spark, root), k)
     return publish(spark, df, "top_miners_by_size", "miner string, total_size bigint, rank int", order=["rank", "miner"])
 
 
-def top_scams_by_value(spark: SparkSession, root: str) -> DataFrame:
-    """The fifteen scam reports that received the most wei, published."""
-    df = fraud.top_scams_by_value(_tx(spark, root), _scams(spark, root))
+def top_scams_by_value(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
+    """The fifteen (or ``k``) scam reports that received the most wei, published."""
+    df = fraud.top_scams_by_value(_tx(spark, root), _scams(spark, root), k)
     schema = "scam_id bigint, category string, total_value decimal(38,0), rank int"
     return publish(spark, df, "top_scams_by_value", schema, order=["rank", "scam_id", "category"])
 
@@ -124,19 +129,19 @@ def scam_value_by_category(spark: SparkSession, root: str) -> DataFrame:
     return fraud.scam_value_by_category(_tx(spark, root), _scams(spark, root))
 
 
-def scam_value_by_category_month(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly scam takings per category."""
-    return fraud.scam_value_by_category_month(_tx(spark, root), _scams(spark, root))
+def scam_value_by_category_month(spark: SparkSession, root: str, categories: Iterable[str] | None = None) -> DataFrame:
+    """Monthly scam takings per category, of all or the named categories."""
+    return fraud.scam_value_by_category_month(_tx(spark, root), _scams(spark, root), categories)
 
 
-def scam_value_by_status_month(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly scam takings per category and report status."""
-    return fraud.scam_value_by_status_month(_tx(spark, root), _scams(spark, root))
+def scam_value_by_status_month(spark: SparkSession, root: str, statuses: Iterable[str] | None = None) -> DataFrame:
+    """Monthly scam takings per category and report status, of all or the named statuses."""
+    return fraud.scam_value_by_status_month(_tx(spark, root), _scams(spark, root), statuses)
 
 
-def top_self_transfers(spark: SparkSession, root: str) -> DataFrame:
-    """The ten largest self-transfer totals, published."""
-    df = fraud.top_self_transfers(_tx(spark, root))
+def top_self_transfers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ten (or ``k``) largest self-transfer totals, published."""
+    df = fraud.top_self_transfers(_tx(spark, root), k)
     schema = "from_address string, to_address string, total_value decimal(38,0), rank int"
     return publish(spark, df, "top_self_transfers", schema, order=["rank", "from_address"])
 
@@ -287,23 +292,10 @@ PUBLISHED = (
 
 
 def published_analyses(spark: SparkSession, root: str, basis: DataFrame, grains: DataFrame) -> dict[str, DataFrame]:
-    """The twelve published results, the monthly and scam series derived from shared aggregates.
-
-    ``basis`` is ``activity.monthly_basis`` and ``grains`` is
-    ``fraud.scam_takings_three_grains`` of the same ledger; the count, value
-    and gas-price series share one scan, the three scam series one join.
-    """
-    tx, con, blk, scm = _tx(spark, root), _contracts(spark, root), _blocks(spark, root), _scams(spark, root)
-    shared = {**activity.series_from_basis(basis), **fraud.scam_series_from_grains(grains)}
-    others = {
-        "top_contracts_by_value": contracts.top_contracts_by_value(tx, con),
-        "top_miners_by_size": blocks.top_miners_by_size(blk),
-        "top_scams_by_value": fraud.top_scams_by_value(tx, scm),
-        "top_self_transfers": fraud.top_self_transfers(tx),
-        "block_overhead_bits": blocks.block_overhead_bits(blk),
-        "monthly_average_contract_gas": gas.monthly_average_contract_gas(tx, con),
-    }
-    return {name: {**shared, **others}[name] for name in PUBLISHED}
+    """The twelve published results; ``basis`` and ``grains`` as in ``published.transaction_analyses``."""
+    results = published.transaction_analyses(_tx(spark, root), _contracts(spark, root), _scams(spark, root), basis, grains)
+    results |= published.block_analyses(_blocks(spark, root))
+    return {name: results[name] for name in PUBLISHED}
 
 
 def run_all_analyses(spark: SparkSession, root: str) -> DataFrame:
@@ -411,6 +403,19 @@ def _export_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "tx_export_lines")
 
 
+def _land_export(spark: SparkSession, root: str, run_id: str) -> DataFrame:
+    """Write the export's rejected lines to the run's quarantine and return its valid rows, written as a typed table."""
+    flagged = ingest.classify_export(_export_lines(spark, root)).persist()
+    try:
+        rejected = flagged.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+        write_result(rejected, results_root(spark), "quarantine", run_id, format="parquet")
+        valid = flagged.where(F.col("reason").isNull()).select("file_name", "line_no", "exported_at", *TRANSACTIONS.names)
+        path = write_result(valid, results_root(spark), "export_rows", run_id, format="parquet")
+    finally:
+        flagged.unpersist()
+    return spark.read.schema(EXPORT_ROWS).parquet(path)
+
+
 def ingest_export_lines(spark: SparkSession, root: str) -> DataFrame:
     """Validate export lines: write valid rows as a typed table and rejects to quarantine.
 
@@ -454,6 +459,76 @@ def upsert_export_into_transactions(spark: SparkSession, root: str) -> DataFrame
     return spark.read.schema(_with_field(TRANSACTIONS, "source", T.StringType())).parquet(path)
 
 
+def _publish_figures(results: dict[str, DataFrame], run_id: str) -> DataFrame:
+    """Write every result under one run folder and return their figures, read back."""
+    rows = []
+    for name, df in results.items():
+        path = write_result(df, results_root(df.sparkSession), name, run_id)
+        rows.append(published.figures(name, read_result(df.sparkSession, path, df.schema)))
+    return reduce(DataFrame.unionByName, rows)
+
+
+def _transaction_figures(
+    tx: DataFrame, listed: DataFrame, scams: DataFrame, run_id: str, settings: published.Settings = published.Settings(), **more: DataFrame
+) -> DataFrame:
+    """Publish the analyses that read transactions, and ``more`` results, under one run folder."""
+    basis, grains = activity.monthly_basis(tx).persist(), fraud.scam_takings_three_grains(tx, scams).persist()
+    try:
+        return _publish_figures(published.transaction_analyses(tx, listed, scams, basis, grains, settings) | more, run_id)
+    finally:
+        basis.unpersist()
+        grains.unpersist()
+
+
+def refresh_after_export(spark: SparkSession, root: str) -> DataFrame:
+    """How each published figure changes when the export is merged into the ledger.
+
+    Rejected lines go to quarantine, the merged ledger is written as a table and
+    the analyses of transactions run on it and on the ledger without the export,
+    both with one row per hash.  Results are written under one run folder, those
+    without the export in its folder ``before``.  Of the ledger without the
+    export only the rows that the export replaced are worked out anew.
+    """
+    run_id, out_root = new_run_id(), results_root(spark)
+    exported = _land_export(spark, root, run_id)
+    path = write_result(ingest.upsert_export(_tx(spark, root), exported), out_root, "merged_transactions", run_id, format="parquet")
+    merged = spark.read.schema(_with_field(TRANSACTIONS, "source", T.StringType())).parquet(path)
+    path = write_result(ingest.replaced_rows(_tx(spark, root), exported), out_root, "replaced_transactions", run_id, format="parquet")
+    replaced = spark.read.schema(TRANSACTIONS).parquet(path)
+
+    listed, scams = _contracts(spark, root), _scams(spark, root)
+    unchanged = merged.where("source = 'ledger'").drop("source").unionByName(replaced)
+    before = _transaction_figures(unchanged, listed, scams, f"{run_id}/before")
+    after = _transaction_figures(merged.drop("source"), listed, scams, run_id)
+    return published.compare_figures(before, after)
+
+
+def analyses_from_csv(
+    spark: SparkSession,
+    root: str,
+    k: int | None = None,
+    threshold: int = values.THOUSAND_ETHER,
+    categories: Iterable[str] | None = None,
+    statuses: Iterable[str] | None = None,
+) -> DataFrame:
+    """All published analyses and the whale transfers, from the ledger's CSV files.
+
+    ``root`` holds ``eth_transactions.csv``, ``eth_blocks.csv``, ``eth_contracts.csv`` and
+    ``scam_reports.csv`` (files or folders of files).  Lines with too few or too
+    many fields, split at every comma, are left out.  The text is parsed once into
+    typed tables.  Results are written under one run folder.
+    """
+    text = load_ledger_text(spark, *(f"{root}/{name}.csv" for name in ("eth_transactions", "eth_blocks", "eth_contracts", "scam_reports")))
+    typed = Scratch(spark, "typed-ledger")
+    tx, table = typed.save(text.transactions, "transactions"), typed.save(text.blocks, "blocks")
+    listed, scams = typed.save(text.contracts, "contracts"), typed.save(text.scams, "scams")
+    settings = published.Settings(k, threshold, categories and list(categories), statuses and list(statuses))
+    more = published.block_analyses(table, settings) | {"whale_transfers": values.whale_transfers(tx, threshold)}
+    rows = _transaction_figures(tx, listed, scams, new_run_id(), settings, **more)
+    typed.drop(tx, table, listed, scams)
+    return rows
+
+
 def incremental_monthly_counts(spark: SparkSession, root: str) -> DataFrame:
     """Monthly counts of the merged ledger, updated from the export.
 
@@ -566,9 +641,9 @@ def sample_transactions_by_month(spark: SparkSession, root: str) -> DataFrame:
     return sketches.sample_transactions_by_month(_tx(spark, root))
 
 
-def whale_transfers(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct transactions moving at least a thousand ether."""
-    return values.whale_transfers(_tx(spark, root))
+def whale_transfers(spark: SparkSession, root: str, threshold: int = values.THOUSAND_ETHER) -> DataFrame:
+    """Distinct transactions moving at least a thousand ether, or ``threshold`` wei."""
+    return values.whale_transfers(_tx(spark, root), threshold)
 
 
 def value_magnitude_histogram(spark: SparkSession, root: str) -> DataFrame:
@@ -612,7 +687,7 @@ def scam_address_classifier(spark: SparkSession, root: str) -> DataFrame:
     fitted = train_scam_classifier(_tx(spark, root), _scams(spark, root))
     run_id, out_root = new_run_id(), results_root(spark)
     fitted.model.write().overwrite().save(f"{out_root}/{run_id}/scam_classifier_model")
-    metrics = spark.createDataFrame([("held_out_auc", float(fitted.held_out_auc))], "metric string, value double")
+    metrics = spark.createDataFrame([("held_out_auc", fitted.held_out_auc)], "metric string, value double")
     write_result(metrics, out_root, "scam_classifier_metrics", run_id)
     return fitted.scores
 
@@ -664,3 +739,32 @@ def scam_takings_around_offline(spark: SparkSession, root: str) -> DataFrame:
 def sender_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     """Share of each month's new senders still sending in later months."""
     return addresses.sender_cohort_retention(_tx(spark, root))
+
+
+def scam_status_at_payment(spark: SparkSession, root: str) -> DataFrame:
+    """Scam takings by the status each report had when the payment arrived."""
+    changes = read_table(spark, root, "scam_status_changes")
+    return fraud.scam_status_at_payment(_tx(spark, root), _scams(spark, root), changes)
+
+
+def scam_taint_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """Scam money that each address holds from month to month as it moves on."""
+    return taint.scam_taint_amounts(_tx(spark, root), _scams(spark, root))
+
+
+def transfer_cycles(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of addresses that can all reach each other through transfers."""
+    return graph.transfer_cycles(_tx(spark, root))
+
+
+def scam_classifier_runs(spark: SparkSession, root: str, runs_dir: str | None = None, seeds: Sequence[int] = (1, 2)) -> DataFrame:
+    """Train the scam classifier once per seed and return the table of runs.
+
+    Models and rows are added to ``runs_dir``; without one a new table is started.
+    """
+    from ledgerloom.models.classifier_runs import add_run, recorded_runs
+
+    runs_dir = runs_dir or result_path(results_root(spark), new_run_id(), "scam_classifier")
+    for seed in seeds:
+        add_run(_tx(spark, root), _scams(spark, root), runs_dir, seed)
+    return recorded_runs(spark, runs_dir)

@@ -8,9 +8,12 @@ tested with a small aggregate, never by collecting the graph.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.joins import bounded_broadcast
 from ledgerloom.sources.results import shared_dir
 from ledgerloom.sources.scratch import Scratch
 
@@ -60,6 +63,60 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     return nodes.select("id").join(labels, "id", "left").select("id", F.coalesce("label", "id").alias("label"))
 
 
+def strong_components(edges: DataFrame) -> DataFrame:
+    """Groups of nodes that can all reach each other: ``id`` and ``label``, for nodes in a group of two or more.
+
+    ``edges`` has columns ``src`` and ``dst``.  Nodes are numbered so that well
+    linked ones come last.  Each round passes the largest number along the
+    edges and against them; a node that the same number reaches both ways is in
+    that node's group.  Links between nodes that differ in either number lie in
+    no cycle and go, the rest is looked at again.  The first pass finds the
+    giant group in about as many rounds as it has steps across.
+    """
+    scratch = Scratch(edges.sparkSession, "cycles")
+    links = edges.where("src != dst").select("src", "dst").distinct()
+    sent = links.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("_out"))
+    got = links.groupBy(F.col("dst").alias("id")).agg(F.count("*").alias("_in"))
+    nodes = sent.join(got, "id").orderBy(F.col("_out") * F.col("_in"), "id")
+    nodes = scratch.save(nodes.select("id", F.monotonically_increasing_id().alias("node")), "nodes")
+    links = links.join(nodes.withColumnsRenamed({"id": "src", "node": "a"}), "src").join(
+        nodes.withColumnsRenamed({"id": "dst", "node": "b"}), "dst"
+    )
+    links = scratch.save(links.select("a", "b"), "links")
+    groups = []
+    while not links.isEmpty():
+        ends = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
+        labels = scratch.save(ends.select("node", F.col("node").alias("ahead"), F.col("node").alias("back")), "labels")
+        moved = True
+        while moved:
+            known = bounded_broadcast(labels)
+            none = F.lit(None).cast("long")
+            along = links.join(known, F.col("a") == F.col("node")).select(F.col("b").alias("node"), F.col("ahead").alias("_ahead"), none.alias("_back"))
+            against = links.join(known, F.col("b") == F.col("node")).select(F.col("a").alias("node"), none.alias("_ahead"), F.col("back").alias("_back"))
+            best = along.unionByName(against).groupBy("node").agg(F.max("_ahead").alias("_ahead"), F.max("_back").alias("_back"))
+            spread = labels.join(best, "node").select(
+                "node",
+                F.greatest("ahead", "_ahead").alias("ahead"),
+                F.greatest("back", "_back").alias("back"),
+                (F.coalesce(F.col("_ahead") > F.col("ahead"), F.lit(False)) | F.coalesce(F.col("_back") > F.col("back"), F.lit(False))).alias("moved"),
+            )
+            old, labels = labels, scratch.save(spread, "labels")
+            scratch.drop(old)
+            moved = not labels.where("moved").isEmpty()
+        groups.append(labels.where("ahead = back").select("node", F.col("ahead").alias("label")))
+        known = bounded_broadcast(labels.drop("moved"))
+        kept = links.join(known.withColumnsRenamed({"node": "a", "ahead": "ahead_a", "back": "back_a"}), "a").join(
+            known.withColumnsRenamed({"node": "b", "ahead": "ahead_b", "back": "back_b"}), "b"
+        )
+        old, links = links, scratch.save(kept.where("ahead_a = ahead_b AND back_a = back_b AND ahead_a != back_a").select("a", "b"), "links")
+        scratch.drop(old)
+    if not groups:
+        return nodes.select("id", F.col("node").alias("label")).limit(0)
+    found = reduce(DataFrame.unionByName, groups)
+    several = found.where("node != label").select("label").distinct()
+    return found.join(several, "label", "left_semi").join(nodes, "node").select("id", "label")
+
+
 def pagerank(
     nodes: DataFrame,
     edges: DataFrame,

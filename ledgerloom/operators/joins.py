@@ -8,6 +8,8 @@ turns out small).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -73,20 +75,25 @@ def join_contract_calls(tx: DataFrame, contracts: DataFrame, max_rows: int = CON
     return join_contract_totals(tx, contracts, key="to_address", max_rows=max_rows)
 
 
-def scam_rows(scams: DataFrame) -> DataFrame:
-    """Distinct (id, category, status, address) scam rows with an address."""
+def scam_rows(scams: DataFrame, columns: Sequence[str] = ("id", "category", "status")) -> DataFrame:
+    """Distinct scam rows over ``columns`` and the address, for rows with an address."""
     return (
         scams.where(F.col("address").isNotNull())
-        .select("id", "category", "status", F.col("address").alias("_scam_address"))
+        .select(*columns, F.col("address").alias("_scam_address"))
         .distinct()
     )
 
 
-def join_scam_reports(tx: DataFrame, scams: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def join_scam_reports(
+    tx: DataFrame, scams: DataFrame, columns: Sequence[str] = ("id", "category", "status"), broadcast: bool | None = None
+) -> DataFrame:
     """Tag each transaction with every distinct scam row listing its recipient.
 
     One output row per (transaction, matching scam row), so an address in two
-    reports credits both and category totals can exceed the wei moved.
+    reports credits both and category totals can exceed the wei moved.  The
+    report list is broadcast if it fits, which ``broadcast`` tells if known.
     """
-    rows = bounded_broadcast(scam_rows(scams), max_rows, bound=scams)
+    rows = scam_rows(scams, columns)
+    if broadcast or (broadcast is None and fits_broadcast(scams)):
+        rows = F.broadcast(rows)
     return tx.join(rows, tx["to_address"] == rows["_scam_address"], "inner").drop("_scam_address")

@@ -20,7 +20,7 @@ from ledgerloom.functions.numeric import wei_sum
 from ledgerloom.functions.time import month_label_of, month_start
 from ledgerloom.operators.aggregates import sum_at_grains
 from ledgerloom.operators.filters import filter_self_transfers, slice_by
-from ledgerloom.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast, fits_broadcast
+from ledgerloom.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast, fits_broadcast, join_scam_reports, scam_rows
 from ledgerloom.operators.ranking import dense_rank_by, order_small, top_k_ranked
 
 
@@ -28,15 +28,6 @@ def _zero_wei():
     return F.lit(0).cast("decimal(38,0)")
 
 
-def _listed(scams: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Distinct scam rows over ``columns`` plus the address, for rows with an address."""
-    return (
-        scams.where(F.col("address").isNotNull())
-        .select(*columns, F.col("address").alias("_scam_address"))
-        .distinct()
-    )
-
-
 def credit_scams(
     tx: DataFrame,
     scams: DataFrame,
@@ -58,13 +49,10 @@ def credit_scams(
     payments = tx.where(cond).select(
         "to_address", "value", *([month_start("block_timestamp").alias("month_start")] if by_month else [])
     )
-    listed = _listed(scams, scam_columns)
-    if fits_broadcast(scams, max_rows):
-        listed = F.broadcast(listed)
-    else:
+    fits = fits_broadcast(scams, max_rows)
+    if not fits:
         payments = payments.groupBy(*keys).agg(wei_sum("value").alias("value"))
-    joined = payments.join(listed, payments["to_address"] == listed["_scam_address"], "inner")
-    return joined.drop("_scam_address")
+    return join_scam_reports(payments, scams, scam_columns, broadcast=fits)
 
 
 def top_scams_by_value(tx: DataFrame, scams: DataFrame, k: int = 15) -> DataFrame:
@@ -206,7 +194,7 @@ def scam_category_share_monthly(tx: DataFrame, scams: DataFrame) -> DataFrame:
 
 
 def _scam_addresses(scams: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    return bounded_broadcast(_listed(scams, columns), bound=scams)
+    return bounded_broadcast(scam_rows(scams, columns), bound=scams)
 
 
 def scam_victims(tx: DataFrame, scams: DataFrame) -> DataFrame:
@@ -293,7 +281,7 @@ def scam_takings_around_offline(tx: DataFrame, scams: DataFrame, changes: DataFr
     """
     gone = changes.where(F.col("status").isin("Offline", "Inactive") & F.col("changed_at").isNotNull())
     gone = gone.groupBy("id").agg(F.min("changed_at").alias("offline_at"))
-    listed = bounded_broadcast(_listed(scams, ["id", "category", "status"]).join(gone, "id"))
+    listed = bounded_broadcast(scam_rows(scams, ["id", "category", "status"]).join(gone, "id"))
     rows = tx.where("value IS NOT NULL AND gas_price IS NOT NULL AND block_timestamp IS NOT NULL")
     credited = rows.select("to_address", "value", "block_timestamp").join(listed, F.col("to_address") == F.col("_scam_address"))
     period = F.floor((F.col("block_timestamp") - F.col("offline_at")) / (86400 * days)).alias("period")
@@ -302,6 +290,39 @@ def scam_takings_around_offline(tx: DataFrame, scams: DataFrame, changes: DataFr
     )
 
 
+def _status_spans(changes: DataFrame) -> DataFrame:
+    """Per report the spans of time that each status held, ``since`` to ``until``, the time before the first one included.
+
+    Of several changes at one second the last in string order counts; changes without a time don't.
+    """
+    dated = changes.where(F.col("changed_at").isNotNull()).groupBy("id", F.col("changed_at").alias("since"))
+    dated = dated.agg(F.max("status").alias("status_then"))
+    until = F.lead("since").over(Window.partitionBy("id").orderBy("since")).alias("until")
+    first = dated.groupBy("id").agg(F.min("since").alias("until"))
+    unknown = first.select("id", F.lit(None).cast("long").alias("since"), F.lit(None).cast("string").alias("status_then"), "until")
+    return dated.select("id", "since", "status_then", until).unionByName(unknown)
+
+
+def scam_status_at_payment(tx: DataFrame, scams: DataFrame, changes: DataFrame) -> DataFrame:
+    """Scam takings per category, month and the status that the report had when the payment arrived.
+
+    ``status_then`` is NULL before a report's first change and for reports
+    without history.  Credits are those of ``scam_value_by_category_month``, whose
+    totals are the sums over ``status_then``.
+    """
+    listed = scam_rows(scams, ["id", "category", "status"]).join(_status_spans(changes), "id", "left")
+    listed = bounded_broadcast(listed.select("_scam_address", "category", "status_then", "since", "until"))
+    rows = tx.where("value IS NOT NULL AND gas_price IS NOT NULL AND block_timestamp IS NOT NULL")
+    then = F.coalesce(F.col("since") <= F.col("block_timestamp"), F.lit(True)) & F.coalesce(
+        F.col("block_timestamp") < F.col("until"), F.lit(True)
+    )
+    credited = rows.select("to_address", "value", "block_timestamp").join(listed, (F.col("to_address") == F.col("_scam_address")) & then)
+    totals = credited.groupBy("category", "status_then", month_start("block_timestamp").alias("_month")).agg(
+        F.count(F.lit(1)).alias("payments"), wei_sum("value").alias("total_value")
+    )
+    return totals.select("category", "status_then", month_label_of("_month").alias("month"), "payments", "total_value")
+
+
 def top_self_transfers(tx: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` addresses that sent the most wei to themselves (self-transfers only)."""
     rows = filter_self_transfers(tx).where(F.col("value").isNotNull())

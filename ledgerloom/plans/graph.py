@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.numeric import wei_sum
 from ledgerloom.operators import graph as g
 from ledgerloom.operators.joins import bounded_broadcast
+from ledgerloom.sources.scratch import Scratch
 
 
 def _edges(tx: DataFrame) -> DataFrame:
@@ -123,6 +124,28 @@ def address_components(tx: DataFrame) -> DataFrame:
     )
 
 
+def transfer_cycles(tx: DataFrame) -> DataFrame:
+    """Addresses from which transferred value can come back, by group, with what they sent and got inside it.
+
+    A group's addresses can all reach each other through transfers of value,
+    whatever their times.  Transfers are summed per pair of addresses first.
+    """
+    moves = tx.where((F.col("value") > 0) & (F.col("from_address") != F.col("to_address")))
+    pairs = moves.groupBy(F.col("from_address").alias("src"), F.col("to_address").alias("dst")).agg(wei_sum("value").alias("value"))
+    pairs = Scratch(tx.sparkSession, "pairs").save(pairs, "values")
+    members = g.strong_components(pairs)
+    groups = members.groupBy("label").agg(F.min("id").alias("group_address"), F.count("*").alias("group_size"))
+
+    inside = pairs.join(members.withColumnsRenamed({"id": "src", "label": "_from"}), "src").join(
+        members.withColumnsRenamed({"id": "dst", "label": "_to"}), "dst"
+    ).where("_from = _to")
+    sent = inside.groupBy(F.col("src").alias("id")).agg(wei_sum("value").alias("sent_inside"))
+    received = inside.groupBy(F.col("dst").alias("id")).agg(wei_sum("value").alias("received_inside"))
+    return members.join(bounded_broadcast(groups), "label").join(sent, "id").join(received, "id").select(
+        F.col("id").alias("address"), "group_address", "group_size", "sent_inside", "received_inside"
+    )
+
+
 def address_pagerank(tx: DataFrame) -> DataFrame:
     """PageRank of addresses over edges weighted by transaction count (damping 0.85)."""
     ranks = g.pagerank(_nodes(tx), _edges(tx))

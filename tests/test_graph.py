@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import collections
 import os
+import random
+from decimal import Decimal
 
 import duckdb
 import numpy as np
 import pytest
 
 from ledgerloom import jobs
+from ledgerloom.operators import graph as g
+from ledgerloom.plans import graph
 
 
 @pytest.fixture(scope="module")
@@ -118,3 +123,37 @@ def test_round_trips_and_triangles_on_small_rows(spark):
     assert trips == {("a", "b"): (2, 1)}
     triangles = {tuple(r) for r in transfer_triangles(_rows_df(spark, pairs)).collect()}
     assert triangles == {("a", "b", "c", 4)}
+
+
+def _reachable(start, edges):
+    seen, todo = set(), [start]
+    while todo:
+        for nxt in edges.get(todo.pop(), ()):
+            if nxt not in seen:
+                seen.add(nxt)
+                todo.append(nxt)
+    return seen
+
+
+@pytest.mark.parametrize("links", [60, 110, 300])
+def test_strong_components_match_brute_force(spark, links):
+    draw = random.Random(links)
+    pairs = [(f"n{draw.randint(0, 79):02d}", f"n{draw.randint(0, 79):02d}") for _ in range(links)]
+    pairs += [("p1", "p2"), ("p2", "p3"), ("p3", "p1"), ("p3", "q1"), ("q1", "q2"), ("q2", "q1"), ("s", "s")]
+    edges = collections.defaultdict(set)
+    for a, b in pairs:
+        edges[a].add(b)
+    reach = {n: _reachable(n, edges) for pair in pairs for n in pair}
+    expected = {frozenset([n, *(m for m in reach[n] if n in reach.get(m, ()))]) for n in reach}
+    groups = collections.defaultdict(set)
+    for row in g.strong_components(spark.createDataFrame(pairs, "src string, dst string")).collect():
+        groups[row["label"]].add(row["id"])
+    assert {frozenset(s) for s in groups.values()} == {s for s in expected if len(s) > 1}
+
+
+def test_transfer_cycles_sum_what_stays_inside(spark):
+    moves = [("a", "b", 5), ("b", "a", 3), ("a", "b", 2), ("b", "c", 100), ("a", "a", 9), ("c", "d", 1), ("d", "c", 0), ("x", "y", 1), ("y", "z", 2), ("z", "x", 4)]
+    tx = spark.createDataFrame([(a, b, Decimal(v)) for a, b, v in moves], "from_address string, to_address string, value decimal(38,0)")
+    rows = sorted((r[0], r[1], r[2], int(r[3]), int(r[4])) for r in graph.transfer_cycles(tx).collect())
+    assert rows == [("a", "a", 2, 7, 3), ("b", "a", 2, 3, 7), ("x", "x", 3, 1, 4), ("y", "x", 3, 2, 1), ("z", "x", 3, 4, 2)]
+    assert graph.transfer_cycles(tx.where("value = 100")).count() == 0

@@ -153,3 +153,21 @@ def test_profile_scan_keeps_what_the_analysis_counts(spark, tmp_path):
     assert sorted(r.hash for r in profiled.collect()) == ["0x01", "0x03"]
     lenient = scan_transactions(spark, path)
     assert activity.monthly_average_value(profiled).collect() == activity.monthly_average_value(lenient).collect()
+
+
+def test_quoted_scan_counts_fields_outside_quotes(spark, tmp_path):
+    lines = [
+        "address,bytecode,function_sighashes,is_erc20,is_erc721,block_number",
+        '0x1,0x60,"0xa,0xb",true,,5',
+        '0x2,0x60,"say ""a,b""",,,6',
+        '0x3,0x6"0,,,,7',
+        '0x4,0x60,"0xa,0xb",true,8',
+        '0x5,0x60,"0xa,0xb",true,,9,',
+        "0x6,0x60",
+        '"0x7",0x60,0xa,0xb,true,,9',
+    ]
+    (tmp_path / "contracts.csv").write_text("\n".join(lines))
+    rows = scan_contracts(spark, str(tmp_path / "contracts.csv"), quoted=True).collect()
+    assert [(r["address"], r["function_sighashes"], r["block_number"]) for r in rows] == [
+        ("0x1", "0xa,0xb", 5), ("0x2", 'say "a,b"', 6), ("0x3", None, 7)
+    ]
