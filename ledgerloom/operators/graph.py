@@ -13,11 +13,15 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import bounded_broadcast
+from ledgerloom.operators.joins import bounded_broadcast, fits_broadcast
 from ledgerloom.sources.results import shared_dir
 from ledgerloom.sources.scratch import Scratch
 
 
+# A small graph is worked on by few tasks, however many partitions a shuffle has; a round has many short stages.
+EDGES_PER_TASK = 200_000
+
+
 def _cut(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return it."""
     shared_dir(df.sparkSession)
@@ -35,21 +39,25 @@ def component_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     so a node with very many neighbours can be split between tasks.
     """
     scratch = Scratch(edges.sparkSession, "components")
+    tasks = 1 + edges.count() // EDGES_PER_TASK
     larger, smaller = F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
-    links = scratch.save(edges.select(larger, smaller).where("src != dst").distinct(), "links")
+    links = scratch.save(edges.select(larger, smaller).where("src != dst").distinct().coalesce(tasks), "links")
     for _ in range(max_rounds):
-        if links.join(links.select(F.col("dst").alias("src")), "src", "left_semi").isEmpty():
-            return links.select(F.col("src").alias("id"), F.col("dst").alias("label")).unionByName(
-                links.select(F.col("dst").alias("id"), F.col("dst").alias("label")).distinct()
-            )
-        both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        lowest = both.groupBy("src").agg(F.min("dst").alias("low")).select("src", F.least("src", "low").alias("low"))
-        hung = both.join(lowest, "src").where("dst > src").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
-        lowest = hung.groupBy("src").agg(F.min("dst").alias("low"))
+        # Every node's smallest neighbour or itself; at the end all links lead to nodes that are their own.
+        ends = links.select("src", F.col("dst").alias("low")).unionByName(links.select(F.col("dst").alias("src"), F.col("dst").alias("low")))
+        lowest = scratch.save(ends.groupBy("src").agg(F.min("low").alias("low")).coalesce(tasks), "lowest")
+        fits = fits_broadcast(lowest)
+        near = F.broadcast(lowest) if fits else lowest
+        hung = links.join(near.select(F.col("src").alias("dst"), F.col("low").alias("_low")), "dst").join(near, "src")
+        if hung.where("low != dst OR _low != dst").isEmpty():
+            return lowest.select(F.col("src").alias("id"), F.col("low").alias("label"))
+        hung = hung.select("src", F.col("_low").alias("dst"))
+        again = scratch.save(hung.groupBy("src").agg(F.min("dst").alias("low")).coalesce(tasks), "again")
         moved = F.when(F.col("dst") == F.col("low"), F.col("src")).otherwise(F.col("dst"))
-        hung = hung.join(lowest, "src").select(moved.alias("src"), F.col("low").alias("dst")).distinct()
-        old, links = links, scratch.save(hung, "links")
-        scratch.drop(old)
+        hung = hung.join(F.broadcast(again) if fits else again, "src").select(moved.alias("src"), F.col("low").alias("dst"))
+        # Repeated links are harmless; a large graph shrinks by dropping them.
+        old, links = links, scratch.save(hung if fits else hung.distinct(), "links")
+        scratch.drop(old, lowest, again)
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 

@@ -125,6 +125,16 @@ def test_round_trips_and_triangles_on_small_rows(spark):
     assert triangles == {("a", "b", "c", 4)}
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_component_labels_of_small_shapes(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(g, "fits_broadcast", lambda df: broadcast)
+    chain = [(k, k + 1) for k in range(100, 160)]
+    edges = [(5, 1), (5, 2), (7, 7), (9, 8), (8, 9), (20, 30), (30, 40), (25, 40), *chain]
+    labels = [(r["id"], r["label"]) for r in g.component_labels(spark.createDataFrame(edges, "src long, dst long")).collect()]
+    expected = {1: 1, 2: 1, 5: 1, 8: 8, 9: 8, 20: 20, 25: 20, 30: 20, 40: 20} | dict.fromkeys(range(100, 161), 100)
+    assert len(labels) == len(expected) and dict(labels) == expected
+
+
 def _reachable(start, edges):
     seen, todo = set(), [start]
     while todo:
