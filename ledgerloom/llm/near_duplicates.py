@@ -152,32 +152,41 @@ def _compare(percent: int):
                 left, right = np.frombuffer(left.as_buffer(), np.uint64), np.frombuffer(right.as_buffer(), np.uint64)
                 both = len(np.intersect1d(left, right, assume_unique=True))
                 linked.append(100 * both >= percent * (len(left) + len(right) - both))
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(linked, pa.bool_())], ["a", "b", "linked"])
+            names = ["a", "b", "src", "dst"]
+            yield pa.RecordBatch.from_arrays([*(batch[name] for name in names), pa.array(linked, pa.bool_())], [*names, "linked"])
 
     return compare
 
 
+def _merged(labels: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
+    """``labels`` after ``links`` have joined groups: ``src`` and ``dst`` are labels, or texts without one."""
+    merged = scratch.save(component_labels(links), "merged")
+    new = bounded_broadcast(merged.select(F.col("id").alias("label"), F.col("label").alias("_new")))
+    known = labels.join(new, "label", "left").select("id", F.coalesce("_new", "label").alias("label"))
+    return scratch.save(known.unionByName(merged.join(bounded_broadcast(labels.select("id")), "id", "left_anti")), "labels")
+
+
 def _confirmed_groups(pairs: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """Components of the candidate pairs whose full sets overlap enough: columns ``id`` and ``label``."""
-    links = None
     labels = pairs.select(F.col("a").alias("id"), F.col("a").alias("label")).limit(0)
     for most in PASSES:
-        of = lambda side: labels.select(F.col("id").alias(side), F.col("label").alias(f"_{side}"))
-        left, right = F.coalesce("_a", "a").alias("_a"), F.coalesce("_b", "b").alias("_b")
-        open_pairs = pairs.join(of("a"), "a", "left").join(of("b"), "b", "left").select("a", "b", "levels", left, right)
-        open_pairs = scratch.save(open_pairs.where("_a != _b"), "open")
-        picked = open_pairs.select("a", "b")
+        of = lambda side, group: bounded_broadcast(labels).select(F.col("id").alias(side), F.col("label").alias(group))
+        groups = F.coalesce("src", "a").alias("src"), F.coalesce("dst", "b").alias("dst")
+        open_pairs = pairs.join(of("a", "src"), "a", "left").join(of("b", "dst"), "b", "left").select("a", "b", "levels", *groups)
+        open_pairs = scratch.save(open_pairs.where("src != dst"), "open")
+        if open_pairs.isEmpty():
+            break
+        columns = ["a", "b", "src", "dst"]
+        picked = open_pairs.select(columns)
         if most:
-            best = F.max(F.struct("levels", "a", "b")).alias("best")
+            best = F.max(F.struct("levels", *columns)).alias("best")
             slot = F.pmod(F.xxhash64("a", "b"), F.lit(most))
-            picked = open_pairs.groupBy("_a", slot).agg(best).select("best.a", "best.b")
-            picked = picked.union(open_pairs.groupBy("_b", slot).agg(best).select("best.a", "best.b")).distinct()
+            picked = open_pairs.groupBy("src", slot).agg(best).select("best.*")
+            picked = picked.union(open_pairs.groupBy("dst", slot).agg(best).select("best.*")).select(columns).distinct()
         both = picked.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-        compared = scratch.save(both.mapInArrow(_compare(percent), "a long, b long, linked boolean"), "compared")
-        found = compared.where("linked").select(F.col("a").alias("src"), F.col("b").alias("dst"))
-        links = found if links is None else links.unionByName(found)
-        labels = component_labels(links)
-        pairs = open_pairs.select("a", "b", "levels").join(compared, ["a", "b"], "left_anti")
+        compared = scratch.save(both.mapInArrow(_compare(percent), "a long, b long, src long, dst long, linked boolean"), "compared")
+        labels = _merged(labels, compared.where("linked"), scratch)
+        pairs = open_pairs.select("a", "b", "levels").join(compared.select("a", "b"), ["a", "b"], "left_anti")
     return labels
 
 
@@ -213,12 +222,12 @@ def _units(texts: DataFrame, labels: DataFrame, scratch: Scratch) -> DataFrame:
 
 def _unit_links(percent: int):
     def links(unit: pa.Table) -> pa.Table:
-        """Links that join the groups of a unit, none between texts already joined."""
+        """Links between the groups of a unit, none between texts already joined."""
         sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in unit["shingles"]]
         sizes = np.array([len(s) for s in sets])
         order = np.argsort(sizes, kind="stable")  # texts of similar size are one stretch
-        ids, groups, guest = (unit[c].to_numpy() for c in ("id", "group", "guest"))
-        groups, hosts = groups.copy(), order[~guest[order]]
+        known_groups, guest = unit["group"].to_numpy(), unit["guest"].to_numpy()
+        groups, hosts = known_groups.copy(), order[~guest[order]]
         ends = np.cumsum(sizes)
         known, numbers = np.unique(np.concatenate(sets), return_inverse=True)
         numbers = np.split(numbers, ends[:-1])
@@ -235,7 +244,7 @@ def _unit_links(percent: int):
             marked[numbers[k]] = False
             for other in near[100 * both >= percent * (sizes[near] + sizes[k] - both)]:
                 if groups[other] != groups[k]:
-                    found.append((ids[k], ids[other]))
+                    found.append((known_groups[k], known_groups[other]))
                     groups[groups == groups[other]] = groups[k]
         found = np.array(found, np.int64).reshape(-1, 2)
         return pa.table({"src": found[:, 0], "dst": found[:, 1]})
@@ -248,9 +257,7 @@ def _with_crowds(texts: DataFrame, labels: DataFrame, sets: DataFrame, percent:
     units = _units(texts, labels, scratch).join(sets, "id")
     links = units.groupBy("tree", "top", "part", "guest_part").applyInArrow(_unit_links(percent), "src long, dst long")
     links = scratch.save(links, "crowd-links")
-    if links.isEmpty():
-        return labels
-    return component_labels(links.unionByName(labels.select(F.col("id").alias("src"), F.col("label").alias("dst"))))
+    return labels if links.isEmpty() else _merged(labels, links, scratch)
 
 
 def near_duplicate_groups(documents: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -276,8 +283,8 @@ def near_duplicate_groups(documents: DataFrame, percent: int = SIMILARITY_PERCEN
     compared = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = documents.join(bounded_broadcast(scratch.save(compared, "compared")), "doc_id", "left_semi").mapInArrow(_sets, "id long, shingles binary")
     sets = scratch.save(sets.dropDuplicates(["id"]), "sets")
-    labels = scratch.save(_confirmed_groups(pairs, sets, percent, scratch), "labels")
-    labels = scratch.save(_with_crowds(texts.where("id IS NOT NULL"), labels, sets, percent, scratch), "all-labels")
+    labels = _confirmed_groups(pairs, sets, percent, scratch)
+    labels = _with_crowds(texts.where("id IS NOT NULL"), labels, sets, percent, scratch)
     groups = texts.select("digest", "id").join(labels, "id", "left").select("digest", F.coalesce("label", "id").alias("group"))
     component = F.coalesce("group", "doc_id")
     return signed.select("doc_id", "n_shingles", "digest").join(groups, "digest", "left").select(
