@@ -33,6 +33,7 @@ from ledgerloom.plans import (
     published,
     receipts,
     report,
+    shifts,
     sketches,
     taint,
     values,
@@ -768,3 +769,19 @@ def scam_classifier_runs(spark: SparkSession, root: str, runs_dir: str | None =
     for seed in seeds:
         add_run(_tx(spark, root), _scams(spark, root), runs_dir, seed)
     return recorded_runs(spark, runs_dir)
+
+
+def address_core_number(spark: SparkSession, root: str) -> DataFrame:
+    """How deep each address sits in the transfer network."""
+    return graph.address_core_number(_tx(spark, root))
+
+
+def activity_change_points(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which the activity of a contract shifts for good."""
+    return shifts.activity_change_points(_tx(spark, root), _contracts(spark, root))
+
+
+def sender_overlap_any_months(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated senders that any two months share, from one stored summary per month."""
+    path = write_result(sketches.sender_summaries(_tx(spark, root)), results_root(spark), "sender_summaries", new_run_id(), format="parquet")
+    return sketches.sender_overlap_any_months(spark.read.schema("month_start date, senders binary").parquet(path))

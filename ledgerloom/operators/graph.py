@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import bounded_broadcast, fits_broadcast
@@ -125,6 +125,36 @@ def strong_components(edges: DataFrame) -> DataFrame:
     return found.join(several, "label", "left_semi").join(nodes, "node").select("id", "label")
 
 
+def core_numbers(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+    """How deep each node sits in the graph: ``id``, ``neighbours`` and ``core``, for nodes with a link.
+
+    ``edges`` has columns ``src`` and ``dst``; direction, repeats and links to
+    oneself don't matter.  A node's core number is the greatest k for which it is
+    in a set of nodes with k neighbours each inside the set.  Every node starts
+    with its number of neighbours; each round lowers it to the greatest h for
+    which h neighbours still have at least h, until nothing changes.  Neighbours
+    are counted per value, so a busy node gathers a short table and not its links.
+    """
+    scratch = Scratch(edges.sparkSession, "cores")
+    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    links = scratch.save(both.where("src != dst").distinct(), "links")
+    cores = links.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("neighbours"))
+    cores = scratch.save(cores.withColumn("core", F.col("neighbours")), "cores")
+    highest_first = Window.partitionBy("id").orderBy(F.desc("level"))
+    for _ in range(max_rounds):
+        known = bounded_broadcast(cores.select("id", "core"))
+        # More than its own value is of no use to a node.
+        level = F.least("core", "_core").alias("level")
+        levels = links.join(known.withColumnsRenamed({"id": "dst", "core": "_core"}), "dst").join(known.withColumnRenamed("id", "src"), "src")
+        levels = levels.select(F.col("src").alias("id"), level).groupBy("id", "level").agg(F.count("*").alias("_n"))
+        lowered = levels.withColumn("_n", F.sum("_n").over(highest_first)).groupBy("id").agg(F.max(F.least("level", "_n")).alias("_new"))
+        old, cores = cores, scratch.save(cores.join(lowered, "id").select("id", "neighbours", F.col("_new").alias("core"), (F.col("_new") < F.col("core")).alias("lowered")), "cores")
+        scratch.drop(old)
+        if cores.where("lowered").isEmpty():
+            return cores.select("id", "neighbours", "core")
+    raise RuntimeError(f"core numbers did not settle in {max_rounds} rounds")
+
+
 def pagerank(
     nodes: DataFrame,
     edges: DataFrame,

@@ -146,6 +146,15 @@ def transfer_cycles(tx: DataFrame) -> DataFrame:
     )
 
 
+def address_core_number(tx: DataFrame) -> DataFrame:
+    """How deep each address sits in the transfer network, 0 for one without another as partner."""
+    cores = g.core_numbers(_edges(tx))
+    none = F.lit(0).cast("long")
+    return _nodes(tx).join(cores, "id", "left").select(
+        F.col("id").alias("address"), F.coalesce("neighbours", none).alias("neighbours"), F.coalesce("core", none).alias("core_number")
+    )
+
+
 def address_pagerank(tx: DataFrame) -> DataFrame:
     """PageRank of addresses over edges weighted by transaction count (damping 0.85)."""
     ranks = g.pagerank(_nodes(tx), _edges(tx))

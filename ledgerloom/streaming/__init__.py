@@ -12,6 +12,7 @@ from ledgerloom.streaming.jobs import (
     export_hourly_counts,
     ingest_export_stream,
     merged_ledger,
+    misdated_lines,
     monthly_count_stream,
     read_landing,
     run_to_end,
@@ -25,6 +26,7 @@ __all__ = [
     "export_hourly_counts",
     "ingest_export_stream",
     "merged_ledger",
+    "misdated_lines",
     "monthly_count_stream",
     "read_landing",
     "run_to_end",

@@ -45,6 +45,10 @@ def run_to_end(query_builder, available_now: bool = True) -> StreamingQuery:
     return query
 
 
+# A block may be dated this much after the clock that it is compared with.
+CLOCK_ERROR_SECONDS = 86400
+
+
 def _overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch to its own folder; replaying the batch rewrites the same folder."""
     df.write.mode("overwrite").parquet(f"{path}/batch={batch_id:012d}")
@@ -164,13 +168,16 @@ def export_hourly_counts(lines: DataFrame, checkpoint: str, output: str, latenes
     """Hourly counts of exported transactions by block time, with lines that arrive too late set apart.
 
     A line is late if its hour ended more than ``lateness_days`` before the
-    newest block time of earlier batches.  Every valid line with a block time
-    is either counted or kept in the table of late lines.  Each batch writes
+    newest block time of earlier batches.  A block time after the line's own
+    export is wrong, often in another unit; it says nothing of lateness.  Every
+    valid line with a block time is either counted or kept in the table of late
+    or of misdated lines.  Each batch writes
     its own counts, late lines and newest time, so a replay changes nothing and
     no hour stays open when a run ends; ``hourly_counts`` adds the counts up.
     """
-    rows = parse_export(lines, keep=("file_name", "line_no")).where(F.col("block_timestamp").isNotNull())
-    rows = rows.select("file_name", "line_no", "block_timestamp")
+    rows = parse_export(lines, keep=("file_name", "line_no", "exported_at")).where(F.col("block_timestamp").isNotNull())
+    misdated = F.coalesce(F.col("block_timestamp") > F.unix_timestamp("exported_at") + CLOCK_ERROR_SECONDS, F.lit(False))
+    rows = rows.select("file_name", "line_no", "block_timestamp", misdated.alias("misdated"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         newest = F.lit(None).cast("long")
@@ -179,15 +186,17 @@ def export_hourly_counts(lines: DataFrame, checkpoint: str, output: str, latenes
             newest = F.lit(before.first()["newest"]).cast("long")
         hour = F.floor(F.col("block_timestamp") / 3600) * 3600
         late = F.coalesce(hour + 3600 < newest - int(lateness_days * 86400), F.lit(False))
-        batch = batch.persist()
+        everything = batch.persist()
         try:
+            _overwrite_batch(everything.where("misdated").drop("misdated"), f"{output}/misdated", batch_id)
+            batch = everything.where("NOT misdated").drop("misdated")
             counts = batch.where(~late).groupBy(hour.alias("hour")).agg(F.count(F.lit(1)).alias("tx_count"))
             _overwrite_batch(counts, f"{output}/hours", batch_id)
             _overwrite_batch(batch.where(late), f"{output}/late", batch_id)
             latest = F.greatest(F.max("block_timestamp"), newest).alias("newest")
             _overwrite_batch(batch.agg(latest), f"{output}/newest", batch_id)
         finally:
-            batch.unpersist()
+            everything.unpersist()
 
     return rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
 
@@ -206,6 +215,11 @@ def late_lines(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.schema("file_name string, line_no long, block_timestamp long").parquet(f"{output}/late/batch=*")
 
 
+def misdated_lines(spark: SparkSession, output: str) -> DataFrame:
+    """The lines that ``export_hourly_counts`` set aside since their block time is after their export."""
+    return spark.read.schema("file_name string, line_no long, block_timestamp long").parquet(f"{output}/misdated/batch=*")
+
+
 ALERT_SCHEMA = "address string, hour_start long, calls long, trailing_hourly_mean double"
 _STATE_SCHEMA = "hours array<long>, counts array<long>, alerted array<long>"
 _EMPTY_ALERTS = {"address": [], "hour_start": [], "calls": [], "trailing_hourly_mean": []}
@@ -278,10 +292,11 @@ def contract_call_alerts(
     for two windows past the event-time watermark is dropped from state, so
     state grows with the active contracts, not with history.  Each hour is
     flagged at most once; calls later than ``lateness`` behind the stream are
-    not counted.
+    not counted, nor are calls dated in the future, which would make all others late.
     """
     listed = contracts.where(F.col("address").isNotNull()).select(F.col("address").alias("_c")).distinct()
-    calls = tx.where(F.col("to_address").isNotNull() & F.col("block_timestamp").isNotNull())
+    past = F.col("block_timestamp") <= F.unix_timestamp(F.current_timestamp()) + CLOCK_ERROR_SECONDS
+    calls = tx.where(F.col("to_address").isNotNull() & past)
     listed = bounded_broadcast(listed, bound=contracts)
     calls = calls.join(listed, calls["to_address"] == listed["_c"], "left_semi").select(
         F.col("to_address").alias("address"),

@@ -167,3 +167,28 @@ def test_transfer_cycles_sum_what_stays_inside(spark):
     rows = sorted((r[0], r[1], r[2], int(r[3]), int(r[4])) for r in graph.transfer_cycles(tx).collect())
     assert rows == [("a", "a", 2, 7, 3), ("b", "a", 2, 3, 7), ("x", "x", 3, 1, 4), ("y", "x", 3, 2, 1), ("z", "x", 3, 4, 2)]
     assert graph.transfer_cycles(tx.where("value = 100")).count() == 0
+
+
+@pytest.mark.parametrize("links", [50, 400])
+def test_core_numbers_match_peeling(spark, links):
+    draw = random.Random(links)
+    pairs = [(int(40 * draw.random() ** 2), int(40 * draw.random() ** 2)) for _ in range(links)] + [(100, k) for k in range(30)]
+    near = collections.defaultdict(set)
+    for a, b in pairs:
+        if a != b:
+            near[a].add(b)
+            near[b].add(a)
+    expected, left, depth = {}, {n: set(m) for n, m in near.items()}, 0
+    while left:
+        node = min(left, key=lambda n: len(left[n]))
+        depth = max(depth, len(left[node]))
+        expected[node] = (len(near[node]), depth)
+        for other in left.pop(node):
+            left[other].discard(node)
+    found = g.core_numbers(spark.createDataFrame(pairs, "src long, dst long")).collect()
+    assert {r["id"]: (r["neighbours"], r["core"]) for r in found} == expected and len(found) == len(expected)
+
+
+def test_an_address_without_partners_has_core_zero(spark):
+    tx = spark.createDataFrame([("a", "a"), ("b", None), ("c", "d")], "from_address string, to_address string")
+    assert {tuple(r) for r in graph.address_core_number(tx).collect()} == {("a", 0, 0), ("b", 0, 0), ("c", 1, 1), ("d", 1, 1)}

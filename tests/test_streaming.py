@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from ledgerloom import streaming
 from ledgerloom.schemas import EXPORT_LINES, TRANSACTIONS
-from ledgerloom.streaming.jobs import hourly_counts, late_lines
+from ledgerloom.streaming.jobs import hourly_counts, late_lines, misdated_lines
 
 DAY = 86400
 
@@ -27,10 +29,24 @@ def test_late_export_lines_are_counted_or_set_apart(spark, tmp_path):
     assert sorted(r.block_timestamp for r in late_lines(spark, output).collect()) == [30 * DAY, 80 * DAY]
 
 
+def test_a_time_in_another_unit_makes_no_other_line_late(spark, tmp_path):
+    landing, output = str(tmp_path / "landing"), str(tmp_path / "output")
+    exported = dt.datetime(1970, 4, 15)  # day 104
+    for n, times in enumerate([[100 * DAY], [101 * DAY * 1_000_000, 100 * DAY], [102 * DAY], [103 * DAY, 80 * DAY]]):
+        rows = [(f"file{n}", k, _line(10 * n + k, t), exported) for k, t in enumerate(times)]
+        spark.createDataFrame(rows, "file_name string, line_no long, line string, exported_at timestamp").write.mode("append").parquet(landing)
+        stream = streaming.read_landing(spark, landing, EXPORT_LINES)
+        streaming.run_to_end(streaming.export_hourly_counts(stream, str(tmp_path / "checkpoint"), output, lateness_days=10))
+    counted = {r.hour: r.tx_count for r in hourly_counts(spark, output).selectExpr("unix_seconds(hour_start) AS hour", "tx_count").collect()}
+    assert counted == {100 * DAY: 2, 102 * DAY: 1, 103 * DAY: 1}
+    assert [tuple(r) for r in misdated_lines(spark, output).collect()] == [("file1", 0, 101 * DAY * 1_000_000)]
+    assert [r.block_timestamp for r in late_lines(spark, output).collect()] == [80 * DAY]
+
+
 def test_quiet_contract_alerts_on_a_burst(spark, tmp_path):
     quiet, steady = "0xaa", "0xbb"
     calls = [(quiet, 100 * 3600)] + [(quiet, 200 * 3600 + s) for s in range(12)]
-    calls += [(steady, hour * 3600 + s) for hour in range(176, 201) for s in range(5)] + [(None, 200 * 3600), (steady, None)]
+    calls += [(steady, hour * 3600 + s) for hour in range(176, 201) for s in range(5)] + [(None, 200 * 3600), (steady, None), (quiet, 10**15)]
     tx = spark.createDataFrame(calls, "to_address string, block_timestamp long")
     landing, output = str(tmp_path / "landing"), str(tmp_path / "output")
     tx.write.parquet(landing)
