@@ -118,7 +118,9 @@ def without_repeated_runs(documents: DataFrame, least_words: int = LEAST_WORDS)
     removed = repeated_runs(documents, least_words).select(F.col("doc_id").alias("_doc"), F.col("lines").alias("_lines"))
     removed = Scratch(documents.sparkSession, "line-runs").save(removed, "removed")
     joined = documents.join(bounded_broadcast(removed), F.col("doc_id") == F.col("_doc"), "left")
-    left = F.filter(F.split("text", "\n"), lambda _, at: ~F.array_contains("_lines", at.cast("long")))
+    # The lines are split once and looked up by number, so the time grows with the text and not with its square.
+    numbers = lambda lines: F.array_except(F.sequence(F.lit(0).cast("long"), F.size(lines).cast("long") - 1), "_lines")
+    left = F.transform(F.array(F.split("text", "\n")), lambda lines: F.transform(numbers(lines), lambda at: F.get(lines, at.cast("int"))))[0]
     text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
     columns = [text.alias("text") if c == "text" else documents[c] for c in documents.columns if c != "n_removed"]
     return joined.select(*columns, F.greatest(F.size("_lines"), F.lit(0)).cast("long").alias("n_removed"))

@@ -82,7 +82,9 @@ def repeated_line_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_strings_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without long strings that occur more than once."""
     left = without_repeated_strings(_table(spark, tables_dir, "documents"))
-    return left.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+    # A cut may leave part of a character, which is shown as a replacement character.
+    text = F.make_valid_utf8(F.col("kept").cast("string")).alias("text")
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), text)
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -297,3 +297,10 @@ def test_repeated_strings_equal_brute_force(spark, monkeypatch, most):
     for k, text in texts.items():
         gone = {at for s in range(len(text) - length + 1) if times[text[s : s + length]] > 1 for at in range(s, s + length)}
         assert found[k] == "".join(c for at, c in enumerate(text) if at not in gone)
+
+
+def test_a_text_of_very_many_copied_lines(spark):
+    lines = [f"line number {k} of many" for k in range(100_000)]
+    texts = {1: "\n".join(lines), 2: "\n".join(["own first line", *lines, "own last line"])}
+    left = {r["doc_id"]: (r["text"], r["n_removed"]) for r in without_repeated_runs(documents(spark, texts)).collect()}
+    assert left == {1: (texts[1], 0), 2: ("own first line\nown last line", 100_000)}
