@@ -22,6 +22,10 @@ BROADCAST_ROW_LIMIT = 2_000_000
 BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
 
 
+# Estimated size of one item of an array.
+ITEM_BYTES = 40
+
+
 def row_bytes(schema: T.StructType) -> int:
     """Estimated size of one row held in memory: 16 bytes a number, 80 a text, 160 a nested value."""
     widths = {"string": 80, "binary": 80, "array": 160, "map": 160, "struct": 160}
@@ -31,9 +35,14 @@ def row_bytes(schema: T.StructType) -> int:
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
     """True when ``df`` has at most ``max_rows`` rows and its estimated size is within the byte limit.
 
-    The rows are counted where they are; none is moved.
+    The rows, and the items of their arrays, are counted where they are; none is moved.
     """
-    return df.count() <= min(max_rows, BROADCAST_BYTE_LIMIT // row_bytes(df.schema))
+    arrays = [field.name for field in df.schema if field.dataType.typeName() == "array"]
+    if not arrays:
+        return df.count() <= min(max_rows, BROADCAST_BYTE_LIMIT // row_bytes(df.schema))
+    items = sum((F.greatest(F.size(name), F.lit(0)).cast("long") for name in arrays), F.lit(0))
+    rows, items = df.agg(F.count("*"), F.coalesce(F.sum(items), F.lit(0))).first()
+    return rows <= max_rows and rows * row_bytes(df.schema) + items * ITEM_BYTES <= BROADCAST_BYTE_LIMIT
 
 
 def bounded_broadcast(

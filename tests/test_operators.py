@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.dedupe import keep_preferred
+from ledgerloom.operators.joins import fits_broadcast
 from ledgerloom.operators.sequence import previous_value
 from ledgerloom.plans.addresses import sender_sessions
 from ledgerloom.plans.hygiene import canonical_blocks, dedupe_contracts
@@ -119,3 +120,10 @@ def test_nearest_rank_percentiles_match_sorting(spark):
             assert got[k].n == len(vs)
             for name, p in ps.items():
                 assert got[k][name] == ordered[math.ceil(p * len(vs)) - 1], (k, name, buckets)
+
+
+def test_long_lists_are_not_broadcast(spark):
+    short = spark.range(10).selectExpr("id", "sequence(0, 9) AS items")
+    long = spark.range(10).selectExpr("id", "sequence(0, 999999) AS items")
+    assert fits_broadcast(short) and not fits_broadcast(long)
+    assert fits_broadcast(long.select("id")) and fits_broadcast(short.limit(0))
