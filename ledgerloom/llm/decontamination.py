@@ -1,13 +1,17 @@
 """Benchmark passages in documents, edited ones included.
 
-So many edits can't touch every one of more pieces: an item that may have k
-words changed is cut into k + 1 pieces, and one of them stands unchanged in
-every passage that is close enough.  The pieces are looked up at every word of
-every document, a few array operations for a whole block of texts.
-
-Most places found share a common phrase only.  Those with too few of the
-item's words around them are dropped, also by array operations, and the others
-are verified by their exact edit distance in words.
+Edits move words, so texts can't be compared place by place.  Random walks mend
+that (the embedding of Chakraborty, Goldenberg and Koucky): at each step a walk
+notes its word, and a random bit that belongs to the word and the step says if
+it moves on.  Two walks that an edit has set apart soon meet again and agree
+from there on, so few edits leave most noted words equal.
+
+Sampling some steps of a walk gives a key.  Walks start at every word of every
+document and at places all over each item; several seeds make it likely that a
+passage within the edit limit shares a key with its item wherever the edits
+are.  Around each shared key a window of the item's size is compared: those
+with too few of the item's words are dropped, the others are verified by their
+exact edit distance in words.
 """
 
 from __future__ import annotations
@@ -21,15 +25,49 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.textbytes import LOWER, mix, row_ids, run_hashes, span_hashes, text_blocks, word_spans
 
-PIECE_WORDS = 5  # of a longer piece only the beginning is looked up
-LEAST_WORDS = 8  # shorter items occur in ordinary text
+SAMPLED = (0, 3, 6, 9)  # steps of a walk whose words make its key
+WALKS = 8  # seeds; tests hold recall at the edit limit to 0.9 and more
+STARTS = 12  # places of an item where walks of one seed start
+EXACT_WORDS = 7  # items up to this length are matched word for word
 EDIT_PERCENT = 20
 ITEMS_PER_PASS = 20_000
 LOOKUPS = 1 << 20  # words around places that are looked up at once
 
 
+def _moves(words: np.ndarray, seed: int) -> np.ndarray:
+    """Random bits of every word: bit ``k`` says if a walk moves on from it at step ``k``."""
+    return mix(words + np.uint64((seed + 1) * 0x9E3779B97F4A7C15 % 2**64))
+
+
+def walk_keys(words: np.ndarray, seed: int) -> np.ndarray:
+    """The key of the walk from every word, worked out from the last step to the first.
+
+    Before its last steps, a walk is the walk from its own or the next word.
+    """
+    bits = _moves(words, seed)
+    keys = np.zeros(len(words), np.uint64)
+    for step in range(SAMPLED[-1], -1, -1):
+        moves = np.uint64(0) - ((bits[:-1] >> np.uint64(step)) & np.uint64(1))  # all bits of a number, or none
+        keys[:-1] ^= (keys[1:] ^ keys[:-1]) & moves
+        if step in SAMPLED:
+            keys = keys * np.uint64(0xBF58476D1CE4E5B9) + words
+    return keys
+
+
+def _walk_starts(words: np.ndarray, seed: int) -> np.ndarray:
+    """Where an item's walks start: evenly spread, among walks that stay inside and note different words."""
+    bits = _moves(words, seed)
+    at, noted = np.arange(len(words)), []
+    for step in range(SAMPLED[-1] + 1):
+        if step in SAMPLED:
+            noted.append(at)
+        at = np.minimum(at + ((bits[np.minimum(at, len(words) - 1)] >> np.uint64(step)) & np.uint64(1)).astype(np.int64), len(words))
+    good = np.flatnonzero((np.diff(noted, axis=0) > 0).all(axis=0) & (noted[-1] < len(words)))
+    return good[np.unique(np.arange(STARTS) * len(good) // STARTS)] if len(good) else good
+
+
 class Items:
-    """Benchmark items, found by their pieces."""
+    """Benchmark items, found by the keys of their walks."""
 
     def __init__(self, ids: list[int], texts: list[str], percent: int):
         self.words, self.ids = [], []
@@ -38,22 +76,26 @@ class Items:
             starts, ends, bounds = word_spans(block)
             hashes = span_hashes(data, starts, ends)
             for k in range(block.rows):
-                if bounds[k + 1] - bounds[k] >= LEAST_WORDS:
+                if bounds[k + 1] > bounds[k]:
                     self.words.append(hashes[bounds[k] : bounds[k + 1]])
                     self.ids.append(ids[block.first + k])
         self.lengths = np.array([len(w) for w in self.words], np.int64)
-        self.most = self.lengths * percent // 100
-        pieces: dict[int, list[tuple[int, int, int]]] = {}
+        self.most = np.where(self.lengths > EXACT_WORDS, self.lengths * percent // 100, 0)
+        # Keys of items by how they are made: the length of a short item, or a seed below zero.
+        keys: dict[int, list[tuple[int, int, int]]] = {}
         for item, words in enumerate(self.words):
-            cuts = np.arange(self.most[item] + 2) * len(words) // (self.most[item] + 1)
-            for at, end in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
-                size = min(end - at, PIECE_WORDS)
-                pieces.setdefault(size, []).append((int(run_hashes(words[at : at + size], size)[0]), item, at))
-        # Of each length: the sorted hashes of the pieces, their items and places in them.
-        self.pieces = {}
-        for size, found in pieces.items():
-            hashes, items, places = zip(*sorted(found))
-            self.pieces[size] = np.array(hashes, np.uint64), np.array(items), np.array(places)
+            if len(words) <= EXACT_WORDS:
+                keys.setdefault(len(words), []).append((int(run_hashes(words, len(words))[0]), item, 0))
+                continue
+            for seed in range(WALKS):
+                starts = _walk_starts(words, seed)
+                made = walk_keys(words, seed)[starts]
+                keys.setdefault(-1 - seed, []).extend(zip(made.tolist(), [item] * len(starts), starts.tolist()))
+        self.keys = {}
+        for kind, found in keys.items():
+            if found:
+                hashes, items, places = zip(*sorted(found))
+                self.keys[kind] = np.array(hashes, np.uint64), np.array(items, np.int32), np.array(places, np.int32)
         own = [_of_item(words, np.full(len(words), item)) for item, words in enumerate(self.words)]
         self.own_words = np.unique(np.concatenate(own)) if own else np.zeros(0, np.uint64)
 
@@ -64,17 +106,17 @@ class Items:
         one item don't overlap.
         """
         rows, found = row_ids(bounds), [np.zeros((3, 0), np.int64)]
-        for size, (hashes, items, offsets) in self.pieces.items():
-            runs = run_hashes(words, size)
-            at = np.flatnonzero(_among(runs, hashes))
-            at = at[rows[at] == rows[at + size - 1]]
-            first, last = np.searchsorted(hashes, runs[at]), np.searchsorted(hashes, runs[at], "right")
+        for kind, (hashes, items, offsets) in self.keys.items():
+            made = run_hashes(words, kind) if kind > 0 else walk_keys(words, -1 - kind)
+            at = np.flatnonzero(_among(made, hashes))
+            first, last = np.searchsorted(hashes, made[at]), np.searchsorted(hashes, made[at], "right")
             which, at = _ranges(first, last), np.repeat(at, last - first)
-            item, start = items[which], at - offsets[which]
+            item, start = items[which].astype(np.int64), at - offsets[which]
             low = np.maximum(start - self.most[item], bounds[rows[at]])
             high = np.minimum(start + self.lengths[item] + self.most[item], bounds[rows[at] + 1])
             found.append(np.stack([item, low, high]))
-        item, low, high = np.concatenate(found, axis=1)
+        # Walks of one passage mostly name the same window.
+        item, low, high = np.unique(np.concatenate(found, axis=1), axis=1)
         enough = np.zeros(len(item), bool)
         lookups = np.cumsum(high - low) // LOOKUPS
         for some in np.split(np.arange(len(item)), np.flatnonzero(np.diff(lookups)) + 1):
@@ -84,10 +126,11 @@ class Items:
                 same = np.add.reduceat(own, np.cumsum(sizes) - sizes, dtype=np.int64)
                 enough[some] = same >= self.lengths[item[some]] - self.most[item[some]]
         item, low, high = item[enough], low[enough], high[enough]
-        order = np.lexsort((high, low, item))
-        item, low, high = item[order], low[order], high[order]
-        apart = np.flatnonzero(np.append(True, (item[1:] != item[:-1]) | (low[1:] >= high[:-1]))[: len(item)])
-        return item[apart], low[apart], high[np.append(apart[1:], len(item))[: len(apart)] - 1]
+        # Windows that overlap become one: from where the ends so far are passed.  An item's words come after the last item's.
+        span = item * (len(words) + 1)
+        apart = np.flatnonzero(np.append(True, (low + span)[1:] >= np.maximum.accumulate(high + span)[:-1])[: len(item)])
+        ends = np.maximum.reduceat(high, apart) if len(item) else high
+        return item[apart], low[apart], ends
 
 
 def _of_item(words: np.ndarray, items: np.ndarray) -> np.ndarray:
@@ -105,9 +148,10 @@ def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     """Which values are in the sorted array ``known``; most are dropped by a small table."""
     if not len(known):
         return np.zeros(len(values), bool)
-    table = np.zeros(1 << 16, bool)
-    table[(known >> np.uint64(48)).astype(np.int64)] = True
-    out = table[(values >> np.uint64(48)).astype(np.int64)]
+    shift = np.uint64(64 - max(16, min(24, len(known).bit_length() + 3)))
+    table = np.zeros(1 << (64 - int(shift)), bool)
+    table[(known >> shift).astype(np.int64)] = True
+    out = table[(values >> shift).astype(np.int64)]
     some = np.flatnonzero(out)
     if len(some):
         at = np.minimum(np.searchsorted(known, values[some]), len(known) - 1)
@@ -162,7 +206,8 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, percent: int
     ``text``; other columns are ignored.  An item is found where at most
     ``percent`` percent of its words would have to be changed, added or
     removed, whatever the case of A-Z; the closest place is reported.  Items
-    under eight words, and NULL texts, match nothing.  Repeated rows on either
+    under eight words are found word for word only.  NULL texts and items
+    without words match nothing.  Repeated rows on either
     side each give rows.  The benchmark is dealt with in passes of bounded
     size, each one scan of the documents without a shuffle.
     """

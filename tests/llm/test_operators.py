@@ -141,25 +141,13 @@ def test_benchmark_items_are_found_with_edits(spark, empty):
     edited = item[:15] + ["other"] + item[16:]
     around = lambda words, seed: " ".join(prose(seed, 40) + words + prose(seed + 1, 40))
     texts = {1: around(item, 10), 2: around(edited, 20), 3: around([], 30), 4: None, 5: " ".join(item)}
-    benchmark = spark.createDataFrame([(7, " ".join(item)), (8, None), (9, "too short")], "item_id long, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(item)), (8, None), (9, "Two words"), (10, " ")], "item_id long, text string")
+    texts[6] = "just two WORDS here, two other words there"
     found = {(r["doc_id"], r["item_id"]): r["edits"] for r in benchmark_passages(documents(spark, texts), benchmark).collect()}
-    assert found == {(1, 7): 0, (2, 7): 1, (5, 7): 0}
+    assert found == {(1, 7): 0, (2, 7): 1, (5, 7): 0, (6, 9): 0}
     assert benchmark_passages(empty, benchmark).count() == benchmark_passages(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
-def test_benchmark_recall_with_a_tenth_edited(spark):
-    draw = random.Random(5)
-    items = {k: prose(100 + k, 40) for k in range(100)}
-    texts = {}
-    for k, words in items.items():
-        words = list(words)
-        for at in draw.sample(range(40), 4):
-            words[at] = "edited"
-        texts[k] = " ".join(prose(500 + k, 30) + words)
-    benchmark = spark.createDataFrame([(k, " ".join(w)) for k, w in items.items()], "item_id long, text string")
-    assert benchmark_passages(documents(spark, texts), benchmark).where("doc_id = item_id").count() >= 90
-
-
 def test_benchmark_items_with_an_edited_beginning(spark):
     items = {k: prose(100 + k, n) for k, n in enumerate((10, 20, 40, 59, 200))}
     texts = {}
@@ -173,17 +161,28 @@ def test_benchmark_items_with_an_edited_beginning(spark):
     assert found == {(k, k): (30, n) for k, n in few.items()} | {(10 + k, k): (0, 2 * n) for k, n in few.items()}
 
 
-def test_benchmark_items_at_the_edit_limit(spark):
-    draw = random.Random(15)
-    items = {k: prose(100 + k, (15, 40, 60, 200)[k % 4]) for k in range(100)}
-    texts = {}
-    for k, words in items.items():
-        words = list(words)
-        for at in draw.sample(range(len(words)), len(words) // 5):
-            words[at] = "edited"
-        texts[k] = " ".join(prose(500 + k, 30) + words)
+@pytest.mark.parametrize("words", [8, 10, 15, 40, 200])
+def test_benchmark_recall_at_the_edit_limit(spark, words):
+    """A fifth of each item is changed, left out or added to; at least nine in ten are found, with the fewest edits."""
+    draw = random.Random(words)
+    items, texts = {k: prose(100 + k, words) for k in range(150)}, {}
+    for k, item in items.items():
+        edited = list(item)
+        for at in sorted(draw.sample(range(words), words // 5), reverse=True):
+            edited[at : at + 1] = draw.choice([["edited"], [], [edited[at], "edited"]])
+        texts[k] = " ".join(prose(500 + k, 30) + edited + prose(900 + k, 30))
     benchmark = spark.createDataFrame([(k, " ".join(w)) for k, w in items.items()], "item_id long, text string")
-    assert benchmark_passages(documents(spark, texts), benchmark).where("doc_id = item_id").count() == len(items)
+    found = {(r["doc_id"], r["item_id"]): r["edits"] for r in benchmark_passages(documents(spark, texts), benchmark).collect()}
+    close = {}
+    for k, item in items.items():
+        # Word edits between the item and any passage, cell by cell.
+        row = [0] * (len(texts[k].split()) + 1)
+        for i, word in enumerate(item, 1):
+            last, row = row, [i]
+            for j, other in enumerate(texts[k].split(), 1):
+                row.append(min(last[j - 1] + (word != other), last[j] + 1, row[-1] + 1))
+        close[k, k] = min(row)
+    assert found.items() <= close.items() and len(found) >= 0.9 * len(items)
 
 
 def test_secrets_by_pattern_and_by_letters(spark, empty):
