@@ -17,10 +17,12 @@ from ledgerloom.llm.compression_bands import compressible_documents
 from ledgerloom.llm.decontamination import benchmark_passages
 from ledgerloom.llm.line_runs import without_repeated_runs
 from ledgerloom.llm.near_duplicates import near_duplicate_groups
-from ledgerloom.llm.source_mixing import repeat_documents
+from ledgerloom.llm.source_mixing import repeat_documents, word_count
 from ledgerloom.operators.joins import bounded_broadcast
 from ledgerloom.sources.scratch import Scratch
 
+LEAST_ITEM_WORDS = 8
+
 
 def _without(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """``documents`` less those with a ``doc_id`` in ``ids``."""
@@ -60,8 +62,9 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that contain no benchmark item."""
-    return _without(docs, benchmark_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
+    """Documents that contain no benchmark item of eight words or more; shorter ones occur in ordinary text."""
+    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet").where(word_count(F.col("text")) >= LEAST_ITEM_WORDS)
+    return _without(docs, benchmark_passages(docs, items))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
