@@ -6,8 +6,8 @@ weight.  A source's target over its size is its repetition rate: each document
 is taken floor(rate) times, plus once more with a probability equal to the
 fraction.  That extra copy is decided by a seeded hash of the document, so
 reruns agree.  Of a fixed number of seeds, each source uses the one whose draw
-comes nearest its target, which matters for sources with few or very uneven
-documents.
+comes nearest its target; sources with few or very uneven documents, which may
+still miss it, try many more.
 
 Only DataFrame operations: one aggregate per source, whose result is joined back.
 """
@@ -22,6 +22,8 @@ from ledgerloom.sources.scratch import Scratch
 WEIGHTS = (5.0, 2.0, 1.0)
 MOST_REPEATS = 3
 SEEDS = 32
+MORE_SEEDS = 2000  # tried by sources that are off their target by more than the tolerance
+TOLERANCE = 0.01
 _SOURCE = ["source_text", "source_missing"]
 
 
@@ -88,8 +90,18 @@ def source_rates(sized: DataFrame, weights: tuple[float, ...], most: int, seeds:
         *(F.sum(F.col("size") * _copies(F.col("doc_id"), F.lit(k))).alias(f"_{k}") for k in range(seeds))
     )
     errors = F.array(*(F.struct(F.abs(F.col(f"_{k}") - F.col("target")).alias("error"), F.lit(k).alias("seed")) for k in range(seeds)))
-    seeded = sources.join(tried, _SOURCE).withColumn("seed", F.array_min(errors)["seed"])
-    return scratch.save(seeded.select(*_SOURCE, "source_size", "target", "rate", "seed"), "seeds")
+    seeded = sources.join(tried, _SOURCE).withColumn("best", F.array_min(errors))
+    seeded = scratch.save(seeded.select(*_SOURCE, "source_size", "target", "rate", "best"), "seeds")
+    missed = seeded.where((F.col("best.error") > TOLERANCE * F.col("target")) & (F.col("rate") != F.floor("rate")))
+    if missed.isEmpty():
+        return seeded.select("*", F.col("best.seed").alias("seed")).drop("best")
+    # Equal sizes and draws aside, only small sources come here: in large ones the draws even out.
+    again = sized.join(missed.select(*_SOURCE, "rate", "target"), _SOURCE)
+    again = again.withColumn("seed", F.explode(F.sequence(F.lit(seeds), F.lit(seeds + MORE_SEEDS - 1))))
+    taken = again.groupBy(*_SOURCE, "target", "seed").agg(F.sum(F.col("size") * _copies(F.col("doc_id"), F.col("seed"))).alias("taken"))
+    better = taken.groupBy(*_SOURCE).agg(F.min(F.struct(F.abs(F.col("taken") - F.col("target")).alias("error"), "seed")).alias("better"))
+    chosen = F.least("best", F.coalesce("better", "best"))["seed"]
+    return scratch.save(seeded.join(better, _SOURCE, "left").select(*_SOURCE, "source_size", "target", "rate", chosen.alias("seed")), "chosen")
 
 
 def _sizes(documents: DataFrame) -> DataFrame:
