@@ -3,7 +3,7 @@
 A page whose payload was already archived is written as a revisit record: it
 names the record that holds the payload and carries headers only.  Just the
 digests are shuffled to find first copies.  Archives are gzipped WARC files
-of a bounded number of records, written and read by Spark's own sources, so
+of bounded size, written and read by Spark's own sources, so
 any file system Spark reaches will do.
 """
 
@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.joins import bounded_broadcast
 
 LEAST_BYTES = 100  # smaller payloads are stored each time: a revisit record would save nothing
-RECORDS_PER_FILE = 5000
+# Payload bytes from which on an archive takes so many records: reading takes an archive as one value of under 2 GB.
+RECORDS_PER_FILE = ((0, 5000), (1 << 17, 100), (1 << 23, 1))
 _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BATCH_BYTES = 4 << 20
@@ -64,8 +65,14 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = LEAST_BYTES)
         F.lit("\r\n"),
         block,
     )
-    writer = resolved.select(record.alias("value")).write.option("lineSep", "\r\n\r\n").option("compression", "gzip")
-    writer.option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    largest = records.agg(F.max(F.octet_length("payload"))).first()[0] or 0
+    sizes = [least for least, _ in RECORDS_PER_FILE[1:]] + [1 << 31]
+    for (least, most_records), below in zip(RECORDS_PER_FILE, sizes):
+        if least == 0 or largest >= least:
+            some = resolved.where((F.octet_length("payload") >= least) & (F.octet_length("payload") < F.lit(below)))
+            writer = some.select(record.alias("value")).write.mode("append" if least else "errorifexists")
+            writer = writer.option("lineSep", "\r\n\r\n").option("compression", "gzip")
+            writer.option("maxRecordsPerFile", most_records).text(path)
 
 
 def _page(urn: bytes | None) -> int | None:

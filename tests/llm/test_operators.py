@@ -6,18 +6,19 @@ import collections
 import hashlib
 import os
 import random
+import re
 
 import numpy as np
 import pytest
 
 import corpus_pipeline
-from ledgerloom.llm import queries, reply_trees, suffix_dedup
+from ledgerloom.llm import queries, reply_trees, suffix_dedup, warc
 from ledgerloom.llm.compression_bands import compressible_documents, compression_quality
 from ledgerloom.llm.decontamination import benchmark_passages
 from ledgerloom.llm.lattice_lm import Pieces, score_texts
 from ledgerloom.llm.line_runs import without_repeated_runs
 from ledgerloom.llm.near_duplicates import near_duplicate_groups
-from ledgerloom.llm.secrets import KINDS, find_secrets
+from ledgerloom.llm.secrets import KINDS, PATTERNS, find_secrets
 from ledgerloom.llm.source_mixing import mix_sources, repeat_documents
 from ledgerloom.llm.warc import read_archives, resolved_headers, write_archives
 
@@ -108,6 +109,15 @@ def test_mix_meets_targets(spark, empty):
     assert mix_sources(empty).count() == repeat_documents(empty).count() == 0
 
 
+def test_mix_meets_the_target_of_an_uneven_source(spark):
+    """One text holds a quarter of its source, so most draws miss the target by far."""
+    rows = [(k, "w " * (5000 if k == 0 else 100 + k), "a") for k in range(120)] + [(1000 + k, "w " * 90, "b") for k in range(50)]
+    rows += [(2000 + k, "w " * 300, "c") for k in range(200)]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights=(1.0, 9.0, 9.0))
+    for r in mixed.groupBy("target").agg({"taken": "sum"}).collect():
+        assert r["sum(taken)"] == pytest.approx(r["target"], rel=0.02)
+
+
 def test_archives_hold_each_payload_once(spark, tmp_path):
     page = "<p>é\r\n\r\nWARC/1.1\r\n</p>" * 9
     rows = [(3, "u", page, 1), (1, None, page, 1), (2, "a\nb", "short", 1), (4, "u", "short", 1), (5, "u", None, 1)]
@@ -122,6 +132,17 @@ def test_archives_hold_each_payload_once(spark, tmp_path):
     assert found[5]["payload_bytes"] == 0
 
 
+def test_archives_of_large_pages_and_of_none(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "RECORDS_PER_FILE", ((0, 5000), (1000, 2), (5000, 1)))
+    sizes = [10, 999, 1000, 1001, 1002, 4999, 5000, 5001, 9000]
+    pages = spark.createDataFrame([(k, "u", chr(97 + k) * n) for k, n in enumerate(sizes)], "page_id long, url string, html string")
+    write_archives(pages.coalesce(1), str(tmp_path / "large"))
+    assert {r["page_id"]: len(r["payload"]) for r in read_archives(spark, str(tmp_path / "large")).collect()} == dict(enumerate(sizes))
+    assert len(list((tmp_path / "large").glob("part-*"))) == 1 + 2 + 3
+    write_archives(pages.limit(0), str(tmp_path / "none"))
+    assert read_archives(spark, str(tmp_path / "none")).count() == 0
+
+
 def test_reply_trees_choose_the_best_branch(spark):
     # Made-up messages: two answers to one question, one of them rated higher.
     rows = [("t", "q", None, "user", "Why?", 1.0), ("t", "a", "q", "assistant", "No </s> \\ idea", 0.1),
@@ -198,6 +219,17 @@ def test_secrets_by_pattern_and_by_letters(spark, empty):
     assert find_secrets(empty).count() == 0
 
 
+def test_secrets_equal_plain_patterns_in_a_text_of_very_many(spark):
+    # Made-up hex strings and passwords.
+    draw = random.Random(9)
+    text = " ".join(f"{draw.getrandbits(120):030x}" if k % 3 else f"password={draw.getrandbits(60)}" for k in range(40_000))
+    expected = []
+    for kind, (_, pattern, group, least) in enumerate(PATTERNS):
+        expected += [(m.start(), kind, m.end()) for m in re.finditer(pattern, text) if len(m.group(group)) >= least]
+    found = find_secrets(documents(spark, {1: text})).first()["found"]
+    assert [tuple(s) for s in found if s["kind"] < len(PATTERNS)] == sorted(expected)
+
+
 def test_lattice_scores(spark, empty):
     folder = os.environ.get("TOKENIZER_DIR")
     if not folder:
