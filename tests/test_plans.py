@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerloom.operators.dedupe import keep_preferred_sparse
 from ledgerloom.plans import activity, contracts, fraud, gas
 from ledgerloom.sources.tables import read_table
 
@@ -112,3 +114,11 @@ def test_published_analyses_stay_in_the_jvm(spark, data_dir, capsys):
     for name, df in shared.items():
         text = plan(df, capsys)
         assert not any(n in text for n in PYTHON_NODES), name
+
+
+def test_many_repeated_keys_are_shuffled_and_sorted_once(spark, capsys):
+    rows = spark.createDataFrame([("a", "x", 1), ("a", "y", 2), ("b", "z", 1)], "hash string, payload string, version int")
+    picked = keep_preferred_sparse(rows, "hash", [F.col("version")], ["payload", "version"], max_repeated=0)
+    text = simple_plan(picked, capsys)
+    assert text.count("Exchange") == 1 and text.count("+- Sort [") == 1, text
+    assert sorted(map(tuple, picked.collect())) == [("a", "y", 2), ("b", "z", 1)]
