@@ -753,6 +753,22 @@ def scam_taint_amounts(spark: SparkSession, root: str) -> DataFrame:
     return taint.scam_taint_amounts(_tx(spark, root), _scams(spark, root))
 
 
+def transaction_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Write every version of each transaction with the time it held, and return the table."""
+    run_id = new_run_id()
+    versions = ingest.transaction_versions(_tx(spark, root), _parsed_export(spark, root, run_id))
+    path = write_result(versions, results_root(spark), "transaction_versions", run_id, format="parquet")
+    return spark.read.schema(versions.schema).parquet(path)
+
+
+def scam_operators(spark: SparkSession, root: str) -> DataFrame:
+    """What each operator of scam reports took; which report belongs to which is written as a table."""
+    tx, scams = _tx(spark, root), read_table(spark, root, "scam_reports")
+    operators = fraud.report_operators(tx, scams)
+    path = write_result(operators, results_root(spark), "scam_operator_reports", new_run_id(), format="parquet")
+    return fraud.operator_takings(tx, scams, spark.read.schema(operators.schema).parquet(path))
+
+
 def transfer_cycles(spark: SparkSession, root: str) -> DataFrame:
     """Groups of addresses that can all reach each other through transfers."""
     return graph.transfer_cycles(_tx(spark, root))

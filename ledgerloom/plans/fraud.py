@@ -20,6 +20,7 @@ from ledgerloom.functions.numeric import wei_sum
 from ledgerloom.functions.time import month_label_of, month_start
 from ledgerloom.operators.aggregates import sum_at_grains
 from ledgerloom.operators.filters import filter_self_transfers, slice_by
+from ledgerloom.operators.graph import connected_components
 from ledgerloom.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast, fits_broadcast, join_scam_reports, scam_rows
 from ledgerloom.operators.ranking import dense_rank_by, order_small, top_k_ranked
 
@@ -359,3 +360,48 @@ def scam_series_from_grains(grains: DataFrame) -> dict[str, DataFrame]:
             grain("category_status_month"), "category", "status", "month_start"
         ).select("category", "status", "month", "total_value"),
     }
+
+
+def report_operators(tx: DataFrame, scams: DataFrame) -> DataFrame:
+    """Which operator each scam report belongs to: ``id`` and ``operator``, the smallest id of its reports.
+
+    Reports that list the same address belong together, and so do those between
+    whose addresses value moved.  Each address stands for its smallest report,
+    so links grow with the addresses, not with pairs of reports.
+    """
+    listed = scams.where("id IS NOT NULL AND address IS NOT NULL").select("id", "address").distinct()
+    owner = listed.groupBy("address").agg(F.min("id").alias("owner"))
+    shared = listed.join(owner, "address").select(F.col("id").alias("src"), F.col("owner").alias("dst"))
+    owner = bounded_broadcast(owner, bound=scams)
+    moves = tx.where("value > 0").select("from_address", "to_address")
+    moves = moves.join(owner.select(F.col("address").alias("to_address"), F.col("owner").alias("dst")), "to_address")
+    moves = moves.join(owner.select(F.col("address").alias("from_address"), F.col("owner").alias("src")), "from_address")
+    links = shared.unionByName(moves.select("src", "dst")).where("src != dst").distinct()
+    reports = scams.where("id IS NOT NULL").select("id").distinct()
+    return connected_components(reports, links).withColumnRenamed("label", "operator")
+
+
+def operator_takings(tx: DataFrame, scams: DataFrame, operators: DataFrame) -> DataFrame:
+    """What each operator of scams took from others, every payment counted once.
+
+    ``operators`` comes from ``report_operators``.  Payments between addresses of
+    one operator are not takings.
+    """
+    members = scams.join(operators, "id")
+    sizes = operators.groupBy("operator").agg(F.count("*").alias("reports"))
+    owned = members.where("address IS NOT NULL").select("address", "operator").distinct()
+    counted = owned.groupBy("operator").agg(F.count("*").alias("addresses"))
+    owned = bounded_broadcast(owned, bound=scams)
+    payments = tx.where("value IS NOT NULL AND gas_price IS NOT NULL AND block_timestamp IS NOT NULL")
+    payments = payments.select("from_address", "to_address", "value").join(owned.withColumnRenamed("address", "to_address"), "to_address")
+    senders = owned.select(F.col("address").alias("from_address"), F.col("operator").alias("_sender"))
+    payments = payments.join(senders, "from_address", "left").where(~F.col("_sender").eqNullSafe(F.col("operator")))
+    # Summed per victim first, so that a busy operator's payments are not gathered in one task.
+    victims = payments.groupBy("operator", "from_address").agg(F.count("*").alias("n"), wei_sum("value").alias("value"))
+    taken = victims.groupBy("operator").agg(
+        F.sum("n").alias("takings"), F.count("from_address").alias("victims"), wei_sum("value").alias("total_value")
+    )
+    none = lambda name, kind="long": F.coalesce(F.col(name), F.lit(0).cast(kind)).alias(name)
+    return sizes.join(counted, "operator", "left").join(taken, "operator", "left").select(
+        "operator", "reports", none("addresses"), none("takings"), none("victims"), none("total_value", "decimal(38,0)")
+    )

@@ -15,6 +15,8 @@ from ledgerloom.streaming.jobs import (
     misdated_lines,
     monthly_count_stream,
     read_landing,
+    round_trip_alerts,
+    round_trip_stream,
     run_to_end,
     scam_takings_stream,
     upsert_export_stream,
@@ -29,6 +31,8 @@ __all__ = [
     "misdated_lines",
     "monthly_count_stream",
     "read_landing",
+    "round_trip_alerts",
+    "round_trip_stream",
     "run_to_end",
     "scam_takings_stream",
     "upsert_export_stream",

@@ -319,3 +319,69 @@ def contract_call_alerts(
         _overwrite_batch(batch, output, batch_id)
 
     return alerts.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
+
+
+PAYMENT_SCHEMA = "sender string, recipient string, hash string, at long, position long, value decimal(38,0), week long"
+_WEEK = 7 * 86400
+
+
+def round_trip_stream(tx: DataFrame, checkpoint: str, output: str, within_seconds: int = 3600):
+    """Alert when an address gets value back soon after it has paid, however late either payment arrives.
+
+    Payments are kept in a table by the week of their block time instead of in
+    streaming state, which would have to forget late ones.  A batch reads only
+    the weeks around its own payments and pairs what is new with what is there,
+    so a pair is found when its second half arrives.  Payments known from
+    earlier batches are dropped first.  Each batch writes its own folders from
+    earlier ones alone, so a replay after a restart repeats nothing.
+    ``round_trip_alerts`` reads the alerts.
+    """
+    spark = tx.sparkSession
+    payments = tx.where((F.col("value") > 0) & (F.col("from_address") != F.col("to_address")) & F.col("block_timestamp").isNotNull())
+    payments = payments.select(
+        F.col("from_address").alias("sender"), F.col("to_address").alias("recipient"), "hash", F.col("block_timestamp").alias("at"),
+        F.col("transaction_index").alias("position"), "value", F.floor(F.col("block_timestamp") / _WEEK).cast("long").alias("week"),
+    )
+    stored = f"{output}/payments"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.distinct().persist()
+        try:
+            # One number per week of the calendar, whatever the size of the batch.
+            weeks = [r["week"] for r in rows.select("week").distinct().collect()]
+            near = sorted({w + d for w in weeks for d in range(-1 - within_seconds // _WEEK, 2 + within_seconds // _WEEK)})
+            known = spark.createDataFrame([], PAYMENT_SCHEMA)
+            if batch_id:
+                known = spark.read.schema(f"{PAYMENT_SCHEMA}, batch long").option("basePath", stored).parquet(f"{stored}/batch=*")
+                known = known.where((F.col("batch") < batch_id) & F.col("week").isin(near)).drop("batch")
+            same = [F.col(f"n.{c}").eqNullSafe(F.col(f"k.{c}")) for c in rows.columns]
+            new = rows.alias("n").join(known.alias("k"), same, "left_anti")
+            folder = f"{stored}/batch={batch_id:012d}"
+            new.hint("rebalance", "week").write.mode("overwrite").partitionBy("week").parquet(folder)
+            new = spark.read.schema(PAYMENT_SCHEMA).parquet(folder)
+            pairs = _returns(new, new.unionByName(known), within_seconds).unionByName(_returns(known, new, within_seconds))
+            _overwrite_batch(pairs.distinct(), f"{output}/alerts", batch_id)
+        finally:
+            rows.unpersist()
+
+    return payments.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+
+
+def _returns(paid: DataFrame, returned: DataFrame, within_seconds: int) -> DataFrame:
+    """Each payment with the payments back within the time; both are matched by stretches of that length."""
+    stretch = F.floor(F.col("at") / within_seconds)
+    paid = paid.withColumn("stretch", F.explode(F.array(stretch, stretch + 1))).alias("p")
+    back = returned.withColumn("stretch", stretch).alias("r")
+    later = (F.col("r.at") > F.col("p.at")) | ((F.col("r.at") == F.col("p.at")) & (F.col("r.position") > F.col("p.position")))
+    partners = (F.col("p.sender") == F.col("r.recipient")) & (F.col("p.recipient") == F.col("r.sender"))
+    close = (F.col("p.stretch") == F.col("r.stretch")) & (F.col("r.at") - F.col("p.at") <= within_seconds)
+    return paid.join(back, partners & close & later).select(
+        F.col("p.sender").alias("address"), F.col("p.recipient").alias("partner"),
+        *(F.col(f"{side}.{c}").alias(f"{name}_{c}") for side, name in (("p", "paid"), ("r", "returned")) for c in ("hash", "at", "value")),
+    )
+
+
+def round_trip_alerts(spark: SparkSession, output: str) -> DataFrame:
+    """The alerts of ``round_trip_stream``, once each even if a payment came again with another position in its block."""
+    sides = ", ".join(f"{side}_hash string, {side}_at long, {side}_value decimal(38,0)" for side in ("paid", "returned"))
+    return spark.read.schema(f"address string, partner string, {sides}").parquet(f"{output}/alerts/batch=*").distinct()
