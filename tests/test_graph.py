@@ -192,3 +192,7 @@ def test_core_numbers_match_peeling(spark, links):
 def test_an_address_without_partners_has_core_zero(spark):
     tx = spark.createDataFrame([("a", "a"), ("b", None), ("c", "d")], "from_address string, to_address string")
     assert {tuple(r) for r in graph.address_core_number(tx).collect()} == {("a", 0, 0), ("b", 0, 0), ("c", 1, 1), ("d", 1, 1)}
+
+
+def test_rounds_broadcast_small_tables_only(spark):
+    assert g.fits_broadcast(spark.range(1000)) and not g.fits_broadcast(spark.range(600_000))
