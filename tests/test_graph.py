@@ -196,3 +196,13 @@ def test_an_address_without_partners_has_core_zero(spark):
 
 def test_rounds_broadcast_small_tables_only(spark):
     assert g.fits_broadcast(spark.range(1000)) and not g.fits_broadcast(spark.range(600_000))
+
+
+def test_core_numbers_of_a_large_graph_broadcast_nothing(spark, monkeypatch):
+    def refuse(df):
+        raise AssertionError("broadcast")
+
+    monkeypatch.setattr(g, "fits_broadcast", lambda df: False)
+    monkeypatch.setattr(g.F, "broadcast", refuse)
+    links = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a"), ("c", "d")], "src string, dst string")
+    assert {tuple(r) for r in g.core_numbers(links).collect()} == {("a", 2, 2), ("b", 2, 2), ("c", 3, 2), ("d", 1, 1)}
