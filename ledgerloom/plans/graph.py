@@ -55,59 +55,54 @@ def round_trip_pairs(tx: DataFrame) -> DataFrame:
     return out.where((F.col("tx_ab") > 0) & (F.col("tx_ba") > 0))
 
 
+def _open_triangles(links: DataFrame) -> DataFrame:
+    """Pairs ``y``, ``z`` of higher partners of ``x`` between which value can pass through ``x``.
+
+    ``links`` join a ``low`` number to a ``high`` one, with the transfers that
+    ``rise`` and ``fall``.  ``to_y`` and ``to_z`` count those on the way from z
+    over x to y and back; NULL if there is no such way.
+    """
+    near = links.select(F.col("low").alias("x"), F.col("high").alias("y"), F.col("rise").alias("xy"), F.col("fall").alias("yx"))
+    far = links.select(F.col("low").alias("x"), F.col("high").alias("z"), F.col("rise").alias("xz"), F.col("fall").alias("zx"))
+    to_y, to_z = F.expr("IF(xy > 0 AND zx > 0, xy + zx, NULL)"), F.expr("IF(xz > 0 AND yx > 0, xz + yx, NULL)")
+    wedges = near.join(far, "x").where("y < z AND (xy > 0 AND zx > 0 OR xz > 0 AND yx > 0)")
+    return wedges.select("x", "y", "z", to_y.alias("to_y"), to_z.alias("to_z"))
+
+
 def transfer_triangles(tx: DataFrame) -> DataFrame:
     """Directed three-address cycles a -> b -> c -> a, written once with a the smallest.
 
-    Triangles are listed on the undirected graph with edges oriented from
-    lower to higher (degree, id) rank, so every triangle appears once, at
-    its lowest-ranked corner, and no corner pairs more than about sqrt(2m)
-    neighbours: busy hub addresses rank highest and are never the corner
-    whose neighbour pairs are formed.  Each triangle is then checked for the
-    two possible directed cycles.
+    Addresses are numbered by their number of partners, so every triangle is
+    listed once, at its lowest corner, and no corner pairs more than about
+    sqrt(2m) partners: busy hub addresses rank highest and are never the corner
+    whose pairs are formed.  A pair is formed only if value can go round
+    through the corner, from one partner to the other.
     """
-    directed = _edges(tx)
-    undirected = directed.select(
-        F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v")
-    ).distinct()
-    degree = (
-        undirected.select(F.col("u").alias("id"))
-        .unionByName(undirected.select(F.col("v").alias("id")))
-        .groupBy("id")
-        .agg(F.count(F.lit(1)).alias("deg"))
-    )
-    ranked = (
-        undirected.join(degree.withColumnRenamed("id", "u").withColumnRenamed("deg", "du"), "u")
-        .join(degree.withColumnRenamed("id", "v").withColumnRenamed("deg", "dv"), "v")
-    )
-    low_first = (F.col("du") < F.col("dv")) | ((F.col("du") == F.col("dv")) & (F.col("u") < F.col("v")))
-    oriented = ranked.select(
-        F.when(low_first, F.col("u")).otherwise(F.col("v")).alias("lo"),
-        F.when(low_first, F.col("v")).otherwise(F.col("u")).alias("hi"),
-        F.when(low_first, F.col("dv")).otherwise(F.col("du")).alias("hi_deg"),
-    )
-    left = oriented.select(F.col("lo").alias("x"), F.col("hi").alias("y"), F.col("hi_deg").alias("dy"))
-    right = oriented.select(F.col("lo").alias("x"), F.col("hi").alias("z"), F.col("hi_deg").alias("dz"))
-    y_before_z = (F.col("dy") < F.col("dz")) | ((F.col("dy") == F.col("dz")) & (F.col("y") < F.col("z")))
-    wedges = left.join(right, "x").where(y_before_z)
-    closing = oriented.select(F.col("lo").alias("y"), F.col("hi").alias("z"))
-    triangles = wedges.join(closing, ["y", "z"], "left_semi").select("x", "y", "z")
-    corners = triangles.select(
-        F.array_sort(F.array("x", "y", "z")).alias("_s")
-    ).select(F.col("_s")[0].alias("a"), F.col("_s")[1].alias("p"), F.col("_s")[2].alias("q"))
-    cycles = corners.select("a", F.col("p").alias("b"), F.col("q").alias("c")).unionByName(
-        corners.select("a", F.col("q").alias("b"), F.col("p").alias("c"))
-    )
-    w = directed.select("src", "dst", "weight")
-    out = (
-        cycles.join(w.select(F.col("src").alias("a"), F.col("dst").alias("b"), F.col("weight").alias("w1")), ["a", "b"])
-        .join(w.select(F.col("src").alias("b"), F.col("dst").alias("c"), F.col("weight").alias("w2")), ["b", "c"])
-        .join(w.select(F.col("src").alias("c"), F.col("dst").alias("a"), F.col("weight").alias("w3")), ["c", "a"])
-    )
-    return out.select(
-        F.col("a").alias("address_a"),
-        F.col("b").alias("address_b"),
-        F.col("c").alias("address_c"),
-        (F.col("w1") + F.col("w2") + F.col("w3")).alias("edge_tx"),
+    up = F.col("src") < F.col("dst")
+    pairs = _edges(tx).groupBy(F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v")).agg(
+        F.sum(F.when(up, F.col("weight")).otherwise(0)).alias("uv"), F.sum(F.when(up, 0).otherwise(F.col("weight"))).alias("vu")
+    )
+    scratch = Scratch(tx.sparkSession, "triangles")
+    pairs = scratch.save(pairs.withColumnsRenamed({"u": "src", "v": "dst"}), "pairs")
+    ends = pairs.select(F.col("src").alias("id")).unionByName(pairs.select(F.col("dst").alias("id")))
+    partners = ends.groupBy("id").agg(F.count("*").alias("_partners")).orderBy("_partners", "id")
+    nodes, links = g.number_nodes(partners, pairs, scratch)
+
+    rises = F.col("a") < F.col("b")
+    links = links.select(
+        F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"),
+        F.when(rises, F.col("uv")).otherwise(F.col("vu")).alias("rise"), F.when(rises, F.col("vu")).otherwise(F.col("uv")).alias("fall"),
+    )
+    closed = _open_triangles(links).join(links.select(F.col("low").alias("y"), F.col("high").alias("z"), F.col("rise").alias("yz"), F.col("fall").alias("zy")), ["y", "z"])
+    # A triangle with transfers both ways on all sides holds two cycles.
+    ways = F.expr("ARRAY(STRUCT(y AS second, z AS third, to_y + yz AS edge_tx, yz > 0 AS goes), STRUCT(z AS second, y AS third, to_z + zy AS edge_tx, zy > 0 AS goes))")
+    cycles = closed.select("x", F.inline(ways)).where("goes AND edge_tx IS NOT NULL")
+    for number, name in (("x", "p"), ("second", "q"), ("third", "r")):
+        cycles = cycles.join(nodes.select(F.col("node").alias(number), F.col("id").alias(name)), number)
+    first = F.least("p", "q", "r")
+    turned = F.when(first == F.col("p"), F.array("p", "q", "r")).when(first == F.col("q"), F.array("q", "r", "p")).otherwise(F.array("r", "p", "q"))
+    return cycles.select(turned.alias("_c"), "edge_tx").select(
+        F.col("_c")[0].alias("address_a"), F.col("_c")[1].alias("address_b"), F.col("_c")[2].alias("address_c"), "edge_tx"
     )
 
 

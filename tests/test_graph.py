@@ -206,3 +206,9 @@ def test_core_numbers_of_a_large_graph_broadcast_nothing(spark, monkeypatch):
     monkeypatch.setattr(g.F, "broadcast", refuse)
     links = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a"), ("c", "d")], "src string, dst string")
     assert {tuple(r) for r in g.core_numbers(links).collect()} == {("a", 2, 2), ("b", 2, 2), ("c", 3, 2), ("d", 1, 1)}
+
+
+def test_triangles_open_only_where_value_can_pass(spark):
+    links = [(1, 2, 1, 0), (1, 3, 4, 0), (1, 4, 0, 2), (5, 6, 1, 1), (5, 7, 1, 1)]
+    pairs = graph._open_triangles(spark.createDataFrame(links, "low long, high long, rise long, fall long"))
+    assert {tuple(r) for r in pairs.collect()} == {(1, 2, 4, 3, None), (1, 3, 4, 6, None), (5, 6, 7, 2, 2)}
