@@ -6,7 +6,10 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+from pyspark.sql import types as T
+
 from ledgerloom import streaming
+from ledgerloom.plans import ingest
 from ledgerloom.plans.fraud import operator_takings, report_operators
 from ledgerloom.plans.hygiene import TX_COLUMNS
 from ledgerloom.plans.ingest import transaction_versions
@@ -82,3 +85,16 @@ def test_round_trips_in_any_order_of_arrival(spark, tmp_path):
     assert len(found) == len(set(found)) and set(found) == expected and ("p", "q", "x", 50, 1, "y", 3650, 1) in expected
     written = spark.read.parquet(str(tmp_path / "output" / "alerts" / "batch=*"))
     assert written.count() == len(found)
+
+
+def test_versions_of_a_large_export_shuffle_all_rows_once(spark, monkeypatch):
+    monkeypatch.setattr(ingest, "fits_broadcast", lambda df: False)
+    schema = T.StructType([*TRANSACTIONS.fields, *T.StructType.fromDDL("exported_at timestamp, file_name string, line_no long").fields])
+    row = lambda name, gas: tuple({"hash": name, "gas": gas}.get(f.name) for f in TRANSACTIONS.fields)
+    day = lambda d: dt.datetime(2020, 1, d)
+    ledger = spark.createDataFrame([row("a", 1), row("a", 2), row("b", 5), row(None, 1)], TRANSACTIONS)
+    exported = spark.createDataFrame([(*row("a", 2), day(1), "f", 1), (*row("a", 3), day(2), "f", 2), (*row("a", 4), day(2), "f", 3), (*row("c", 7), day(1), "f", 4)], schema)
+    versions = transaction_versions(ledger, exported)
+    found = {tuple(r) for r in versions.select("hash", "version", "gas", "valid_from", "valid_to").collect()}
+    assert found == {("a", 1, 2, None, day(2)), ("a", 2, 4, day(2), None), ("b", 1, 5, None, None), ("c", 1, 7, day(1), None)}
+    assert versions._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange hashpartitioning") == 1
