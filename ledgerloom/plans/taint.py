@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.numeric import wei_sum
 from ledgerloom.functions.time import month_label_of, month_start
+from ledgerloom.operators import graph as g
 from ledgerloom.operators.joins import bounded_broadcast
 from ledgerloom.sources.scratch import Scratch
 
@@ -27,19 +28,27 @@ _ORDER = ["block_timestamp", "block_number", "transaction_index", "hash", "from_
 _PARTITION_BITS = 33
 
 
-def ordered_transfers(tx: DataFrame, scams: DataFrame) -> DataFrame:
-    """Distinct transfers of value between two addresses, numbered by ``at`` in the order of the ledger.
+def ordered_transfers(tx: DataFrame, scams: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Numbered addresses, and distinct transfers of value from one to another, numbered by ``at`` in the order of the ledger.
 
+    Transfers have the numbers ``a`` of the sender and ``b`` of the recipient.
     ``fresh`` tells that the whole value becomes tainted on arrival.
     """
     moves = (F.col("value") > 0) & (F.col("from_address") != F.col("to_address")) & F.col("block_timestamp").isNotNull()
-    rows = tx.where(moves).select(_ORDER).distinct().orderBy(_ORDER).withColumn("at", F.monotonically_increasing_id())
+    # Equal rows lie in one range, so one shuffle serves both to drop repeats and to order.
+    rows = tx.where(moves).select(_ORDER).repartitionByRange(*_ORDER).distinct().sortWithinPartitions(*_ORDER)
+    rows = rows.withColumn("at", F.monotonically_increasing_id())
     reported = bounded_broadcast(scams.where("address IS NOT NULL").select("address").distinct(), bound=scams)
     to = reported.select(F.col("address").alias("to_address"), F.lit(True).alias("_to"))
     sender = reported.select(F.col("address").alias("from_address"), F.lit(True).alias("_from"))
     rows = rows.join(to, "to_address", "left").join(sender, "from_address", "left")
     fresh = F.col("_to").isNotNull() & F.col("_from").isNull()
-    return rows.select("at", "block_timestamp", "from_address", "to_address", "value", fresh.alias("fresh"))
+    ends = [F.col("from_address").alias("src"), F.col("to_address").alias("dst")]
+    rows = scratch.save(rows.select("at", month_start("block_timestamp").alias("month"), *ends, "value", fresh.alias("fresh")), "ordered")
+    addresses = rows.select(F.col("src").alias("id")).unionByName(rows.select(F.col("dst").alias("id"))).distinct()
+    numbered = g.number_nodes(addresses, rows, scratch)
+    scratch.drop(rows)
+    return numbered
 
 
 def running_holdings(entries: DataFrame) -> DataFrame:
@@ -65,28 +74,32 @@ def running_holdings(entries: DataFrame) -> DataFrame:
     return joined.withColumn("held", F.greatest(F.col("had") + F.col("change"), zero).cast("decimal(38,0)"))
 
 
-def _flows(transfers: DataFrame, arrivals: DataFrame, addresses: DataFrame) -> DataFrame:
-    """All that moves to and from ``addresses``: ``moved`` tainted wei and what the address ``held`` afterwards."""
-    columns = ["at", "block_timestamp", "address", "change", "to_address", "fresh"]
-    incoming = arrivals.withColumns({"change": F.col("amount"), "to_address": F.lit(None).cast("string"), "fresh": F.lit(None).cast("boolean")})
-    outgoing = transfers.withColumns({"address": F.col("from_address"), "change": (-F.col("value")).cast("decimal(38,0)")})
-    entries = incoming.select(columns).unionByName(outgoing.select(columns)).join(addresses, "address", "left_semi")
+def _flows(transfers: DataFrame, arrivals: DataFrame, addresses: DataFrame | None = None) -> DataFrame:
+    """All that moves to and from ``addresses``, or all: ``moved`` tainted wei and what the address ``held`` afterwards."""
+    columns = ["at", "month", "address", "change", "b", "fresh"]
+    incoming = arrivals.withColumns({"change": F.col("amount"), "b": F.lit(None).cast("long"), "fresh": F.lit(None).cast("boolean")})
+    outgoing = transfers.withColumns({"address": F.col("a"), "change": (-F.col("value")).cast("decimal(38,0)")})
+    entries = incoming.select(columns).unionByName(outgoing.select(columns))
+    # Too many addresses to broadcast aren't picked out: that would shuffle as much as working out the others again.
+    if addresses is not None and g.fits_broadcast(addresses):
+        entries = entries.join(F.broadcast(addresses), "address", "left_semi")
     flows = running_holdings(entries)
     return flows.withColumn("moved", F.when(F.col("change") > 0, F.col("change")).otherwise(F.col("had") - F.col("held")))
 
 
 def _settled(transfers: DataFrame, scratch: Scratch) -> DataFrame:
-    """The tainted wei that each transfer brings: ``at``, ``block_timestamp``, ``address`` and ``amount``."""
-    columns = ["at", "block_timestamp", "address", "amount"]
-    fresh = transfers.where("fresh").withColumnsRenamed({"to_address": "address", "value": "amount"}).select(columns)
+    """The tainted wei that each transfer brings: ``at``, ``month``, ``address`` (its number) and ``amount``."""
+    columns = ["at", "month", "address", "amount"]
+    fresh = transfers.where("fresh").withColumnsRenamed({"b": "address", "value": "amount"}).select(columns)
     arrivals = changed = scratch.save(fresh, "arrivals")
     while not changed.isEmpty():
-        flows = _flows(transfers, arrivals, bounded_broadcast(changed.select("address").distinct(), bound=changed))
-        passed = flows.where("change < 0 AND NOT fresh").select("at", "block_timestamp", F.col("to_address").alias("address"), "moved")
+        flows = _flows(transfers, arrivals, changed.select("address").distinct())
+        passed = flows.where("change < 0 AND NOT fresh").select("at", "month", F.col("b").alias("address"), "moved")
         known = arrivals.select("at", F.col("amount").alias("_known"))
         passed = passed.join(known, "at", "left").where(F.col("moved") != F.coalesce("_known", F.lit(0)))
-        newer = scratch.save(passed.select("at", "block_timestamp", "address", F.col("moved").alias("amount")), "changed")
-        kept = arrivals.join(bounded_broadcast(newer.select("at"), bound=newer), "at", "left_anti")
+        newer = scratch.save(passed.select("at", "month", "address", F.col("moved").alias("amount")), "changed")
+        again = newer.select("at")
+        kept = arrivals.join(g.for_round(again, g.fits_broadcast(again)), "at", "left_anti")
         latest = scratch.save(kept.select(columns).unionByName(newer.where("amount > 0")), "arrivals")
         scratch.drop(*({id(t): t for t in (arrivals, changed)}.values()))
         arrivals, changed = latest, newer
@@ -101,13 +114,12 @@ def scam_taint_amounts(tx: DataFrame, scams: DataFrame) -> DataFrame:
     to what ever became tainted.  Repeated rows count once.
     """
     scratch = Scratch(tx.sparkSession, "taint")
-    transfers = scratch.save(ordered_transfers(tx, scams), "transfers")
-    arrivals = _settled(transfers, scratch)
-    flows = _flows(transfers, arrivals, arrivals.select("address").distinct()).where("moved > 0")
-    months = flows.groupBy("address", month_start("block_timestamp").alias("_month")).agg(
+    addresses, transfers = ordered_transfers(tx, scams, scratch)
+    flows = _flows(transfers, _settled(transfers, scratch)).where("moved > 0")
+    months = flows.groupBy(F.col("address").alias("node"), "month").agg(
         _total(F.col("change") > 0).alias("received"), _total(F.col("change") < 0).alias("sent"), F.max_by("held", "at").alias("held")
     )
-    return months.select("address", month_label_of("_month").alias("month"), "received", "sent", "held")
+    return months.join(addresses, "node").select(F.col("id").alias("address"), month_label_of("month").alias("month"), "received", "sent", "held")
 
 
 def _total(which: Column) -> Column:

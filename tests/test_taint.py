@@ -7,8 +7,9 @@ import datetime as dt
 import random
 from decimal import Decimal
 
-from ledgerloom.plans.taint import running_holdings, scam_taint_amounts
+from ledgerloom.plans.taint import ordered_transfers, running_holdings, scam_taint_amounts
 from ledgerloom.schemas import SCAMS, TRANSACTIONS
+from ledgerloom.sources.scratch import Scratch
 from tests.ledger_fixture import SCAM_ROWS, addr
 
 
@@ -86,3 +87,11 @@ def test_holdings_run_on_across_partitions(spark):
 
 def test_nothing_reported(spark):
     assert scam_taint_amounts(*ledger(spark, [(1, 1, 0, addr(1), addr(2), 5)], {None})).count() == 0
+
+
+def test_transfers_in_order_have_numbers_for_addresses(spark):
+    moves = [(2, 1, 0, addr(1), addr(2), 5), (1, 1, 0, addr(2), addr(3), 4), (3, 1, 0, addr(1), addr(1), 9)]
+    addresses, transfers = ordered_transfers(*ledger(spark, moves, {addr(3)}), Scratch(spark, "taint"))
+    names = {r["node"]: r["id"] for r in addresses.collect()}
+    rows = [(names[r["a"]], names[r["b"]], int(r["value"]), r["fresh"]) for r in transfers.orderBy("at").collect()]
+    assert rows == [(addr(2), addr(3), 4, True), (addr(1), addr(2), 5, False)]
