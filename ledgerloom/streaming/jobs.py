@@ -9,6 +9,7 @@ test uses them; with ``available_now=False`` they run continuously.
 from __future__ import annotations
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -222,7 +223,6 @@ def misdated_lines(spark: SparkSession, output: str) -> DataFrame:
 
 ALERT_SCHEMA = "address string, hour_start long, calls long, trailing_hourly_mean double"
 _STATE_SCHEMA = "hours array<long>, counts array<long>, alerted array<long>"
-_EMPTY_ALERTS = {"address": [], "hour_start": [], "calls": [], "trailing_hourly_mean": []}
 
 
 def _alert_on_bursts(factor: float, window_hours: int, least_calls: int):
@@ -230,7 +230,6 @@ def _alert_on_bursts(factor: float, window_hours: int, least_calls: int):
         if state.hasTimedOut:
             # The contract has been idle past two windows: forget it.
             state.remove()
-            yield pd.DataFrame(_EMPTY_ALERTS)
             return
         counts, alerted = {}, set()
         if state.exists:
@@ -238,8 +237,9 @@ def _alert_on_bursts(factor: float, window_hours: int, least_calls: int):
             counts = dict(zip(h, c))
             alerted = set(a)
         for pdf in batches:
-            for hour, n in pdf.groupby("hour")["n"].sum().items():
-                counts[int(hour)] = counts.get(int(hour), 0) + int(n)
+            # Most contracts have a row or two, for which grouping in pandas takes far longer.
+            for hour, n in zip(pdf["hour"].tolist(), pdf["n"].tolist()):
+                counts[hour] = counts.get(hour, 0) + n
         latest = max(counts) if counts else 0
         out = []
         for hour in sorted(counts):
@@ -253,7 +253,8 @@ def _alert_on_bursts(factor: float, window_hours: int, least_calls: int):
         state.update((list(keep), [keep[h] for h in keep], [a for a in alerted if a in keep]))
         expire_ms = (latest + 2 * window_hours) * 3600 * 1000
         state.setTimeoutTimestamp(max(expire_ms, state.getCurrentWatermarkMs() + 1))
-        yield pd.DataFrame(out, columns=["address", "hour_start", "calls", "trailing_hourly_mean"])
+        if out:
+            yield pd.DataFrame(out, columns=["address", "hour_start", "calls", "trailing_hourly_mean"])
 
     return update
 
@@ -262,12 +263,11 @@ def _hour_counter():
     """Per-partition (contract, hour) counts; a closure, so tasks need no library import."""
 
     def count_hours(batches):
-        for pdf in batches:
-            if len(pdf):
-                grouped = pdf.groupby(["address", "hour"], as_index=False).agg(
-                    event_time=("event_time", "max"), n=("hour", "size")
-                )
-                yield grouped[["address", "hour", "event_time", "n"]]
+        for batch in batches:
+            if batch.num_rows:
+                counted = pa.Table.from_batches([batch]).group_by(["address", "hour"]).aggregate([("event_time", "max"), ("hour", "count")])
+                counted = counted.rename_columns({"event_time_max": "event_time", "hour_count": "n"})
+                yield from counted.select(["address", "hour", "event_time", "n"]).to_batches()
 
     return count_hours
 
@@ -306,7 +306,7 @@ def contract_call_alerts(
     # Calls are first counted per (contract, hour) inside each partition, so
     # a contract taking a large share of the stream reaches its state as a
     # few counted rows rather than every call.
-    counted = calls.mapInPandas(_hour_counter(), "address string, hour long, event_time timestamp, n long")
+    counted = calls.mapInArrow(_hour_counter(), "address string, hour long, event_time timestamp, n long")
     alerts = (
         counted.withWatermark("event_time", lateness)
         .groupBy("address")

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
+
 from ledgerloom import streaming
 from ledgerloom.schemas import EXPORT_LINES, TRANSACTIONS
-from ledgerloom.streaming.jobs import hourly_counts, late_lines, misdated_lines
+from ledgerloom.streaming.jobs import _alert_on_bursts, hourly_counts, late_lines, misdated_lines
 
 DAY = 86400
 
@@ -55,3 +57,20 @@ def test_quiet_contract_alerts_on_a_burst(spark, tmp_path):
     streaming.run_to_end(streaming.contract_call_alerts(stream, contracts, str(tmp_path / "checkpoint"), output))
     alerts = spark.read.parquet(f"{output}/batch=*").collect()
     assert [(r.address, r.hour_start, r.calls) for r in alerts] == [(quiet, 200 * 3600, 12)]
+
+
+def test_a_contract_without_an_alert_makes_no_frame():
+    class State:
+        hasTimedOut, exists = False, False
+        getCurrentWatermarkMs = staticmethod(lambda: 0)
+        setTimeoutTimestamp = staticmethod(lambda ms: None)
+        remove = staticmethod(lambda: None)
+
+        def update(self, value):
+            self.value = value
+
+    state, update = State(), _alert_on_bursts(10.0, 24, 10)
+    assert list(update(("0xaa",), iter([pd.DataFrame({"hour": [5, 5, 6], "n": [2, 3, 4]})]), state)) == []
+    assert state.value == ([5, 6], [5, 4], [])
+    state.hasTimedOut = True
+    assert list(update(("0xaa",), iter([]), state)) == []
