@@ -9,6 +9,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -330,6 +331,29 @@ def test_repeated_strings_equal_brute_force(spark, monkeypatch, most):
         assert found[k] == "".join(c for at, c in enumerate(text) if at not in gone)
 
 
+def test_a_copied_text_is_one_run(spark):
+    """However long copied text is, what goes to every task has one entry for it."""
+    shared = " ".join(prose(9, 3000))
+    texts = {1: f"1{shared}", 2: f"{shared}2", 3: f"{shared[:900]}3{shared[2000:3000]}"}
+    runs = suffix_dedup.repeated_strings(documents(spark, texts))
+    assert runs.where("doc_id = 1").count() > 10  # one for every anchor
+    found = suffix_dedup._joined(runs, 400).collect()
+    assert sorted((r["doc_id"], r["start"], r["stop"] + 400) for r in found) == [
+        (1, 1, len(shared) + 1), (2, 0, len(shared)), (3, 0, 900), (3, 901, 1901),
+    ]
+
+
+def test_texts_left_go_out_in_small_batches():
+    texts = ["a" * 700_000, None, "b" * 700_000, "short", "c" * 700_000]
+    runs = [[{"start": 0, "stop": 99_600}], None, None, None, [{"start": 0, "stop": 0}, {"start": 1000, "stop": 1000}]]
+    kind = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(5)), pa.array(texts), pa.array(runs, kind)], ["doc_id", "text", "runs"])
+    found = list(suffix_dedup._remove(400)(iter([batch])))
+    assert max(b.nbytes for b in found) < 2**20
+    rows = [(r["n_bytes"], r["n_removed"], r["n_spans"], len(r["kept"])) for b in found for r in b.to_pylist()]
+    assert rows == [(700_000, 100_000, 1, 600_000), (0, 0, 0, 0), (700_000, 0, 0, 700_000), (5, 0, 0, 5), (700_000, 800, 2, 699_200)]
+
+
 def test_a_text_of_very_many_copied_lines(spark):
     lines = [f"line number {k} of many" for k in range(100_000)]
     texts = {1: "\n".join(lines), 2: "\n".join(["own first line", *lines, "own last line"])}
